@@ -1,0 +1,57 @@
+"""Locating the first error in a JSON text (used only for documents Spark rejected)."""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+ERROR_SCHEMA = "struct<message:string, position:bigint, line:bigint, column:bigint>"
+
+
+class _StrictDecodeError(ValueError):
+    pass
+
+
+def _no_constants(name: str):
+    raise _StrictDecodeError(f"Invalid literal {name}")
+
+
+def _no_duplicates(pairs):
+    seen = {}
+    for k, v in pairs:
+        if k in seen:
+            raise _StrictDecodeError(f"Repeated key {k!r}")
+        seen[k] = v
+    return seen
+
+
+def _line_col(text: str, pos: int) -> tuple[int, int]:
+    line = text.count("\n", 0, pos) + 1
+    col = pos - (text.rfind("\n", 0, pos) + 1) + 1
+    return line, col
+
+
+def describe_error(text: str) -> dict:
+    """Message and 0-based character position of the first strict-JSON error in ``text``."""
+    if text.startswith("﻿"):
+        return {"message": "Unexpected byte-order mark", "position": 0, "line": 1, "column": 1}
+    decoder = json.JSONDecoder(parse_constant=_no_constants, object_pairs_hook=_no_duplicates)
+    try:
+        _, end = decoder.raw_decode(text, len(text) - len(text.lstrip(" \t\n\r")))
+    except json.JSONDecodeError as e:
+        return {"message": e.msg, "position": e.pos, "line": e.lineno, "column": e.colno}
+    except _StrictDecodeError as e:
+        return {"message": str(e), "position": None, "line": None, "column": None}
+    rest = len(text) - len(text[end:].lstrip(" \t\n\r"))
+    if rest < len(text):
+        line, col = _line_col(text, rest)
+        return {"message": "Extra data after the JSON value", "position": rest, "line": line, "column": col}
+    return {"message": "Not accepted by the strict decoder", "position": None, "line": None, "column": None}
+
+
+@F.pandas_udf(ERROR_SCHEMA)
+def locate_json_error(bodies: pd.Series) -> pd.DataFrame:
+    rows = [describe_error(b if b is not None else "") for b in bodies]
+    return pd.DataFrame(rows, columns=["message", "position", "line", "column"])
