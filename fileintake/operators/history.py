@@ -64,7 +64,8 @@ def filter_history(
     return out
 
 
-NEWEST_FIRST = [F.col("timestamp").desc(), F.col("id").desc()]
+def newest_first() -> list[Column]:
+    return [F.col("timestamp").desc(), F.col("id").desc()]
 
 
 def utc_label(ts: Column) -> Column:
@@ -75,7 +76,7 @@ def utc_label(ts: Column) -> Column:
 def history_list(history: DataFrame, mode=None, start=None, end=None) -> DataFrame:
     """Matching runs newest first (ties by id), numbered, with a display label."""
     rows = filter_history(history, mode, start, end).select("id", "timestamp", "mode", "status", "total_time")
-    ranked = global_positions(rows, NEWEST_FIRST, "position")
+    ranked = global_positions(rows, newest_first(), "position")
     return ranked.select(
         "position", "id", "timestamp", "mode", "status", "total_time", utc_label(F.col("timestamp")).alias("label")
     )
@@ -131,10 +132,10 @@ def history_page(
         chosen = rows.limit(0).withColumn("position", F.lit(None).cast("long"))
     elif first + per_page <= TOP_K_DEPTH:
         # Spark plans offset + limit over a sort as a top-k (TakeOrderedAndProject).
-        top = rows.orderBy(*NEWEST_FIRST).limit(first + per_page)
-        chosen = global_positions(top, NEWEST_FIRST, "position").filter(F.col("position") > first)
+        top = rows.orderBy(*newest_first()).limit(first + per_page)
+        chosen = global_positions(top, newest_first(), "position").filter(F.col("position") > first)
     else:
-        chosen = global_positions(rows, NEWEST_FIRST, "position").filter(
+        chosen = global_positions(rows, newest_first(), "position").filter(
             F.col("position").between(first + 1, first + per_page)
         )
     totals = rows.agg(F.count(F.lit(1)).alias("total")).withColumn(
