@@ -41,6 +41,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df.select(*cols) if cols else df
 
 
+def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Table ``name`` of folder ``base`` as a stream: new ``<name>*.parquet`` files become new rows.
+
+    The schema is taken from the current files, so the stream never infers it.
+    """
+    schema = read_table(spark, base, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(base).select(*schema.fieldNames())
+
+
 @dataclass
 class Tables:
     """Lazy access to the intake tables of one folder."""
