@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ERROR_SCHEMA = "struct<message:string, position:bigint, line:bigint, column:bigint>"
@@ -51,7 +52,15 @@ def describe_error(text: str) -> dict:
     return {"message": "Not accepted by the strict decoder", "position": None, "line": None, "column": None}
 
 
-@F.pandas_udf(ERROR_SCHEMA)
-def locate_json_error(bodies: pd.Series) -> pd.DataFrame:
+def _locate(bodies: pd.Series) -> pd.DataFrame:
     rows = [describe_error(b if b is not None else "") for b in bodies]
     return pd.DataFrame(rows, columns=["message", "position", "line", "column"])
+
+
+def locate_json_error(body: Column) -> Column:
+    """Struct of message, 0-based position, line and column of the first error in ``body``.
+
+    The vectorised UDF is built on call, so Python workers can import this
+    module without a Spark session.
+    """
+    return F.pandas_udf(_locate, ERROR_SCHEMA)(body)

@@ -177,7 +177,7 @@ def run_reports(graded: DataFrame, layout: str = "stored", mode: str = "parallel
         F.count_if(F.col("status") == "success").alias("_s"),
         F.count_if(F.col("status") == "error").alias("_e"),
         *[F.count_if(F.col("file_type") == t).alias(f"_{t}") for t in ("csv", "json", "log")],
-        section("CSV", 1).alias("_csv"), section("JSON", 2).alias("_json"), section("LOG", 3).alias("_log"),
+        section("CSV", 1).alias("_sec_csv"), section("JSON", 2).alias("_sec_json"), section("LOG", 3).alias("_sec_log"),
         _sorted_join(err_line, "\n", "file_path", "file_id").alias("_errors"),
     )
     rate = F.coalesce(F.round(F.col("_s").cast("decimal(20,0)") * 100 / F.col("_n"), 1).cast("double"), F.lit(0.0))
@@ -196,9 +196,9 @@ def run_reports(graded: DataFrame, layout: str = "stored", mode: str = "parallel
         F.concat(F.lit("Files with errors: "), _s("_e")),
         F.concat(F.lit("Success rate: "), rate.cast("string"), F.lit("%")),
         F.lit(""),
-        F.lit("CSV METRICS"), F.col("_csv"), F.lit(""),
-        F.lit("JSON METRICS"), F.col("_json"), F.lit(""),
-        F.lit("LOG METRICS"), F.col("_log"),
+        F.lit("CSV METRICS"), F.col("_sec_csv"), F.lit(""),
+        F.lit("JSON METRICS"), F.col("_sec_json"), F.lit(""),
+        F.lit("LOG METRICS"), F.col("_sec_log"),
         F.when(F.col("_e") > 0, F.concat(F.lit(f"\n{DASHES}\nDETECTED ERRORS\n{DASHES}\n"), F.col("_errors"))),
     )
     return agg.select("run_id", text.alias("report"))
