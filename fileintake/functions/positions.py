@@ -55,11 +55,12 @@ def group_positions(
     rows of one group however large the group is.
     """
     blk = F.floor(F.col(order_col) / F.lit(block)).cast("long")
-    with_blk = df.withColumn("_blk", blk)
     local = F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(order_col))
-    counts = with_blk.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    numbered = df.withColumn("_blk", blk).withColumn("_local", local)
+    # The block sizes come from the same windowed rows, so both branches share
+    # one exchange that Spark reuses instead of scanning the input twice.
+    counts = numbered.groupBy(*keys, "_blk").agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    numbered = with_blk.withColumn("_local", local)
     out = numbered.join(offsets, [*keys, "_blk"], "inner")
     return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_blk", "_local", "_off")

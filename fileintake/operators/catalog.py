@@ -22,9 +22,15 @@ DEFAULT_MAX_BYTES = 10_000_000
 DEFAULT_MAX_FILES = 10
 
 
-def distinct_files(upload_files: DataFrame) -> DataFrame:
-    """One manifest row per file id; repeated listing rows are exact copies."""
-    return upload_files.dropDuplicates(["file_id"])
+MANIFEST_COLUMNS = ["file_id", "run_id", "file_path", "file_name", "size_bytes"]
+
+
+def distinct_files(upload_files: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One manifest row per file id; repeated listing rows are exact copies, so ``distinct`` keeps one.
+
+    Only ``columns`` (file_id included) are read, so the scan skips the others.
+    """
+    return upload_files.select(*(columns or MANIFEST_COLUMNS)).distinct()
 
 
 def file_catalog(upload_files: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def file_admission(
     so a run with very many files is split by adaptive skew handling instead of
     being sorted in one window task.
     """
-    files = distinct_files(upload_files).select("file_id", "run_id", "file_name", "size_bytes")
+    files = distinct_files(upload_files, ["file_id", "run_id", "file_name", "size_bytes"])
     ext = extension_of(F.col("file_name"))
     runs = files.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n_files"))
     base = files.join(runs, "run_id", "left")

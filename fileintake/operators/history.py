@@ -280,7 +280,7 @@ def run_records(
     """
     from fileintake.operators.catalog import distinct_files
 
-    files = distinct_files(upload_files)
+    files = distinct_files(upload_files, ["file_id", "run_id", "file_path", "file_name", "uploaded_at"])
     names = F.array_join(
         F.transform(F.array_sort(F.collect_list(F.struct("file_path", "file_id", "file_name"))), lambda x: x["file_name"]),
         ", ",

@@ -30,8 +30,13 @@ FIELDS = 6
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); repeated deliveries are exact copies."""
-    return lines.dropDuplicates(["file_id", "line_no"])
+    """One row per (file_id, line_no).
+
+    Repeated deliveries are exact copies, so a plain ``distinct`` keeps one of
+    each; it is planned as a hash aggregate with a partial step before the
+    shuffle, where ``dropDuplicates`` on a subset sorts.
+    """
+    return lines.select("file_id", "line_no", "line").distinct()
 
 
 def data_lines(csv_lines: DataFrame) -> DataFrame:
