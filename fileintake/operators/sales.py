@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fileintake.functions.numbers import float_text, pct, read_amount, read_float, read_int
+from fileintake.functions.numbers import AMOUNT_SCALE, FLOAT_PREFIX, INT_PREFIX, float_text, pct
 from fileintake.functions.text import head, is_blank, utrim
 
 FIELDS = 6
@@ -48,29 +48,51 @@ def _field(i: int) -> Column:
     return F.get(F.col("_f"), i)
 
 
+def _with_numbers(df: DataFrame, field) -> DataFrame:
+    """Add price, quantity and discount read by prefix from ``field(3..5)``, plus exact amounts.
+
+    Each prefix is extracted once into its own column and the values are built
+    from it in later projections: Spark keeps an expensive expression that is
+    referenced several times in its own projection instead of repeating it.
+    """
+    t = df.withColumns({
+        "_pt": F.regexp_extract(field(3), FLOAT_PREFIX, 0),
+        "_qt": F.regexp_extract(field(4), INT_PREFIX, 0),
+        "_dt": F.regexp_extract(field(5), FLOAT_PREFIX, 0),
+    })
+    v = t.withColumns({
+        "_pd": F.when(F.col("_pt") != "", F.col("_pt").try_cast("double")),
+        "quantity": F.when(F.col("_qt") != "", F.col("_qt").try_cast("long")),
+        "_dd": F.when(F.col("_dt") != "", F.col("_dt").try_cast("double")),
+        "_price_amt": F.when(F.col("_pt") != "", F.col("_pt").try_cast(f"decimal(38,{AMOUNT_SCALE})")),
+        "_disc_amt": F.when(F.col("_dt") != "", F.col("_dt").try_cast(f"decimal(8,{AMOUNT_SCALE})")),
+    })
+    inf = F.lit(float("inf"))
+    return v.withColumns({
+        "price": F.when(F.abs("_pd") != inf, F.col("_pd")),
+        "discount": F.when(F.abs("_dd") != inf, F.col("_dd")),
+    }).drop("_pt", "_qt", "_dt", "_pd", "_dd")
+
+
 def _parsed(csv_lines: DataFrame) -> DataFrame:
     """Data lines with the metrics path's fields and exact amounts (hidden columns start with _)."""
     lines = data_lines(csv_lines).withColumn("_f", F.split(F.col("line"), ",", -1))
-    price = read_float(_field(3))
-    quantity = read_int(_field(4))
-    discount = read_float(_field(5))
-    parsed = lines.select(
-        "file_id",
-        "line_no",
-        "line",
-        (F.size("_f") == FIELDS).alias("_six"),
-        _field(0).alias("sale_date"),
-        _field(1).alias("product"),
-        _field(2).alias("category"),
-        price.alias("price"),
-        quantity.alias("quantity"),
-        discount.alias("discount"),
-        read_amount(_field(3)).alias("_price_amt"),
-        read_amount(_field(5), precision=8).alias("_disc_amt"),
-    )
+    parsed = _with_numbers(
+        lines.select(
+            "file_id",
+            "line_no",
+            "line",
+            "_f",
+            (F.size("_f") == FIELDS).alias("_six"),
+            _field(0).alias("sale_date"),
+            _field(1).alias("product"),
+            _field(2).alias("category"),
+        ),
+        _field,
+    ).drop("_f")
     scanned = F.col("_six") & F.col("price").isNotNull() & F.col("quantity").isNotNull() & F.col("discount").isNotNull()
     valid = (
-        scanned
+        F.col("_scanned")
         & (F.col("price") > 0)
         & (F.col("quantity") > 0)
         & F.col("discount").between(F.lit(0.0), F.lit(100.0))
@@ -78,16 +100,13 @@ def _parsed(csv_lines: DataFrame) -> DataFrame:
     gross = F.try_multiply(F.col("_price_amt"), F.col("quantity").cast("decimal(19,0)"))
     # Gross is kept below 10^24 so that gross * (100 - discount) is exact in decimal(38,8).
     gross_bounded = gross.try_cast("decimal(28,4)")
-    net100 = F.try_multiply(gross_bounded, F.lit(100).cast("decimal(3,0)") - F.col("_disc_amt"))
-    disc100 = F.try_multiply(gross_bounded, F.col("_disc_amt"))
+    staged = parsed.withColumns({"_scanned": scanned, "_gross": gross_bounded, "_blank": is_blank(F.col("line"))})
+    staged = staged.withColumn("_valid", valid)
+    net100 = F.try_multiply(F.col("_gross"), F.lit(100).cast("decimal(3,0)") - F.col("_disc_amt"))
+    disc100 = F.try_multiply(F.col("_gross"), F.col("_disc_amt"))
     return (
-        parsed.withColumn("_scanned", scanned)
-        .withColumn("_valid", valid)
-        .withColumn("_gross", gross_bounded)
-        .withColumn("_net100", net100)
-        .withColumn("_disc100", disc100)
+        staged.withColumns({"_net100": net100, "_disc100": disc100})
         .withColumn("_overflow", F.col("_valid") & (F.col("_gross").isNull() | F.col("_net100").isNull()))
-        .withColumn("_blank", is_blank(F.col("line")))
     )
 
 
@@ -171,12 +190,13 @@ def sales_summary(catalog: DataFrame, csv_lines: DataFrame) -> DataFrame:
 # --- audit path -------------------------------------------------------------
 
 def _t(i: int) -> Column:
-    return utrim(F.get(F.col("_f"), i))
+    return F.get(F.col("_tf"), i)
 
 
 def _violations() -> Column:
+    """Audit messages from the staged columns of ``_audited`` (trimmed fields and numbers)."""
     d, q, pr, c, prod, dt = _t(5), _t(4), _t(3), _t(2), _t(1), _t(0)
-    dv, qv, pv = read_float(d), read_int(q), read_float(pr)
+    dv, qv, pv = F.col("discount"), F.col("quantity"), F.col("price")
 
     def number_rule(text: Column, value: Column, name: str, bad: Column, bad_msg: Column) -> Column:
         return (
@@ -205,20 +225,22 @@ def _violations() -> Column:
         F.length(dt) < 8, F.lit("Invalid date format (too short)")
     )
     field_rules = F.array_compact(F.array(discount, quantity, price, category, product, date))
-    n = F.size(F.col("_f"))
+    n = F.size(F.col("_tf"))
     count_rule = F.array(F.concat(F.lit("Incomplete line ("), n.cast("string"), F.lit(f" fields instead of {FIELDS})")))
     return F.when(n != FIELDS, count_rule).otherwise(field_rules)
 
 
+def _audited(lines: DataFrame) -> DataFrame:
+    """Non-blank lines with their trimmed fields, numbers and audit violations."""
+    tf = lines.withColumn("_tf", F.transform(F.split(F.col("line"), ",", -1), utrim))
+    staged = _with_numbers(tf, _t)
+    return staged.withColumn("violations", _violations()).withColumn("is_valid", F.size("violations") == 0)
+
+
 def _checked(csv_lines: DataFrame) -> DataFrame:
     """Non-blank data lines with their audit violations (line kept for excerpts)."""
     lines = data_lines(csv_lines).filter(~is_blank(F.col("line")))
-    return (
-        lines.withColumn("_f", F.split(F.col("line"), ",", -1))
-        .withColumn("violations", _violations())
-        .withColumn("is_valid", F.size("violations") == 0)
-        .drop("_f")
-    )
+    return _audited(lines).select("file_id", "line_no", "line", "violations", "is_valid")
 
 
 def sales_check(csv_lines: DataFrame) -> DataFrame:
@@ -237,15 +259,11 @@ def sales_rejects(csv_lines: DataFrame) -> DataFrame:
 
 def sales_line_profile(csv_lines: DataFrame) -> DataFrame:
     """Per file: valid, invalid and blank data lines (files without data lines are absent)."""
-    lines = data_lines(csv_lines)
-    blank = is_blank(F.col("line"))
-    viol = F.when(~blank, _violations())
-    prof = lines.withColumn("_f", F.split(F.col("line"), ",", -1)).select(
-        "file_id", blank.alias("_blank"), (F.size(viol) == 0).alias("_ok")
-    )
+    lines = data_lines(csv_lines).withColumn("_blank", is_blank(F.col("line")))
+    prof = _audited(lines).select("file_id", "_blank", "is_valid")
     return prof.groupBy("file_id").agg(
-        F.count_if(~F.col("_blank") & F.col("_ok")).alias("valid_lines"),
-        F.count_if(~F.col("_blank") & ~F.col("_ok")).alias("invalid_lines"),
+        F.count_if(~F.col("_blank") & F.col("is_valid")).alias("valid_lines"),
+        F.count_if(~F.col("_blank") & ~F.col("is_valid")).alias("invalid_lines"),
         F.count_if(F.col("_blank")).alias("blank_lines"),
     )
 
