@@ -1,8 +1,9 @@
 """Lenient number reading and exact rounding helpers.
 
-Sales fields are read by their numeric prefix: the longest leading run that
-looks like a number is used and the rest of the field is ignored, so
-``19.99USD`` is 19.99 and a quantity ``2.9`` is 2.
+Sales fields are read by their numeric prefix (``FLOAT_PREFIX``,
+``INT_PREFIX``): the leading run that looks like a number is used and the
+rest of the field is ignored, so ``19.99USD`` is 19.99 and a quantity ``2.9``
+is 2.
 """
 
 from __future__ import annotations
@@ -18,55 +19,31 @@ INT_PREFIX = r"^[+-]?[0-9]+"
 AMOUNT_SCALE = 4
 
 
-def float_prefix(col: Column) -> Column:
-    """The float prefix text of ``col``, or NULL when it has none."""
-    p = F.regexp_extract(col, FLOAT_PREFIX, 0)
-    return F.when(p != F.lit(""), p)
-
-
-def int_prefix(col: Column) -> Column:
-    """The integer prefix text of ``col``, or NULL when it has none."""
-    p = F.regexp_extract(col, INT_PREFIX, 0)
-    return F.when(p != F.lit(""), p)
-
-
-def read_float(col: Column) -> Column:
-    """Double value of the float prefix; NULL when absent or infinite."""
-    d = float_prefix(col).try_cast("double")
-    return F.when(F.abs(d) != F.lit(float("inf")), d)
-
-
-def read_int(col: Column) -> Column:
-    """Long value of the integer prefix; NULL when absent or outside 64 bits."""
-    return int_prefix(col).try_cast("long")
-
-
-def read_amount(col: Column, precision: int = 38) -> Column:
-    """Exact decimal of the float prefix at ``AMOUNT_SCALE`` places; NULL when it does not fit."""
-    return float_prefix(col).try_cast(f"decimal({precision},{AMOUNT_SCALE})")
-
-
 def float_text(col: Column) -> Column:
     """A double printed with at least one decimal: -5.0, 101.0, 2.5."""
     return col.cast("string")
 
 
-def pct(count: Column, total: Column, places: int) -> Column:
-    """100 * count / total rounded half away from zero, as double; NULL when total is 0."""
-    exact = count.cast("decimal(20,0)") * F.lit(100) / total.cast("decimal(20,0)")
-    return F.when(total != 0, F.round(exact, places).cast("double"))
+def round_ratio(num: Column, den: Column, places: int) -> Column:
+    """Whole numbers num / den rounded half away from zero to ``places``, exactly, as double.
 
+    Decimal division keeps only a few places for large operands, which can move
+    a value that lies just below a rounding tie onto it; scaling first and
+    dividing whole numbers avoids that.  NULL when den is 0.
+    """
+    scaled = int_div_round(num.cast("decimal(38,0)") * F.lit(10**places), den)
+    return (scaled.cast("decimal(38,0)") / F.lit(10**places)).cast("double")
 
-def ratio(num: Column, den: Column, places: int) -> Column:
-    """num / den rounded half away from zero as double; NULL when den is 0."""
-    exact = F.try_divide(num.cast("decimal(30,6)"), den.cast("decimal(30,6)"))
-    return F.round(exact, places).cast("double")
+
+def pct(count: Column, total: Column, places: int) -> Column:
+    """100 * count / total rounded half away from zero, as double; NULL when total is 0."""
+    return round_ratio(count * F.lit(100), total, places)
 
 
 def int_div_round(num: Column, den: Column) -> Column:
     """Integer num / den rounded half away from zero, exactly; NULL when den is 0."""
-    x = F.abs(num).cast("decimal(20,0)") * 2 + den.cast("decimal(20,0)")
-    y = den.cast("decimal(20,0)") * 2
+    x = F.abs(num).cast("decimal(38,0)") * 2 + F.abs(den).cast("decimal(38,0)")
+    y = F.abs(den).cast("decimal(38,0)") * 2
     # (x - x mod y) / y is a whole number, so the decimal division is exact.
     q = ((x - x % y) / y).cast("long")
-    return F.when(den != 0, F.signum(num).cast("long") * q)
+    return F.when(den != 0, (F.signum(num) * F.signum(den)).cast("long") * q)

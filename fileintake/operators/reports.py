@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fileintake.functions.numbers import round_ratio
 from fileintake.functions.positions import group_positions
 from fileintake.functions.text import count_literal, utrim
 from fileintake.operators.logs import LEVELS
@@ -180,7 +181,7 @@ def run_reports(graded: DataFrame, layout: str = "stored", mode: str = "parallel
         section("CSV", 1).alias("_sec_csv"), section("JSON", 2).alias("_sec_json"), section("LOG", 3).alias("_sec_log"),
         _sorted_join(err_line, "\n", "file_path", "file_id").alias("_errors"),
     )
-    rate = F.coalesce(F.round(F.col("_s").cast("decimal(20,0)") * 100 / F.col("_n"), 1).cast("double"), F.lit(0.0))
+    rate = F.coalesce(round_ratio(F.col("_s") * 100, F.col("_n"), 1), F.lit(0.0))
     mode_text = "Parallel" if mode == "parallel" else "Sequential" if mode == "sequential" else mode
     text = _lines(
         F.lit(WIDE), F.lit("                    FILE PROCESSING REPORT"), F.lit(WIDE),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fileintake.functions.numbers import round_ratio
 from fileintake.functions.positions import global_positions
 from fileintake.operators.activity import activity_file_metrics
 from fileintake.operators.logs import LEVELS, log_file_metrics
@@ -147,7 +148,7 @@ def run_figures(graded: DataFrame) -> DataFrame:
     )
     files, succ = F.col("files"), F.col("successes")
     status = F.when(succ == files, F.lit("success")).when(succ == 0, F.lit("error")).otherwise(F.lit("partial"))
-    rate = F.round(succ.cast("decimal(20,0)") * 100 / files.cast("decimal(20,0)"), 1).cast("double")
+    rate = round_ratio(succ * 100, files, 1)
     return agg.select(
         "run_id",
         F.col("files").cast("long").alias("files"),

@@ -11,18 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fileintake.functions.numbers import round_ratio
+
 # Speed-up from which parallel counts as faster, and from which it is recommended.
 ADVANTAGE_SPEEDUP = 1.1
 RECOMMEND_SPEEDUP = 1.5
 
 
-def _dec(c: Column) -> Column:
-    return c.cast("decimal(30,6)")
+# Durations recovered from report text may carry decimals; they are scaled by
+# this power of ten to whole numbers before dividing.
+_TEXT_SCALE = 10**6
+
+
+def _whole(c: Column) -> Column:
+    return F.round(c.cast("decimal(38,6)") * F.lit(_TEXT_SCALE), 0)
 
 
 def _round(num: Column, den: Column, places: int, zero_when: Column, zero: float = 0.0) -> Column:
-    exact = F.try_divide(_dec(num), _dec(den))
-    return F.when(zero_when, F.lit(zero)).otherwise(F.round(exact, places).cast("double"))
+    """num / den rounded half away from zero, exactly; ``zero`` where ``zero_when`` holds."""
+    return F.when(zero_when, F.lit(zero)).otherwise(round_ratio(_whole(num), _whole(den), places))
 
 
 def timing_columns(s: Column, p: Column) -> list[Column]:
