@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fileintake.functions.numbers import AMOUNT_SCALE, FLOAT_PREFIX, INT_PREFIX, float_text, pct
+from fileintake.functions.pinning import with_pinned_columns
 from fileintake.functions.text import head, is_blank, utrim
 
 FIELDS = 6
@@ -101,12 +102,11 @@ def _parsed(csv_lines: DataFrame) -> DataFrame:
     # Gross is kept below 10^24 so that gross * (100 - discount) is exact in decimal(38,8).
     gross_bounded = gross.try_cast("decimal(28,4)")
     staged = parsed.withColumns({"_scanned": scanned, "_gross": gross_bounded, "_blank": is_blank(F.col("line"))})
-    staged = staged.withColumn("_valid", valid)
     net100 = F.try_multiply(F.col("_gross"), F.lit(100).cast("decimal(3,0)") - F.col("_disc_amt"))
     disc100 = F.try_multiply(F.col("_gross"), F.col("_disc_amt"))
-    return (
-        staged.withColumns({"_net100": net100, "_disc100": disc100})
-        .withColumn("_overflow", F.col("_valid") & (F.col("_gross").isNull() | F.col("_net100").isNull()))
+    amounts = staged.withColumns({"_net100": net100, "_disc100": disc100})
+    return with_pinned_columns(amounts, {"_valid": valid}).withColumn(
+        "_overflow", F.col("_valid") & (F.col("_gross").isNull() | F.col("_net100").isNull())
     )
 
 
@@ -190,7 +190,7 @@ def sales_summary(catalog: DataFrame, csv_lines: DataFrame) -> DataFrame:
 # --- audit path -------------------------------------------------------------
 
 def _t(i: int) -> Column:
-    return F.get(F.col("_tf"), i)
+    return F.col(f"_t{i}")
 
 
 def _violations() -> Column:
@@ -225,16 +225,19 @@ def _violations() -> Column:
         F.length(dt) < 8, F.lit("Invalid date format (too short)")
     )
     field_rules = F.array_compact(F.array(discount, quantity, price, category, product, date))
-    n = F.size(F.col("_tf"))
+    n = F.col("_n")
     count_rule = F.array(F.concat(F.lit("Incomplete line ("), n.cast("string"), F.lit(f" fields instead of {FIELDS})")))
     return F.when(n != FIELDS, count_rule).otherwise(field_rules)
 
 
 def _audited(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their trimmed fields, numbers and audit violations."""
-    tf = lines.withColumn("_tf", F.transform(F.split(F.col("line"), ",", -1), utrim))
-    staged = _with_numbers(tf, _t)
-    return staged.withColumn("violations", _violations()).withColumn("is_valid", F.size("violations") == 0)
+    f = lines.withColumn("_f", F.split(F.col("line"), ",", -1))
+    tf = f.withColumns({"_n": F.size("_f"), **{f"_t{i}": utrim(F.get(F.col("_f"), i)) for i in range(FIELDS)}})
+    staged = _with_numbers(tf.drop("_f"), _t)
+    return with_pinned_columns(staged, {"violations": _violations()}).withColumn(
+        "is_valid", F.size("violations") == 0
+    )
 
 
 def _checked(csv_lines: DataFrame) -> DataFrame:
@@ -268,10 +271,33 @@ def sales_line_profile(csv_lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_quality(catalog: DataFrame, csv_lines: DataFrame) -> DataFrame:
-    """Data-quality profile per supported CSV file: line counts, percentages and state."""
+def sales_blank_profile(csv_lines: DataFrame) -> DataFrame:
+    """Per file: data lines and blank data lines, without auditing the fields."""
+    blank = is_blank(F.col("line"))
+    return data_lines(csv_lines).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("_data"), F.count_if(blank).alias("blank_lines")
+    )
+
+
+def sales_quality(catalog: DataFrame, csv_lines: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
+    """Data-quality profile per supported CSV file: line counts, percentages and state.
+
+    When the job has already stored ``rejects`` (from ``sales_rejects``), invalid
+    lines are counted there and the lines are only checked for blankness.
+    """
     files = catalog.filter((F.col("file_type") == "csv") & F.col("problem").isNull()).select("file_id")
-    prof = sales_line_profile(csv_lines)
+    if rejects is None:
+        prof = sales_line_profile(csv_lines)
+    else:
+        bad = rejects.groupBy("file_id").agg(F.count(F.lit(1)).alias("invalid_lines"))
+        counts = sales_blank_profile(csv_lines).join(bad, "file_id", "left")
+        invalid = F.coalesce("invalid_lines", F.lit(0))
+        prof = counts.select(
+            "file_id",
+            (F.col("_data") - F.col("blank_lines") - invalid).alias("valid_lines"),
+            invalid.alias("invalid_lines"),
+            "blank_lines",
+        )
     j = files.join(prof, "file_id", "left")
     valid = F.coalesce("valid_lines", F.lit(0)).cast("long")
     invalid = F.coalesce("invalid_lines", F.lit(0)).cast("long")

@@ -78,7 +78,7 @@ def audit_run(spark: SparkSession, base: str, out_dir: str | None = None, cap: i
     cat = spark.read.parquet(out.path("catalog"))
     write_table(sales.sales_rejects(t.csv_lines), out.path("sales_rejects"))
     write_table(logs.log_rejects(t.log_lines), out.path("log_rejects"))
-    sq = sales.sales_quality(cat, t.csv_lines)
+    sq = sales.sales_quality(cat, t.csv_lines, spark.read.parquet(out.path("sales_rejects")))
     lq = logs.log_quality(cat, t.log_lines)
     aa = activity.activity_audit(activity.with_bodies(activity.json_files(cat), t.activity_docs))
     write_table(sq, out.path("sales_quality"))

@@ -76,3 +76,25 @@ def test_file_status_and_runs(spark, data_dir):
     got = batch.failed_files(spark, folder).toPandas()
     assert sorted(got["file_id"]) == sorted(failed["file_id"])
     assert got["error_message"].notna().all()
+
+
+def test_audit_run(spark, data_dir):
+    from fileintake.operators import sql_checks
+
+    folder = f"{data_dir}/sf0.01"
+    checks = sql_checks()
+    cols = ["file_id", "state", "valid_lines", "invalid_lines", "total_lines"]
+    csv = duckdb_frame(folder, checks["sales_quality"])[cols].assign(file_type="csv")
+    log = duckdb_frame(folder, checks["log_quality"])[cols].assign(file_type="log")
+    cat = duckdb_frame(folder, checks["file_catalog"])
+    json_ids = cat[(cat["file_type"] == "json") & cat["problem"].isna()]["file_id"]
+    bodies = _docs(data_dir).set_index("file_id")["body"].to_dict()
+    rows = []
+    for fid in json_ids:
+        a = activity(bodies.get(fid, ""))
+        fine = a["state"] == "ok" and a["all_objects"]
+        rows.append({"file_id": fid, "state": "success" if fine else "error", "valid_lines": None,
+                     "invalid_lines": None, "total_lines": None, "file_type": "json"})
+    expected = pd.concat([csv, log, pd.DataFrame(rows)], ignore_index=True)
+    actual = jobs.audit_run(spark, folder).toPandas()
+    assert_same_rows(actual, expected, ["file_id"])
