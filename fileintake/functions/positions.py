@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fileintake.session import shared_dir
+from fileintake.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -24,12 +24,10 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     """Add ``name``: the 1-based position of each row in the total order ``order``.
 
     ``order`` must be a total order (end it with a unique key).  The sorted rows
-    are checkpointed once so that row ids and partition counts come from the
-    same materialisation, also when a task is retried.
+    are stored once in the shared folder so that row ids and partition counts
+    come from the same materialisation, also when a task is retried.
     """
-    shared_dir(df.sparkSession)
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "positions")
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = sorted_df.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fileintake.functions.numbers import pct
 from fileintake.functions.positions import group_positions
 from fileintake.functions.text import head
-from fileintake.session import shared_dir
+from fileintake.session import materialize
 from fileintake.operators.sales import distinct_lines
 
 # The five log levels, in report order.
@@ -85,11 +85,10 @@ def log_rejects(log_lines: DataFrame) -> DataFrame:
 
     ``reject_no`` is computed in blocks of consecutive line numbers, so one very
     large log file is numbered by many tasks rather than one.  The rejected lines
-    are checkpointed once (to the shared checkpoint folder) because numbering
-    reads them twice: for the block sizes and for the rows.
+    are stored once in the shared folder because numbering reads them twice:
+    for the block sizes and for the rows.
     """
-    shared_dir(log_lines.sparkSession)
-    bad = log_check(log_lines).filter(~F.col("is_valid")).select("file_id", "line_no", "line").checkpoint()
+    bad = materialize(log_check(log_lines).filter(~F.col("is_valid")).select("file_id", "line_no", "line"), "log_rejects")
     numbered = group_positions(bad, ["file_id"], "line_no", "reject_no")
     return numbered.select(
         "file_id",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +28,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder path under the shared folder for one job's outputs."""
     return "/".join([shared_dir(spark), "fileintake", *parts, uuid.uuid4().hex])
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return the stored table.
+
+    Cuts the lineage like ``checkpoint()``, but computes the rows once: an eager
+    checkpoint of an unpersisted frame runs its plan a second time to write it.
+    """
+    path = fresh_dir(df.sparkSession, "work", name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
