@@ -1,4 +1,4 @@
-"""Plain-Python statements of the activity and grading rules, used to check the Spark jobs."""
+"""The activity and grading rules restated in plain Python, to check the Spark jobs against."""
 
 from __future__ import annotations
 

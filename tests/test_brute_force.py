@@ -5,7 +5,7 @@ import pandas as pd
 from fileintake.plans import batch, jobs
 
 from compare import assert_same_rows, duckdb_frame
-from reference import activity, graded_files
+from plain_rules import activity, graded_files
 
 
 def _docs(data_dir):
