@@ -18,7 +18,7 @@ from fileintake.functions.numbers import pct
 from fileintake.functions.positions import group_positions
 from fileintake.functions.text import head
 from fileintake.session import materialize
-from fileintake.operators.sales import distinct_lines
+from fileintake.operators.lines import once_per_line, spread_lines
 
 # The five log levels, in report order.
 LEVELS = ["DEBUG", "INFO", "WARN", "ERROR", "FATAL"]
@@ -30,19 +30,20 @@ VALID_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \[((?i:
 
 
 def nonempty_lines(log_lines: DataFrame) -> DataFrame:
-    """Distinct lines with at least one character (space-only lines are kept)."""
-    return distinct_lines(log_lines).filter(F.length("line") > 0)
+    """Stored lines with at least one character (space-only lines are kept), copies included.
+
+    Callers compute their per-line results first and then keep one row per
+    line with ``once_per_line``, so the text itself is never shuffled.
+    """
+    return spread_lines(log_lines.filter(F.length("line") > 0).select("file_id", "line_no", "line"))
 
 
 def log_scan(log_lines: DataFrame) -> DataFrame:
     """Each non-empty line with its first bracketed tag and, when known, its level."""
     raw = F.regexp_extract(F.col("line"), TAG_PATTERN, 1)
     tag = F.when(raw != F.lit(""), F.upper(raw))
-    return (
-        nonempty_lines(log_lines)
-        .select("file_id", "line_no", tag.alias("tag"))
-        .withColumn("level", F.when(F.col("tag").isin(*LEVELS), F.col("tag")))
-    )
+    tagged = nonempty_lines(log_lines).select("file_id", "line_no", tag.alias("tag"))
+    return once_per_line(tagged).withColumn("level", F.when(F.col("tag").isin(*LEVELS), F.col("tag")))
 
 
 def _level_counts(level_col: str, only=None):
@@ -68,8 +69,8 @@ def log_summary(catalog: DataFrame, log_lines: DataFrame) -> DataFrame:
     return j.select("file_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols])
 
 
-def log_check(log_lines: DataFrame) -> DataFrame:
-    """Each non-empty line tested for a leading date, time and known level."""
+def _checked(log_lines: DataFrame) -> DataFrame:
+    """Stored non-empty lines, copies included, tested for a leading date, time and known level."""
     lvl = F.regexp_extract(F.col("line"), VALID_PATTERN, 1)
     return nonempty_lines(log_lines).select(
         "file_id",
@@ -80,6 +81,11 @@ def log_check(log_lines: DataFrame) -> DataFrame:
     )
 
 
+def log_check(log_lines: DataFrame) -> DataFrame:
+    """Each non-empty line tested for a leading date, time and known level."""
+    return once_per_line(_checked(log_lines).drop("line"))
+
+
 def log_rejects(log_lines: DataFrame) -> DataFrame:
     """Quarantine rows for malformed lines, numbered among each file's rejects.
 
@@ -88,15 +94,14 @@ def log_rejects(log_lines: DataFrame) -> DataFrame:
     are stored once in the shared folder because numbering reads them twice:
     for the block sizes and for the rows.
     """
-    bad = materialize(log_check(log_lines).filter(~F.col("is_valid")).select("file_id", "line_no", "line"), "log_rejects")
-    numbered = group_positions(bad, ["file_id"], "line_no", "reject_no")
-    return numbered.select(
+    bad = _checked(log_lines).filter(~F.col("is_valid")).select(
         "file_id",
-        "reject_no",
         "line_no",
         F.concat(F.lit("Invalid format: "), head(F.col("line"), 31), F.lit("...")).alias("message"),
         head(F.col("line"), 51).alias("excerpt"),
     )
+    numbered = group_positions(materialize(once_per_line(bad), "log_rejects"), ["file_id"], "line_no", "reject_no")
+    return numbered.select("file_id", "reject_no", "line_no", "message", "excerpt")
 
 
 def log_line_profile(log_lines: DataFrame) -> DataFrame:

@@ -26,23 +26,19 @@ from pyspark.sql import functions as F
 from fileintake.functions.numbers import AMOUNT_SCALE, FLOAT_PREFIX, INT_PREFIX, float_text, pct
 from fileintake.functions.pinning import with_pinned_columns
 from fileintake.functions.text import head, is_blank, utrim
+from fileintake.operators.lines import distinct_lines, once_per_line, spread_lines
 
 FIELDS = 6
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no).
-
-    Repeated deliveries are exact copies, so a plain ``distinct`` keeps one of
-    each; it is planned as a hash aggregate with a partial step before the
-    shuffle, where ``dropDuplicates`` on a subset sorts.
-    """
-    return lines.select("file_id", "line_no", "line").distinct()
+def stored_data_lines(csv_lines: DataFrame) -> DataFrame:
+    """Stored rows after line 1 (which is dropped by position whatever it holds), copies included."""
+    return spread_lines(csv_lines.filter(F.col("line_no") > 1).select("file_id", "line_no", "line"))
 
 
 def data_lines(csv_lines: DataFrame) -> DataFrame:
-    """Distinct lines after line 1, which is dropped by position whatever it holds."""
-    return distinct_lines(csv_lines.filter(F.col("line_no") > 1))
+    """Distinct lines after line 1."""
+    return distinct_lines(stored_data_lines(csv_lines))
 
 
 def _field(i: int) -> Column:
@@ -75,9 +71,9 @@ def _with_numbers(df: DataFrame, field) -> DataFrame:
     }).drop("_pt", "_qt", "_dt", "_pd", "_dd")
 
 
-def _parsed(csv_lines: DataFrame) -> DataFrame:
-    """Data lines with the metrics path's fields and exact amounts (hidden columns start with _)."""
-    lines = data_lines(csv_lines).withColumn("_f", F.split(F.col("line"), ",", -1))
+def _parsed(lines: DataFrame) -> DataFrame:
+    """``lines`` with the metrics path's fields and exact amounts (hidden columns start with _)."""
+    lines = lines.withColumn("_f", F.split(F.col("line"), ",", -1))
     parsed = _with_numbers(
         lines.select(
             "file_id",
@@ -115,17 +111,17 @@ SCAN_COLUMNS = ["file_id", "line_no", "sale_date", "product", "category", "price
 
 def sales_scan(csv_lines: DataFrame) -> DataFrame:
     """Typed sale rows by the lenient rules: six fields and a numeric prefix in each number field."""
-    return _parsed(csv_lines).filter("_scanned").select(*SCAN_COLUMNS)
+    return _parsed(data_lines(csv_lines)).filter("_scanned").select(*SCAN_COLUMNS)
 
 
 def sales_valid(csv_lines: DataFrame) -> DataFrame:
     """Sale rows with price > 0, quantity > 0 and discount from 0 to 100 inclusive."""
-    return _parsed(csv_lines).filter("_valid").select(*SCAN_COLUMNS)
+    return _parsed(data_lines(csv_lines)).filter("_valid").select(*SCAN_COLUMNS)
 
 
 def sales_net(csv_lines: DataFrame) -> DataFrame:
     """Valid rows with gross, discount amount and net; NULL amounts when they overflow."""
-    p = _parsed(csv_lines).filter("_valid")
+    p = _parsed(data_lines(csv_lines)).filter("_valid")
     ok = ~F.col("_overflow")
     return p.select(
         "file_id",
@@ -143,16 +139,28 @@ def sales_net(csv_lines: DataFrame) -> DataFrame:
 def sales_file_metrics(csv_lines: DataFrame) -> DataFrame:
     """Per file, in one aggregate: data lines, valid records, products, exact total, overflow.
 
-    Partial aggregation runs before the shuffle on file_id, so a file holding
-    a large share of all lines costs one small row per input partition; the
-    distinct product count is first spread over (file_id, product).
+    Lines are parsed where they are stored and only the per-line figures are
+    deduplicated.  Partial aggregation runs before the shuffle on file_id, so a
+    file holding a large share of all lines costs one small row per input
+    partition; the distinct product count is first spread over (file_id, product).
     """
-    p = _parsed(csv_lines)
-    total100 = F.try_sum(F.when(F.col("_valid"), F.col("_net100")))
+    valid = F.col("_valid")
+    p = once_per_line(
+        _parsed(stored_data_lines(csv_lines)).select(
+            "file_id",
+            "line_no",
+            "_blank",
+            "_valid",
+            "_overflow",
+            F.when(valid, F.col("product")).alias("_product"),
+            F.when(valid, F.col("_net100")).alias("_net100"),
+        )
+    )
+    total100 = F.try_sum(F.col("_net100"))
     return p.groupBy("file_id").agg(
         F.count_if(~F.col("_blank")).alias("data_lines"),
         F.count_if(F.col("_valid")).alias("valid_records"),
-        F.count_distinct(F.when(F.col("_valid"), F.col("product"))).alias("unique_products"),
+        F.count_distinct(F.col("_product")).alias("unique_products"),
         total100.alias("_total100"),
         F.bool_or(F.col("_overflow")).alias("_any_overflow"),
     ).select(
@@ -241,29 +249,32 @@ def _audited(lines: DataFrame) -> DataFrame:
 
 
 def _checked(csv_lines: DataFrame) -> DataFrame:
-    """Non-blank data lines with their audit violations (line kept for excerpts)."""
-    lines = data_lines(csv_lines).filter(~is_blank(F.col("line")))
+    """Stored non-blank data lines, copies included, with their audit violations (line kept for excerpts)."""
+    lines = stored_data_lines(csv_lines).filter(~is_blank(F.col("line")))
     return _audited(lines).select("file_id", "line_no", "line", "violations", "is_valid")
 
 
 def sales_check(csv_lines: DataFrame) -> DataFrame:
     """Every non-blank data line with all its audit failures, in the rule order."""
-    return _checked(csv_lines).select("file_id", "line_no", "violations", "is_valid")
+    return once_per_line(_checked(csv_lines).select("file_id", "line_no", "violations", "is_valid"))
 
 
 def sales_rejects(csv_lines: DataFrame) -> DataFrame:
-    """Quarantine rows: failing lines with physical line numbers, joined messages and an excerpt."""
+    """Quarantine rows: failing lines with physical line numbers, joined messages and an excerpt.
+
+    Only failing lines, already reduced to message and excerpt, are deduplicated.
+    """
     c = _checked(csv_lines).filter(~F.col("is_valid"))
     excerpt = F.concat(head(F.col("line"), 51), F.when(F.length("line") > 50, F.lit("...")).otherwise(F.lit("")))
-    return c.select(
-        "file_id", "line_no", F.array_join("violations", ", ").alias("message"), excerpt.alias("excerpt")
+    return once_per_line(
+        c.select("file_id", "line_no", F.array_join("violations", ", ").alias("message"), excerpt.alias("excerpt"))
     )
 
 
 def sales_line_profile(csv_lines: DataFrame) -> DataFrame:
     """Per file: valid, invalid and blank data lines (files without data lines are absent)."""
-    lines = data_lines(csv_lines).withColumn("_blank", is_blank(F.col("line")))
-    prof = _audited(lines).select("file_id", "_blank", "is_valid")
+    lines = stored_data_lines(csv_lines).withColumn("_blank", is_blank(F.col("line")))
+    prof = once_per_line(_audited(lines).select("file_id", "line_no", "_blank", "is_valid"))
     return prof.groupBy("file_id").agg(
         F.count_if(~F.col("_blank") & F.col("is_valid")).alias("valid_lines"),
         F.count_if(~F.col("_blank") & ~F.col("is_valid")).alias("invalid_lines"),
@@ -273,10 +284,9 @@ def sales_line_profile(csv_lines: DataFrame) -> DataFrame:
 
 def sales_blank_profile(csv_lines: DataFrame) -> DataFrame:
     """Per file: data lines and blank data lines, without auditing the fields."""
-    blank = is_blank(F.col("line"))
-    return data_lines(csv_lines).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("_data"), F.count_if(blank).alias("blank_lines")
-    )
+    lines = stored_data_lines(csv_lines)
+    flags = once_per_line(lines.select("file_id", "line_no", is_blank(F.col("line")).alias("_blank")))
+    return flags.groupBy("file_id").agg(F.count(F.lit(1)).alias("_data"), F.count_if("_blank").alias("blank_lines"))
 
 
 def sales_quality(catalog: DataFrame, csv_lines: DataFrame, rejects: DataFrame | None = None) -> DataFrame:

@@ -81,7 +81,7 @@ def log_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_check(spark: SparkSession, base: str) -> DataFrame:
-    return logs.log_check(Tables(spark, base).log_lines).drop("line")
+    return logs.log_check(Tables(spark, base).log_lines)
 
 
 def log_rejects(spark: SparkSession, base: str) -> DataFrame:
