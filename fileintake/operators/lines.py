@@ -1,4 +1,4 @@
-"""Stored line tables: spreading the per-line work and keeping one row per line.
+"""Stored line tables: keeping one row per line after computing per-line results.
 
 ``csv_lines`` and ``log_lines`` hold one row per physical line, keyed by
 (file_id, line_no); a line delivered twice appears as two equal rows.
@@ -11,21 +11,6 @@ from pyspark.sql import DataFrame
 KEY = ["file_id", "line_no"]
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Rows of ``lines`` spread over the cluster when the table is stored in too few splits.
-
-    A big table is read in at least as many splits as the cluster has cores and
-    is returned as it is, so the per-line work runs where the rows are read.  A
-    table stored in fewer splits (a few large row groups) would leave most cores
-    idle, so it is hash-partitioned on (file_id, line_no): copies of a line then
-    share a partition and ``once_per_line`` needs no second shuffle.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores * 2, *KEY)
-
-
 def once_per_line(per_line: DataFrame) -> DataFrame:
     """Keep one row per (file_id, line_no) of results computed from each stored line.
 

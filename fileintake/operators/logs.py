@@ -18,7 +18,7 @@ from fileintake.functions.numbers import pct
 from fileintake.functions.positions import group_positions
 from fileintake.functions.text import head
 from fileintake.session import materialize
-from fileintake.operators.lines import once_per_line, spread_lines
+from fileintake.operators.lines import once_per_line
 
 # The five log levels, in report order.
 LEVELS = ["DEBUG", "INFO", "WARN", "ERROR", "FATAL"]
@@ -35,7 +35,7 @@ def nonempty_lines(log_lines: DataFrame) -> DataFrame:
     Callers compute their per-line results first and then keep one row per
     line with ``once_per_line``, so the text itself is never shuffled.
     """
-    return spread_lines(log_lines.filter(F.length("line") > 0).select("file_id", "line_no", "line"))
+    return log_lines.filter(F.length("line") > 0).select("file_id", "line_no", "line")
 
 
 def log_scan(log_lines: DataFrame) -> DataFrame:

@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 from fileintake.functions.numbers import AMOUNT_SCALE, FLOAT_PREFIX, INT_PREFIX, float_text, pct
 from fileintake.functions.pinning import with_pinned_columns
 from fileintake.functions.text import head, is_blank, utrim
-from fileintake.operators.lines import distinct_lines, once_per_line, spread_lines
+from fileintake.operators.lines import distinct_lines, once_per_line
 
 FIELDS = 6
 
 
 def stored_data_lines(csv_lines: DataFrame) -> DataFrame:
     """Stored rows after line 1 (which is dropped by position whatever it holds), copies included."""
-    return spread_lines(csv_lines.filter(F.col("line_no") > 1).select("file_id", "line_no", "line"))
+    return csv_lines.filter(F.col("line_no") > 1).select("file_id", "line_no", "line")
 
 
 def data_lines(csv_lines: DataFrame) -> DataFrame:
