@@ -11,7 +11,7 @@ Input is ``log_lines(file_id, line_no, line)``.  Entries look like
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fileintake.functions.numbers import pct
@@ -86,36 +86,66 @@ def log_check(log_lines: DataFrame) -> DataFrame:
     return once_per_line(_checked(log_lines).drop("line"))
 
 
-def log_rejects(log_lines: DataFrame) -> DataFrame:
+def _message(line: Column) -> Column:
+    return F.concat(F.lit("Invalid format: "), head(line, 31), F.lit("..."))
+
+
+def log_line_audit(log_lines: DataFrame) -> DataFrame:
+    """One narrow row per non-empty line: validity, level and the quarantine fields of a malformed line.
+
+    The audit job stores this once and derives both the quarantine table and
+    the quality profile from it, so the lines are read and checked only once.
+    ``message`` and ``excerpt`` are NULL for valid lines.
+    """
+    bad = ~F.col("is_valid")
+    return once_per_line(
+        _checked(log_lines).select(
+            "file_id",
+            "line_no",
+            "is_valid",
+            "level",
+            F.when(bad, _message(F.col("line"))).alias("message"),
+            F.when(bad, head(F.col("line"), 51)).alias("excerpt"),
+        )
+    )
+
+
+def log_rejects(log_lines: DataFrame, line_audit: DataFrame | None = None) -> DataFrame:
     """Quarantine rows for malformed lines, numbered among each file's rejects.
 
     ``reject_no`` is computed in blocks of consecutive line numbers, so one very
-    large log file is numbered by many tasks rather than one.  The rejected lines
-    are stored once in the shared folder because numbering reads them twice:
-    for the block sizes and for the rows.
+    large log file is numbered by many tasks rather than one.  Numbering reads
+    the rejected lines twice (for the block sizes and for the rows), so they
+    come from storage: the caller's stored ``log_line_audit`` table, or the
+    rejected lines written once to the shared folder.
     """
-    bad = _checked(log_lines).filter(~F.col("is_valid")).select(
-        "file_id",
-        "line_no",
-        F.concat(F.lit("Invalid format: "), head(F.col("line"), 31), F.lit("...")).alias("message"),
-        head(F.col("line"), 51).alias("excerpt"),
-    )
-    numbered = group_positions(materialize(once_per_line(bad), "log_rejects"), ["file_id"], "line_no", "reject_no")
+    if line_audit is None:
+        bad = _checked(log_lines).filter(~F.col("is_valid")).select(
+            "file_id", "line_no", _message(F.col("line")).alias("message"), head(F.col("line"), 51).alias("excerpt")
+        )
+        rejected = materialize(once_per_line(bad), "log_rejects")
+    else:
+        rejected = line_audit.filter(~F.col("is_valid")).select("file_id", "line_no", "message", "excerpt")
+    numbered = group_positions(rejected, ["file_id"], "line_no", "reject_no")
     return numbered.select("file_id", "reject_no", "line_no", "message", "excerpt")
 
 
-def log_line_profile(log_lines: DataFrame) -> DataFrame:
+def log_line_profile(log_lines: DataFrame, line_audit: DataFrame | None = None) -> DataFrame:
     """Per file with lines: total, valid and invalid lines and level counts over valid lines."""
-    return log_check(log_lines).groupBy("file_id").agg(
+    checked = log_check(log_lines) if line_audit is None else line_audit
+    return checked.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if("is_valid").alias("valid_lines"),
         *_level_counts("level", F.col("is_valid")),
     )
 
 
-def log_quality(catalog: DataFrame, log_lines: DataFrame) -> DataFrame:
-    """Data-quality profile per supported log file; an empty file is an error."""
-    j = _log_files(catalog).join(log_line_profile(log_lines), "file_id", "left")
+def log_quality(catalog: DataFrame, log_lines: DataFrame, line_audit: DataFrame | None = None) -> DataFrame:
+    """Data-quality profile per supported log file; an empty file is an error.
+
+    ``line_audit`` is a stored ``log_line_audit`` table when the caller has one.
+    """
+    j = _log_files(catalog).join(log_line_profile(log_lines, line_audit), "file_id", "left")
     total = F.coalesce("total_lines", F.lit(0)).cast("long")
     valid = F.coalesce("valid_lines", F.lit(0)).cast("long")
     invalid = total - valid

@@ -259,56 +259,66 @@ def sales_check(csv_lines: DataFrame) -> DataFrame:
     return once_per_line(_checked(csv_lines).select("file_id", "line_no", "violations", "is_valid"))
 
 
+def _excerpt(line: Column) -> Column:
+    return F.concat(head(line, 51), F.when(F.length(line) > 50, F.lit("...")).otherwise(F.lit("")))
+
+
 def sales_rejects(csv_lines: DataFrame) -> DataFrame:
     """Quarantine rows: failing lines with physical line numbers, joined messages and an excerpt.
 
     Only failing lines, already reduced to message and excerpt, are deduplicated.
     """
     c = _checked(csv_lines).filter(~F.col("is_valid"))
-    excerpt = F.concat(head(F.col("line"), 51), F.when(F.length("line") > 50, F.lit("...")).otherwise(F.lit("")))
     return once_per_line(
-        c.select("file_id", "line_no", F.array_join("violations", ", ").alias("message"), excerpt.alias("excerpt"))
+        c.select("file_id", "line_no", F.array_join("violations", ", ").alias("message"), _excerpt(F.col("line")).alias("excerpt"))
     )
 
 
-def sales_line_profile(csv_lines: DataFrame) -> DataFrame:
-    """Per file: valid, invalid and blank data lines (files without data lines are absent)."""
+def sales_line_audit(csv_lines: DataFrame) -> DataFrame:
+    """One narrow row per data line: whether it is blank or valid, and the quarantine fields of a failing line.
+
+    The audit job stores this once and derives both the quarantine table and
+    the quality profile from it, so the lines are read and checked only once.
+    ``message`` and ``excerpt`` are NULL unless the line fails.
+    """
     lines = stored_data_lines(csv_lines).withColumn("_blank", is_blank(F.col("line")))
-    prof = once_per_line(_audited(lines).select("file_id", "line_no", "_blank", "is_valid"))
-    return prof.groupBy("file_id").agg(
-        F.count_if(~F.col("_blank") & F.col("is_valid")).alias("valid_lines"),
-        F.count_if(~F.col("_blank") & ~F.col("is_valid")).alias("invalid_lines"),
-        F.count_if(F.col("_blank")).alias("blank_lines"),
+    a = _audited(lines)
+    bad = ~F.col("_blank") & ~F.col("is_valid")
+    return once_per_line(
+        a.select(
+            "file_id",
+            "line_no",
+            F.col("_blank").alias("blank"),
+            (~F.col("_blank") & F.col("is_valid")).alias("valid"),
+            F.when(bad, F.array_join("violations", ", ")).alias("message"),
+            F.when(bad, _excerpt(F.col("line"))).alias("excerpt"),
+        )
     )
 
 
-def sales_blank_profile(csv_lines: DataFrame) -> DataFrame:
-    """Per file: data lines and blank data lines, without auditing the fields."""
-    lines = stored_data_lines(csv_lines)
-    flags = once_per_line(lines.select("file_id", "line_no", is_blank(F.col("line")).alias("_blank")))
-    return flags.groupBy("file_id").agg(F.count(F.lit(1)).alias("_data"), F.count_if("_blank").alias("blank_lines"))
+def rejects_from_audit(line_audit: DataFrame) -> DataFrame:
+    """The quarantine rows of a stored ``sales_line_audit`` table."""
+    return line_audit.filter(F.col("message").isNotNull()).select("file_id", "line_no", "message", "excerpt")
+
 
+def sales_line_profile(csv_lines: DataFrame, line_audit: DataFrame | None = None) -> DataFrame:
+    """Per file: valid, invalid and blank data lines (files without data lines are absent)."""
+    if line_audit is None:
+        line_audit = sales_line_audit(csv_lines)
+    return line_audit.groupBy("file_id").agg(
+        F.count_if("valid").alias("valid_lines"),
+        F.count_if(~F.col("blank") & ~F.col("valid")).alias("invalid_lines"),
+        F.count_if("blank").alias("blank_lines"),
+    )
 
-def sales_quality(catalog: DataFrame, csv_lines: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
+
+def sales_quality(catalog: DataFrame, csv_lines: DataFrame, line_audit: DataFrame | None = None) -> DataFrame:
     """Data-quality profile per supported CSV file: line counts, percentages and state.
 
-    When the job has already stored ``rejects`` (from ``sales_rejects``), invalid
-    lines are counted there and the lines are only checked for blankness.
+    ``line_audit`` is a stored ``sales_line_audit`` table when the caller has one.
     """
     files = catalog.filter((F.col("file_type") == "csv") & F.col("problem").isNull()).select("file_id")
-    if rejects is None:
-        prof = sales_line_profile(csv_lines)
-    else:
-        bad = rejects.groupBy("file_id").agg(F.count(F.lit(1)).alias("invalid_lines"))
-        counts = sales_blank_profile(csv_lines).join(bad, "file_id", "left")
-        invalid = F.coalesce("invalid_lines", F.lit(0))
-        prof = counts.select(
-            "file_id",
-            (F.col("_data") - F.col("blank_lines") - invalid).alias("valid_lines"),
-            invalid.alias("invalid_lines"),
-            "blank_lines",
-        )
-    j = files.join(prof, "file_id", "left")
+    j = files.join(sales_line_profile(csv_lines, line_audit), "file_id", "left")
     valid = F.coalesce("valid_lines", F.lit(0)).cast("long")
     invalid = F.coalesce("invalid_lines", F.lit(0)).cast("long")
     blank = F.coalesce("blank_lines", F.lit(0)).cast("long")

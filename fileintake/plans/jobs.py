@@ -3,8 +3,9 @@
 * ``intake_run``: catalog the manifest, compute and grade per-file metrics,
   store the file results, render the run reports, append one history record
   per new run and return the per-run figures.
-* ``audit_run``: profile every supported file's data quality, store both
-  quarantine tables and the per-file audit reports.
+* ``audit_run``: check every line once into a narrow per-line audit table per
+  file type, then store both quarantine tables, the data-quality profiles and
+  the per-file audit reports from those tables.
 * ``history_apply_edits``: apply all requested updates and deletes in order and
   publish the new history snapshot.
 * ``report_backfill``: mine every stored report into a typed table.
@@ -76,10 +77,14 @@ def audit_run(spark: SparkSession, base: str, out_dir: str | None = None, cap: i
     out = _outputs(spark, "audit", out_dir)
     write_table(catalog.file_catalog(t.upload_files), out.path("catalog"))
     cat = spark.read.parquet(out.path("catalog"))
-    write_table(sales.sales_rejects(t.csv_lines), out.path("sales_rejects"))
-    write_table(logs.log_rejects(t.log_lines), out.path("log_rejects"))
-    sq = sales.sales_quality(cat, t.csv_lines, spark.read.parquet(out.path("sales_rejects")))
-    lq = logs.log_quality(cat, t.log_lines)
+    # Each line table is read and checked once; quarantines and profiles come from the stored results.
+    write_table(sales.sales_line_audit(t.csv_lines), out.path("sales_line_audit"))
+    write_table(logs.log_line_audit(t.log_lines), out.path("log_line_audit"))
+    sla, lla = spark.read.parquet(out.path("sales_line_audit")), spark.read.parquet(out.path("log_line_audit"))
+    write_table(sales.rejects_from_audit(sla), out.path("sales_rejects"))
+    write_table(logs.log_rejects(t.log_lines, lla), out.path("log_rejects"))
+    sq = sales.sales_quality(cat, t.csv_lines, sla)
+    lq = logs.log_quality(cat, t.log_lines, lla)
     aa = activity.activity_audit(activity.with_bodies(activity.json_files(cat), t.activity_docs))
     write_table(sq, out.path("sales_quality"))
     write_table(lq, out.path("log_quality"))
