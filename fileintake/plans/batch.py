@@ -66,6 +66,11 @@ def sales_rejects(spark: SparkSession, base: str) -> DataFrame:
     return publish(spark, sales.sales_rejects(Tables(spark, base).csv_lines), "sales_rejects")
 
 
+def sales_line_audit(spark: SparkSession, base: str) -> DataFrame:
+    """One narrow row per sales data line: blank, valid, and the quarantine fields of a failing line."""
+    return sales.sales_line_audit(Tables(spark, base).csv_lines)
+
+
 def sales_quality(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return sales.sales_quality(_catalog(t), t.csv_lines)
@@ -89,6 +94,11 @@ def log_rejects(spark: SparkSession, base: str) -> DataFrame:
     return publish(spark, logs.log_rejects(Tables(spark, base).log_lines), "log_rejects")
 
 
+def log_line_audit(spark: SparkSession, base: str) -> DataFrame:
+    """One narrow row per non-empty log line: valid, level, and the quarantine fields of a malformed line."""
+    return logs.log_line_audit(Tables(spark, base).log_lines)
+
+
 def log_quality(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return logs.log_quality(_catalog(t), t.log_lines)
