@@ -212,9 +212,13 @@ def history_files(spark: SparkSession, base: str) -> DataFrame:
     return history.history_files(Tables(spark, base).run_history)
 
 
-def new_run_records(t: Tables, graded: DataFrame, mode: str = "parallel", **caller) -> DataFrame:
+def new_run_records(
+    t: Tables, graded: DataFrame, mode: str = "parallel", texts: DataFrame | None = None, **caller
+) -> DataFrame:
+    """One history record per run of the manifest; ``texts`` are the stored run reports when already rendered."""
     status = results.run_status(graded)
-    texts = reports.run_reports(graded, "stored", mode, caller.get("total_time"))
+    if texts is None:
+        texts = reports.run_reports(graded, "stored", mode, caller.get("total_time"))
     return history.run_records(t.upload_files, status, texts, mode, **caller)
 
 

@@ -66,7 +66,8 @@ def intake_run(
     write_table(reports.run_reports(graded, "stored", mode), out.path("run_reports"))
     store = SnapshotStore(spark, history_root or out.path("history"))
     current = store.current(initial=t.run_history)
-    store.commit(history.history_append(current, new_run_records(t, graded, mode)))
+    texts = spark.read.parquet(out.path("run_reports"))
+    store.commit(history.history_append(current, new_run_records(t, graded, mode, texts)))
     figures = results.run_figures(graded)
     return figures.select("run_id", "files", "successes", "errors", "success_rate", "status")
 
