@@ -252,11 +252,11 @@ def test_rendered_reports_mine_back(spark):
     assert "FILE PROCESSING REPORT" in reports.run_reports(graded, "folder").first().report
 
 
-def test_sales_quality_from_stored_rejects(spark, data_dir):
+def test_sales_quality_from_stored_line_audit(spark, data_dir):
     from fileintake.sources import Tables
 
     t = Tables(spark, f"{data_dir}/odd")
     cat = catalog.file_catalog(t.upload_files)
     direct = sales.sales_quality(cat, t.csv_lines)
-    via = sales.sales_quality(cat, t.csv_lines, sales.sales_rejects(t.csv_lines))
+    via = sales.sales_quality(cat, t.csv_lines, sales.sales_line_audit(t.csv_lines))
     assert direct.exceptAll(via).count() == 0 and via.exceptAll(direct).count() == 0
