@@ -8,9 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-KEY = ["file_id", "line_no"]
-
-
 def once_per_line(per_line: DataFrame) -> DataFrame:
     """Keep one row per (file_id, line_no) of results computed from each stored line.
 
@@ -21,12 +18,3 @@ def once_per_line(per_line: DataFrame) -> DataFrame:
     The result columns must not be floating point: grouping rewrites -0.0 as 0.0.
     """
     return per_line.distinct()
-
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no) with its text.
-
-    Planned as a hash aggregate with a partial step before the shuffle, where
-    ``dropDuplicates`` on a subset would sort.
-    """
-    return once_per_line(lines.select(*KEY, "line"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fileintake.functions.numbers import AMOUNT_SCALE, FLOAT_PREFIX, INT_PREFIX, float_text, pct
 from fileintake.functions.pinning import with_pinned_columns
 from fileintake.functions.text import head, is_blank, utrim
-from fileintake.operators.lines import distinct_lines, once_per_line
+from fileintake.operators.lines import once_per_line
 
 FIELDS = 6
 
@@ -36,11 +36,6 @@ def stored_data_lines(csv_lines: DataFrame) -> DataFrame:
     return csv_lines.filter(F.col("line_no") > 1).select("file_id", "line_no", "line")
 
 
-def data_lines(csv_lines: DataFrame) -> DataFrame:
-    """Distinct lines after line 1."""
-    return distinct_lines(stored_data_lines(csv_lines))
-
-
 def _field(i: int) -> Column:
     return F.get(F.col("_f"), i)
 
@@ -58,17 +53,24 @@ def _with_numbers(df: DataFrame, field) -> DataFrame:
         "_dt": F.regexp_extract(field(5), FLOAT_PREFIX, 0),
     })
     v = t.withColumns({
-        "_pd": F.when(F.col("_pt") != "", F.col("_pt").try_cast("double")),
         "quantity": F.when(F.col("_qt") != "", F.col("_qt").try_cast("long")),
-        "_dd": F.when(F.col("_dt") != "", F.col("_dt").try_cast("double")),
         "_price_amt": F.when(F.col("_pt") != "", F.col("_pt").try_cast(f"decimal(38,{AMOUNT_SCALE})")),
         "_disc_amt": F.when(F.col("_dt") != "", F.col("_dt").try_cast(f"decimal(8,{AMOUNT_SCALE})")),
     })
+    return _with_doubles(v).drop("_qt")
+
+
+def _with_doubles(df: DataFrame) -> DataFrame:
+    """Add price and discount as doubles from their prefix texts ``_pt`` and ``_dt`` (kept)."""
     inf = F.lit(float("inf"))
+    v = df.withColumns({
+        "_pd": F.when(F.col("_pt") != "", F.col("_pt").try_cast("double")),
+        "_dd": F.when(F.col("_dt") != "", F.col("_dt").try_cast("double")),
+    })
     return v.withColumns({
         "price": F.when(F.abs("_pd") != inf, F.col("_pd")),
         "discount": F.when(F.abs("_dd") != inf, F.col("_dd")),
-    }).drop("_pt", "_qt", "_dt", "_pd", "_dd")
+    }).drop("_pd", "_dd")
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -109,19 +111,36 @@ def _parsed(lines: DataFrame) -> DataFrame:
 SCAN_COLUMNS = ["file_id", "line_no", "sale_date", "product", "category", "price", "quantity", "discount"]
 
 
+def _sale_rows(csv_lines: DataFrame, keep: str) -> DataFrame:
+    """Sale rows passing ``keep``, parsed and filtered where the lines are read.
+
+    Only the kept rows' fields, number texts and exact amounts are deduplicated;
+    price and discount are turned into doubles from their texts afterwards, since
+    grouping on doubles would rewrite -0.0 as 0.0.
+    """
+    p = _parsed(stored_data_lines(csv_lines)).filter(keep)
+    kept = once_per_line(
+        p.select(
+            "file_id", "line_no", "sale_date", "product", "category", "_pt", "quantity", "_dt",
+            "_gross", "_disc100", "_net100", "_overflow",
+        )
+    )
+    return _with_doubles(kept)
+
+
 def sales_scan(csv_lines: DataFrame) -> DataFrame:
     """Typed sale rows by the lenient rules: six fields and a numeric prefix in each number field."""
-    return _parsed(data_lines(csv_lines)).filter("_scanned").select(*SCAN_COLUMNS)
+    return _sale_rows(csv_lines, "_scanned").select(*SCAN_COLUMNS)
 
 
 def sales_valid(csv_lines: DataFrame) -> DataFrame:
     """Sale rows with price > 0, quantity > 0 and discount from 0 to 100 inclusive."""
-    return _parsed(data_lines(csv_lines)).filter("_valid").select(*SCAN_COLUMNS)
+    return _sale_rows(csv_lines, "_valid").select(*SCAN_COLUMNS)
 
 
 def sales_net(csv_lines: DataFrame) -> DataFrame:
     """Valid rows with gross, discount amount and net; NULL amounts when they overflow."""
-    p = _parsed(data_lines(csv_lines)).filter("_valid")
+    p = _sale_rows(csv_lines, "_valid")
     ok = ~F.col("_overflow")
     return p.select(
         "file_id",
