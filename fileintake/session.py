@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Written tables and checkpoints go there so that they survive the loss of
     an executor.  The setting is read from the session; it is an error when the
-    cluster names none.
+    cluster names none.  Only a local session, whose tasks run in this process,
+    gets a temporary folder of its own.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        path = tempfile.mkdtemp(prefix="fileintake-")
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
     if spark.sparkContext.getCheckpointDir() is None:
