@@ -14,9 +14,9 @@ A null or empty text has no ids.  Repeated texts give equal ids.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,76 +26,74 @@ from pyspark.sql import DataFrame
 #: The split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Distinct pieces whose ids a task remembers; beyond it the memory starts anew.
-REMEMBERED_PIECES = 200_000
-
-
-class RankQueue:
-    """Positions bucketed by rank; pops the lowest rank first, and its leftmost position."""
-
-    def __init__(self) -> None:
-        self.buckets: dict[int, list[tuple[int, int]]] = {}
-        self.words: dict[int, int] = {}
-        self.summary = 0
-
-    def push(self, rank: int, start: int, end: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [(start, end)]
-            word = rank >> 8
-            self.words[word] = self.words.get(word, 0) | 1 << (rank & 255)
-            self.summary |= 1 << word
-        else:
-            heapq.heappush(bucket, (start, end))
-
-    def pop(self) -> tuple[int, int] | None:
-        if not self.summary:
-            return None
-        word = (self.summary & -self.summary).bit_length() - 1
-        bits = self.words[word]
-        rank = word << 8 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        entry = heapq.heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            bits &= bits - 1
-            self.words[word] = bits
-            if not bits:
-                self.summary &= self.summary - 1
-        return entry
+#: Distinct pieces whose ids a worker process remembers, also from task to task; beyond it the memory starts anew.
+REMEMBERED_PIECES = 1_000_000
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece: always merge the pair of lowest rank, the leftmost first."""
-    whole = ranks.get(piece)
+    """The ids of one piece: always merge the pair of lowest rank, the leftmost first.
+
+    ``rank_at`` holds the rank of the pair that now starts at a position, so an entry of the
+    queue is stale when its rank differs.
+    """
+    rank_of = ranks.get
+    whole = rank_of(piece)
     if whole is not None:
         return [whole]
     n = len(piece)
-    after = list(range(1, n + 2))
-    before = list(range(-1, n))
-    alive = bytearray(b"\x01") * n
-    queue = RankQueue()
-    for i in range(n - 1):
-        rank = ranks.get(piece[i: i + 2])
+    after, before = list(range(1, n + 2)), list(range(-1, n))
+    rank_at = [rank_of(piece[i: i + 2]) for i in range(n - 1)]
+    rank_at.append(None)
+    # Positions by rank; bit r & 255 of words[r >> 8] is set while rank r has any, bit w of summary while word w has.
+    buckets: dict[int, list[int]] = {}
+    words: dict[int, int] = {}
+    for i, rank in enumerate(rank_at):
         if rank is not None:
-            queue.push(rank, i, i + 2)
-    while (entry := queue.pop()) is not None:
-        start, end = entry
-        middle = after[start]
-        if not alive[start] or middle >= n or after[middle] != end:
+            if rank in buckets:
+                buckets[rank].append(i)
+            else:
+                buckets[rank] = [i]
+                words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
+    summary = 0
+    for word in words:
+        summary |= 1 << word
+    while summary:
+        word = (summary & -summary).bit_length() - 1
+        bits = words[word]
+        low = bits & -bits
+        rank = word << 8 | low.bit_length() - 1
+        bucket = buckets[rank]
+        if len(bucket) > 1:
+            start = heappop(bucket)
+        else:
+            start = bucket[0]
+            del buckets[rank]
+            words[word] = bits = bits ^ low
+            if not bits:
+                summary &= summary - 1
+        if rank_at[start] != rank:
             continue
-        alive[middle] = 0
-        after[start] = end
+        middle = after[start]
+        end = after[start] = after[middle]
+        rank_at[middle] = rank_at[start] = None
+        # The new part opens one pair and closes another.
+        left = before[start]
         if end < n:
             before[end] = start
-            rank = ranks.get(piece[start: after[end]])
-            if rank is not None:
-                queue.push(rank, start, after[end])
-        left = before[start]
+            rank_at[start] = rank_of(piece[start: after[end]])
         if left >= 0:
-            rank = ranks.get(piece[left:end])
-            if rank is not None:
-                queue.push(rank, left, end)
+            rank_at[left] = rank_of(piece[left:end])
+        for at in (start, left) if left >= 0 else (start,):
+            rank = rank_at[at]
+            if rank is None:
+                continue
+            if rank in buckets:
+                heappush(buckets[rank], at)
+            else:
+                buckets[rank] = [at]
+                word = rank >> 8
+                words[word] = words.get(word, 0) | 1 << (rank & 255)
+                summary |= 1 << word
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i: after[i]]])
@@ -131,6 +129,18 @@ class Encoder:
         return np.frombuffer(b"".join(out), dtype=np.int32)
 
 
+_encoders: dict[int, Encoder] = {}
+
+
+def _encoder(ranks: dict[bytes, int]) -> Encoder:
+    """The process's encoder for these ranks, with what it remembers from earlier tasks."""
+    key = hash(frozenset(ranks.items()))
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(ranks)
+    return _encoders[key]
+
+
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(parts) + 1, dtype=np.int32)
     np.cumsum([len(p) for p in parts], out=offsets[1:])
@@ -146,7 +156,7 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = _encoder(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

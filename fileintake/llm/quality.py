@@ -117,20 +117,40 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.slope * score + self.shift, -50, 50)))
 
 
-def _descend(rows: np.ndarray, slots: np.ndarray, values: np.ndarray, good: np.ndarray, steps: int) -> np.ndarray:
-    """Logistic regression by gradient steps scaled per feature; rows are grouped and ascending."""
-    used, slots = np.unique(slots, return_inverse=True)
-    weights, seen = np.zeros(len(used)), np.full(len(used), 1e-8)
-    balance = np.where(good, 0.5 / max(good.mean(), 1e-9), 0.5 / max(1 - good.mean(), 1e-9)) / len(good)
+@dataclass
+class Counts:
+    """Features of a few hundred texts: text, slot, and the slot's share of its kind."""
+
+    rows: np.ndarray
+    slots: np.ndarray
+    shares: np.ndarray
+
+    def score(self, weights: np.ndarray, texts: int) -> np.ndarray:
+        return np.bincount(self.rows, self.shares * weights[self.slots], texts)
+
+
+def _count(block: Block, at: int) -> Iterator[Counts]:
+    for found, bounds in features(block, words(block)):
+        sizes = np.diff(bounds)
+        key, count = np.unique(np.repeat(np.arange(len(block)), sizes) * (3 * _SIZE) + found, return_counts=True)
+        rows = key // (3 * _SIZE)
+        yield Counts((rows + at).astype(np.int32), (key % (3 * _SIZE)).astype(np.int32), (count / sizes[rows]).astype(np.float32))
+
+
+def _descend(counts: list[Counts], good: np.ndarray, fitted: np.ndarray, steps: int) -> np.ndarray:
+    """Logistic regression on the ``fitted`` texts by gradient steps that are scaled per feature."""
+    weights, seen = np.zeros(3 * _SIZE), np.full(3 * _SIZE, 1e-8)
+    share = good[fitted].mean()
+    balance = np.where(good, 0.5 / share, 0.5 / (1 - share)) * fitted / fitted.sum()
     for _ in range(steps):
-        score = np.bincount(rows, values * weights[slots], len(good))
+        score = sum(c.score(weights, len(good)) for c in counts)
         error = (good - 1 / (1 + np.exp(-np.clip(score, -50, 50)))) * balance
-        gradient = np.bincount(slots, values * error[rows], len(used))
+        gradient = np.zeros(3 * _SIZE)
+        for c in counts:
+            gradient += np.bincount(c.slots, c.shares * error[c.rows], 3 * _SIZE)
         seen += gradient * gradient
         weights += 2.0 * gradient / np.sqrt(seen)
-    full = np.zeros(3 * _SIZE, dtype=np.float32)
-    full[used] = weights
-    return full
+    return weights.astype(np.float32)
 
 
 def train(texts: list[str], good: list[bool], steps: int = 40) -> Model | None:
@@ -139,22 +159,9 @@ def train(texts: list[str], good: list[bool], steps: int = 40) -> Model | None:
     held = np.arange(len(labels)) % 5 == 4
     if any(len(np.unique(labels[part])) < 2 for part in (held, ~held)):
         return None
-    rows, slots, values, at = [], [], [], 0
-    for block in blocks(pa.array(texts, pa.string())):
-        for found, bounds in features(block, words(block)):
-            sizes = np.diff(bounds)
-            owner = np.repeat(np.arange(len(block)), sizes)
-            key, count = np.unique(owner * (3 * _SIZE) + found, return_counts=True)
-            owner = key // (3 * _SIZE)
-            rows.append(owner + at)
-            slots.append(key % (3 * _SIZE))
-            values.append(count / sizes[owner])
-        at += len(block)
-    rows, slots, values = map(np.concatenate, (rows, slots, values))
-    fitted = ~held[rows]
-    number = np.cumsum(~held) - 1
-    weights = _descend(number[rows[fitted]], slots[fitted], values[fitted], labels[~held], steps)
-    score = np.bincount(rows, values * weights[slots], len(labels))[held]
+    counts = [c for block in blocks(pa.array(texts, pa.string()), 1 << 19) for c in _count(block, block.first)]
+    weights = _descend(counts, labels, ~held, steps)
+    score = sum(c.score(weights, len(labels)) for c in counts)[held]
     # The sigmoid: Newton steps with softened targets, so that a perfect split stays finite.
     target = np.where(labels[held], 1 - 1 / (labels[held].sum() + 2), 1 / ((~labels[held]).sum() + 2))
     design = np.stack([score, np.ones(len(score))], axis=1)

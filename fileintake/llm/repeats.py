@@ -20,6 +20,7 @@ Whole copies of a text are settled by their digest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ LENGTH = 50
 GRAM = 14
 #: Runs with one label that are sorted together; more are split by document.
 TOGETHER = 20_000
+#: Parts that the documents with such a label are split into.
+SPREAD = 1024
 #: Suffixes that are sorted at once.
 CHUNK = 400_000
 
@@ -110,26 +113,43 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
-def _pack_runs(block: Block, ids: np.ndarray, runs: tuple, slices: int, common: np.ndarray, parts: int) -> pa.RecordBatch:
-    """The runs of one block with the bytes they cover, one row per slice of labels."""
-    label, owner, first, number = runs
-    docs = ids[owner]
-    into = (label % np.uint64(slices)).astype(np.int64)
-    hot = np.isin(label, common)
-    spread = mix(label[hot] ^ mix(docs[hot].view(np.uint64) % np.uint64(parts), 3)) % np.uint64(slices)
-    into[hot] = slices + spread.astype(np.int64)
-    order = np.argsort(into, kind="stable")
-    into, label, docs, first, number, owner = (x[order] for x in (into, label, docs, first, number, owner))
-    text = block.data[_ranges(first, number + LENGTH - 1)]
-    ends = np.concatenate([[0], np.cumsum(number + LENGTH - 1)])
-    edges = np.flatnonzero(np.concatenate([[True], into[1:] != into[:-1], [True]]))
-    starts = first - block.offsets[:-1][owner]
-    codec = pa.Codec("zstd")
-    rows = [(int(into[a]), label[a:b].tobytes(), docs[a:b].tobytes(), starts[a:b].tobytes(), number[a:b].tobytes(),
-             codec.compress(text[ends[a]: ends[b]].tobytes(), asbytes=True)) for a, b in zip(edges[:-1], edges[1:])]
-    kinds = [pa.int32(), *[pa.binary()] * 5]
-    names = ["slice", "labels", "docs", "starts", "numbers", "bytes"]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+@dataclass
+class Runs:
+    """Runs of texts: label, document, first start in its text, number of starts, and the bytes they cover."""
+
+    label: np.ndarray
+    docs: np.ndarray
+    starts: np.ndarray
+    number: np.ndarray
+    text: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: list[Runs]) -> Runs:
+        return cls(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(cls)))
+
+    @property
+    def begins(self) -> np.ndarray:
+        """Where each run's bytes start in ``text``."""
+        sizes = self.number + LENGTH - 1
+        return np.cumsum(sizes) - sizes
+
+    def pack(self, slices: int, common: np.ndarray) -> pa.RecordBatch:
+        """One row per slice of labels; runs with a ``common`` label are spread over more slices by document."""
+        into = (self.label % np.uint64(slices)).astype(np.int64)
+        hot = np.isin(self.label >> np.uint64(15), common)
+        spread = mix(self.label[hot] ^ mix(self.docs[hot].view(np.uint64) % np.uint64(SPREAD), 3)) % np.uint64(slices)
+        into[hot] = slices + spread.astype(np.int64)
+        order = np.argsort(into, kind="stable")
+        into, sizes = into[order], self.number[order] + LENGTH - 1
+        text, ends = self.text[_ranges(self.begins[order], sizes)], np.concatenate([[0], np.cumsum(sizes)])
+        edges = np.flatnonzero(np.concatenate([[True], into[1:] != into[:-1], [True]]))
+        numbers = [x[order] for x in (self.label, self.docs, self.starts, self.number)]
+        codec = pa.Codec("zstd")
+        rows = [(int(into[a]), *(x[a:b].tobytes() for x in numbers), codec.compress(text[ends[a]: ends[b]].tobytes(), asbytes=True))
+                for a, b in zip(edges[:-1], edges[1:])]
+        kinds = [pa.int32(), *[pa.binary()] * 5]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                          names=["slice", "labels", "docs", "starts", "numbers", "bytes"])
 
 
 def _settle(rows: pa.Table, slices: int) -> pa.Table:
@@ -210,16 +230,22 @@ def repeated_starts(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
     repeated, common = spark.sparkContext.broadcast(bitmap), spark.sparkContext.broadcast(frequent)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[Runs] = []
         for batch in batches:
             batch = batch.filter(pa.array(in_filter(originals.value, id_hashes(batch))))
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for block in blocks(batch.column(1), 8 << 20):
-                runs = label_runs(block)
-                keep = in_filter(repeated.value, runs[0]) if len(runs[0]) else np.zeros(0, bool)
-                if keep.any():
-                    known = np.isin(runs[0] >> np.uint64(15), common.value)
-                    yield _pack_runs(block, ids[block.first: block.first + len(block)], tuple(x[keep] for x in runs), slices,
-                                     np.unique(runs[0][known]), 1 << 10)
+            for block in blocks(batch.column(1)):
+                label, owner, first, number = label_runs(block)
+                keep = in_filter(repeated.value, label.view(np.uint64))
+                label, owner, first, number = label[keep], owner[keep], first[keep], number[keep]
+                if len(label):
+                    waiting.append(Runs(label, ids[block.first + owner], first - block.offsets[owner], number,
+                                        block.data[_ranges(first, number + LENGTH - 1)]))
+                if sum(len(w.text) for w in waiting) >= 4 << 20:
+                    yield Runs.joined(waiting).pack(slices, common.value)
+                    waiting.clear()
+        if waiting:
+            yield Runs.joined(waiting).pack(slices, common.value)
 
     found = docs.mapInArrow(send, _RUNS).groupBy("slice").applyInArrow(
         lambda rows: _settle(rows, slices), "doc_id long, start long, stop long, string binary")

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fileintake.llm.components import connect
@@ -29,7 +29,7 @@ from fileintake.llm.counting import HISTOGRAM_BITS, hash_filter, histogram, ids_
 from fileintake.llm.textbytes import blocks, distinct_windows, mix, words
 from fileintake.session import materialize
 
-_RECORD = "doc_id long, n long, set_id long, leading array<long>, second binary, third binary, parity binary"
+_RECORD = "doc_id long, n long, set_id long, leading array<long>, second binary, third binary, parity binary, brief array<long>"
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -53,6 +53,12 @@ def _parity(members: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
+def _brief(checks: np.ndarray) -> list[int]:
+    """The same over 256 slots, as four numbers that a join condition can compare."""
+    odd = np.bincount((checks & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64).tolist()
+
+
 def _fold(bits: np.ndarray, size: int) -> np.ndarray:
     while len(bits) > size:
         bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2:]
@@ -95,17 +101,24 @@ def describe(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
                     if n:
                         ahead = picked[0][np.argsort(orders[0][own][picked[0]])]
                         marks = [np.unique(checks[own][p].astype(np.uint16)).tobytes() for p in picked[1:]]
-                        rows.append((ids[first + i], n, set_ids[i], found[own][ahead].view(np.int64), *marks, _parity(checks[own])))
+                        rows.append((ids[first + i], n, set_ids[i], found[own][ahead].view(np.int64), *marks, _parity(checks[own]), _brief(checks[own])))
                     else:
-                        rows.append((ids[first + i], 0, 0, [], b"", b"", b""))
+                        rows.append((ids[first + i], 0, 0, [], b"", b"", b"", []))
                 columns = list(zip(*rows))
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                                 names=["doc_id", "n", "set_id", "leading", "second", "third", "parity"])
+                                                 names=["doc_id", "n", "set_id", "leading", "second", "third", "parity", "brief"])
 
     return docs.mapInArrow(run, _RECORD)
 
 
+def _close(n_a: Column, a: Column, n_b: Column, b: Column, percent: int) -> Column:
+    """Whether sizes and brief parities leave it possible that two sets link."""
+    apart = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, 4)), F.bit_count(a[0].bitwiseXOR(b[0])))
+    return ((100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
+            & (apart * (100 + percent) <= (100 - percent) * (n_a + n_b)))
+
+
 def _links(pairs: DataFrame, records: DataFrame, heads: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar enough, checked member by member."""
     spark = docs.sparkSession
@@ -171,7 +184,7 @@ def link_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFram
     repeated = docs.sparkSession.sparkContext.broadcast(hash_filter(records.select("leading"), leading, least=2))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows (member, set_id, n, at) of the leading members that other sets may lead with too."""
+        """A row for each leading member that other sets may lead with too, with its place ``at`` in the order."""
         for batch in batches:
             lists = batch.column(2)
             flat, sizes = lists.flatten(), np.diff(lists.offsets.to_numpy())
@@ -179,31 +192,40 @@ def link_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFram
             at = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             keep = np.flatnonzero(in_filter(repeated.value, mix(flat.to_numpy(zero_copy_only=False).view(np.uint64), 8)))
             yield pa.RecordBatch.from_arrays(
-                [flat.take(pa.array(keep)), batch.column(0).take(pa.array(owner[keep])), batch.column(1).take(pa.array(owner[keep])), pa.array(at[keep])],
-                names=["member", "set_id", "n", "at"])
+                [flat.take(pa.array(keep)), batch.column(0).take(pa.array(owner[keep])), batch.column(1).take(pa.array(owner[keep])), pa.array(at[keep]),
+                 batch.column(3).take(pa.array(owner[keep]))],
+                names=["member", "set_id", "n", "at", "brief"])
 
-    spread_out = records.where("n > 0").select("set_id", "n", "leading").mapInArrow(spread, "member long, set_id long, n long, at long")
+    spread_out = records.where("n > 0").select("set_id", "n", "leading", "brief").mapInArrow(
+        spread, "member long, set_id long, n long, at long, brief array<long>")
     posted = materialize(spread_out.distinct(), "similar")
 
-    # First round: every set is compared with one set of about its size per leading member.
+    # First round: every set meets one other per size band. Of the sets that share a leading member, the one in which it
+    # stands first has the fewest rare members, as the source of a group of copies does.
     band = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent)))
     banded = posted.withColumn("band", band)
-    pivots = banded.groupBy("member", "band").agg(F.max("set_id").alias("b"), F.min("set_id").alias("least")).where("b <> least")
-    stars = banded.join(pivots, ["member", "band"]).where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
+    centres = banded.groupBy("member", "band").agg(F.min(F.struct("at", "set_id", "n", "brief")).alias("y"))
+    near = banded.withColumnRenamed("set_id", "a").join(centres, ["member", "band"]).where("a <> y.set_id").where(
+        _close(F.col("n"), F.col("brief"), F.col("y.n"), F.col("y.brief"), percent))
+    stars = near.groupBy("a", F.col("y.set_id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    stars = stars.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
     first = _links(stars, records, heads, docs, width, percent)
     groups = connect(first)
 
-    # Second round: all pairs that share a leading member and are not in one group yet.
+    # Second round: all pairs that share a leading member and are not in one group yet. One of the two is
+    # always outside the largest group that meets at the member, so pairs within that group are never formed.
     grouped = posted.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    grouped = materialize(grouped, "similar")
     met = grouped.groupBy("member", "root").agg(F.count(F.lit(1)).alias("sets"))
-    meetings = met.alias("x").join(met.alias("y"), "member").where("x.root < y.root").select(
-        "member", F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"))
-    one = grouped.select("member", F.col("root").alias("root_a"), F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"))
-    other = grouped.select("member", F.col("root").alias("root_b"), F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"))
+    largest = met.groupBy("member").agg(F.max(F.struct("sets", "root")).alias("most"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
+    outside = grouped.join(largest.select("member", F.col("most.root").alias("largest")), "member").where("root <> largest")
     # The first member that two linked sets share leaves room for the overlap they need.
-    fits = (100 + percent) * F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= percent * (F.col("n_a") + F.col("n_b"))
-    sized = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    crossing = meetings.join(one, ["member", "root_a"]).join(other, ["member", "root_b"]).where(sized & fits).select("a", "b").distinct()
+    room = F.least(F.expr("x.n - x.at"), F.expr("y.n - y.at"))
+    crossing = outside.alias("x").join(
+        grouped.alias("y"),
+        F.expr("x.member = y.member and x.root <> y.root") & ((100 + percent) * room >= percent * F.expr("x.n + y.n"))
+        & _close(F.col("x.n"), F.col("x.brief"), F.col("y.n"), F.col("y.brief"), percent))
+    crossing = crossing.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
     second = _links(crossing, records, heads, docs, width, percent)
     groups = connect(first.union(second))
 
