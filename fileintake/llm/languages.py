@@ -93,18 +93,18 @@ def count_phrases(model: tuple[np.ndarray, np.ndarray], strips: np.ndarray) -> n
     flat = table.ravel()
     symbols = codes[strips]
     start = 2 * width
-    state = np.full(strips.shape[1], start, dtype=np.int64)
+    # No phrase is open in state 0, which has no way on: the next byte opens one.
+    state = np.zeros(strips.shape[1], dtype=np.int64)
     phrases = np.zeros(strips.shape[1], dtype=np.int64)
     for row in symbols:
         following = flat[state + row]
         stuck = np.flatnonzero(following == 0)
         if len(stuck):
-            # The phrase ends before this byte, which opens the next one.
+            # The phrase ends before this byte, which opens the next one; an unknown byte is a phrase by itself.
             phrases[stuck] += 1
-            again = flat[start + row[stuck]]
-            following[stuck] = np.where(again == 0, 2, again)
+            following[stuck] = flat[start + row[stuck]]
         state = following.astype(np.int64) * width
-    return phrases + (symbols[0] != codes[256])
+    return phrases
 
 
 _models: dict[int, list] = {}
