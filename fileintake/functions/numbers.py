@@ -15,8 +15,57 @@ from pyspark.sql import functions as F
 FLOAT_PREFIX = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 INT_PREFIX = r"^[+-]?[0-9]+"
 
-# Amounts are exact decimals with this many places for price and discount.
-AMOUNT_SCALE = 4
+# Largest number of decimals an exact amount can have: two for cents and two groups of 18.
+MOST_PLACES = 38
+_GROUP = 18
+
+
+def written_digits(text: Column) -> tuple[Column, Column]:
+    """A number as it is written, without its sign: its digits as a whole number, and its decimals.
+
+    ``12.50`` gives 1250 and 2, ``3e4`` gives 3 and -4.  The digits are NULL beyond 38 of them.
+    """
+    plain = F.regexp_extract(text, r"^[+-]?([0-9]+(?:\.[0-9]+)?)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    point = F.instr(plain, ".")
+    places = F.when(point > 0, F.length(plain) - point).otherwise(F.lit(0)) - exponent
+    return F.replace(plain, F.lit("."), F.lit("")).try_cast("decimal(38,0)"), places
+
+
+def power_of_ten(n: Column) -> Column:
+    """10**n as a whole number; NULL beyond 38 digits."""
+    return F.concat(F.lit("1"), F.repeat(F.lit("0"), F.least(n, F.lit(MOST_PLACES + 1)))).try_cast("decimal(38,0)")
+
+
+def placed(digits: Column, places: Column) -> Column:
+    """The double that digits with so many decimals stand for."""
+    ten = F.lit(10.0)
+    return F.when(places >= 0, digits.cast("double") / F.pow(ten, places)).otherwise(digits.cast("double") * F.pow(ten, -places))
+
+
+def cents_and_rest(digits: Column, places: Column) -> Column:
+    """Splits an exact amount into whole cents and two groups of 18 further decimals, which add up without rounding."""
+    more = places - 2
+    text = F.concat(digits.cast("string"), F.repeat(F.lit("0"), F.least(-more, F.lit(MOST_PLACES))))
+    padded = F.when(more > 0, F.lpad(text, F.greatest(F.length(text), more + 1), F.lit("0"))).otherwise(text)
+    cut = F.length(padded) - F.greatest(more, F.lit(0))
+    rest = F.rpad(F.substring(padded, cut + 1, F.length(padded)), 2 * _GROUP, "0")
+    amount = F.struct(
+        F.substring(padded, F.lit(1), cut).try_cast("decimal(38,0)").alias("cents"),
+        F.substring(rest, 1, _GROUP).cast("decimal(38,0)").alias("high"),
+        F.substring(rest, _GROUP + 1, _GROUP).cast("decimal(38,0)").alias("low"),
+    )
+    return F.when(digits.isNotNull() & (places <= MOST_PLACES), amount)
+
+
+def total_in_cents(amounts: Column) -> Column:
+    """Exact sum of ``cents_and_rest`` amounts, rounded once to whole cents, half up; NULL beyond 38 digits."""
+    group = F.lit(10**_GROUP).cast("decimal(19,0)")
+    low, high = F.sum(amounts["low"]), F.sum(amounts["high"])
+    further = high + (low - low % group) / group
+    carried = (further - further % group) / group
+    up = (further % group * 2 >= group).cast("int")
+    return F.try_add(F.try_sum(amounts["cents"]), (carried.cast("decimal(38,0)") + up).cast("decimal(38,0)"))
 
 
 def float_text(col: Column) -> Column:

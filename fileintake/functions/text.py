@@ -16,8 +16,8 @@ def utrim(col: Column) -> Column:
 
 
 def is_blank(col: Column) -> Column:
-    """True when the text is empty after trimming Unicode white space."""
-    return utrim(col) == F.lit("")
+    """True when the text holds nothing but Unicode white space; stops at the first other character."""
+    return ~col.rlike(r"(?U)\S")
 
 
 def extension_of(name: Column) -> Column:

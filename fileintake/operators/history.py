@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fileintake.functions.numbers import int_div_round
@@ -103,10 +103,6 @@ def history_period(history: DataFrame, period: str, as_of: datetime) -> DataFram
     )
 
 
-# Pages up to this depth are cut with a top-k sort; deeper ones number every row.
-TOP_K_DEPTH = 100_000
-
-
 def history_page(
     history: DataFrame,
     page: int = 1,
@@ -128,23 +124,19 @@ def history_page(
         pages = max(1, -(-total // per_page))
         page = min(max(page, 1), pages)
     first = (page - 1) * per_page
-    if page < 1:
-        chosen = rows.limit(0).withColumn("position", F.lit(None).cast("long"))
-    elif first + per_page <= TOP_K_DEPTH:
-        # Spark plans offset + limit over a sort as a top-k (TakeOrderedAndProject).
-        top = rows.orderBy(*newest_first()).limit(first + per_page)
-        chosen = global_positions(top, newest_first(), "position").filter(F.col("position") > first)
-    else:
-        chosen = global_positions(rows, newest_first(), "position").filter(
-            F.col("position").between(first + 1, first + per_page)
-        )
+    chosen = rows.orderBy(*newest_first()).offset(first).limit(per_page) if page > 0 else rows.limit(0)
+    # Only the rows of the page are numbered.
+    place = F.row_number().over(Window.orderBy(*newest_first()))
+    chosen = chosen.withColumn("position", (F.lit(first) + place).cast("long"))
     totals = rows.agg(F.count(F.lit(1)).alias("total")).withColumn(
         "total_pages", F.greatest(F.lit(1), F.ceil(F.col("total") / F.lit(per_page))).cast("long")
     )
-    # Both sides carry the constant key 1: an equi-join to a one-row table, which keeps
-    # the totals row when the page is empty.
-    out = totals.withColumn("_k", F.lit(1)).join(chosen.withColumn("_k", F.lit(1)), "_k", "left")
-    return out.select("position", "id", "timestamp", "mode", F.col("total").cast("long"), "total_pages")
+    # The totals are one row, so they go to the rows of the page; a page without rows shows them alone.
+    columns = ["position", "id", "timestamp", "mode", F.col("total").cast("long"), "total_pages"]
+    filled = chosen.crossJoin(F.broadcast(totals)).select(*columns)
+    blank = totals.select(*[F.lit(None).cast(t).alias(c) for c, t in chosen.dtypes], "total", "total_pages").select(*columns)
+    beyond = F.lit(page < 1) | (F.col("total") <= F.lit(first))
+    return filled.unionByName(blank.filter(beyond))
 
 
 def history_lookup(history: DataFrame, ids: DataFrame) -> DataFrame:

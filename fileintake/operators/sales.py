@@ -13,9 +13,9 @@ Two rule sets coexist on purpose:
 * the audit path (``sales_check`` -> ``sales_rejects`` / ``sales_quality``)
   trims fields, checks every field and explains each failure.
 
-Money is exact: price and discount are decimals with four places, and the net
-amount is summed as ``gross * (100 - discount)`` (net times 100) before one
-final rounding to cents, so totals do not depend on how rows are split.
+Money is exact: amounts keep the digits of price and discount as written, whole cents
+and further decimals are summed apart, and a file's total is rounded once to cents.
+An amount overflows only when it needs more than 38 digits.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fileintake.functions.numbers import AMOUNT_SCALE, FLOAT_PREFIX, INT_PREFIX, float_text, pct
+from fileintake.functions.numbers import (
+    FLOAT_PREFIX, INT_PREFIX, cents_and_rest, float_text, pct, placed, power_of_ten, total_in_cents, written_digits,
+)
 from fileintake.functions.pinning import with_pinned_columns
 from fileintake.functions.text import head, is_blank, utrim
 from fileintake.operators.lines import once_per_line
@@ -41,7 +43,7 @@ def _field(i: int) -> Column:
 
 
 def _with_numbers(df: DataFrame, field) -> DataFrame:
-    """Add price, quantity and discount read by prefix from ``field(3..5)``, plus exact amounts.
+    """Add price, quantity and discount read by prefix from ``field(3..5)``.
 
     Each prefix is extracted once into its own column and the values are built
     from it in later projections: Spark keeps an expensive expression that is
@@ -54,8 +56,6 @@ def _with_numbers(df: DataFrame, field) -> DataFrame:
     })
     v = t.withColumns({
         "quantity": F.when(F.col("_qt") != "", F.col("_qt").try_cast("long")),
-        "_price_amt": F.when(F.col("_pt") != "", F.col("_pt").try_cast(f"decimal(38,{AMOUNT_SCALE})")),
-        "_disc_amt": F.when(F.col("_dt") != "", F.col("_dt").try_cast(f"decimal(8,{AMOUNT_SCALE})")),
     })
     return _with_doubles(v).drop("_qt")
 
@@ -96,16 +96,26 @@ def _parsed(lines: DataFrame) -> DataFrame:
         & (F.col("quantity") > 0)
         & F.col("discount").between(F.lit(0.0), F.lit(100.0))
     )
-    gross = F.try_multiply(F.col("_price_amt"), F.col("quantity").cast("decimal(19,0)"))
-    # Gross is kept below 10^24 so that gross * (100 - discount) is exact in decimal(38,8).
-    gross_bounded = gross.try_cast("decimal(28,4)")
-    staged = parsed.withColumns({"_scanned": scanned, "_gross": gross_bounded, "_blank": is_blank(F.col("line"))})
-    net100 = F.try_multiply(F.col("_gross"), F.lit(100).cast("decimal(3,0)") - F.col("_disc_amt"))
-    disc100 = F.try_multiply(F.col("_gross"), F.col("_disc_amt"))
-    amounts = staged.withColumns({"_net100": net100, "_disc100": disc100})
-    return with_pinned_columns(amounts, {"_valid": valid}).withColumn(
-        "_overflow", F.col("_valid") & (F.col("_gross").isNull() | F.col("_net100").isNull())
-    )
+    price, price_places = written_digits(F.col("_pt"))
+    off, off_places = written_digits(F.col("_dt"))
+    staged = parsed.withColumns({
+        "_scanned": scanned, "_blank": is_blank(F.col("line")),
+        "_gross": F.try_multiply(price, F.col("quantity").cast("decimal(19,0)")), "_places": price_places,
+        "_off": off, "_off_places": off_places,
+    })
+    # Percent taken off and percent left, as whole numbers with equally many decimals.
+    decimals = F.greatest(F.col("_off_places"), F.lit(0))
+    staged = staged.withColumns({
+        "_off": F.try_multiply(F.col("_off"), power_of_ten(F.greatest(-F.col("_off_places"), F.lit(0)))),
+        "_hundred": F.try_multiply(power_of_ten(decimals), F.lit(100).cast("decimal(3,0)")), "_off_places": decimals + 2,
+    })
+    whole = F.col("discount") == 0
+    amounts = staged.withColumns({
+        "_discounted": F.when(whole, F.lit(0).cast("decimal(38,0)")).otherwise(F.try_multiply(F.col("_gross"), F.col("_off"))),
+        "_net": F.when(whole, F.col("_gross")).otherwise(F.try_multiply(F.col("_gross"), F.col("_hundred") - F.col("_off"))),
+        "_net_places": F.when(whole, F.col("_places")).otherwise(F.col("_places") + F.col("_off_places")),
+    }).withColumn("_amount", cents_and_rest(F.col("_net"), F.col("_net_places")))
+    return with_pinned_columns(amounts, {"_valid": valid}).withColumn("_overflow", F.col("_valid") & F.col("_amount.cents").isNull())
 
 
 SCAN_COLUMNS = ["file_id", "line_no", "sale_date", "product", "category", "price", "quantity", "discount"]
@@ -122,7 +132,7 @@ def _sale_rows(csv_lines: DataFrame, keep: str) -> DataFrame:
     kept = once_per_line(
         p.select(
             "file_id", "line_no", "sale_date", "product", "category", "_pt", "quantity", "_dt",
-            "_gross", "_disc100", "_net100", "_overflow",
+            "_gross", "_places", "_discounted", "_net", "_net_places", "_overflow",
         )
     )
     return _with_doubles(kept)
@@ -149,9 +159,9 @@ def sales_net(csv_lines: DataFrame) -> DataFrame:
         "price",
         "quantity",
         "discount",
-        F.when(ok, F.col("_gross").cast("double")).alias("gross"),
-        F.when(ok, F.col("_disc100").cast("double") / 100).alias("discount_amount"),
-        F.when(ok, F.col("_net100").cast("double") / 100).alias("net"),
+        F.when(ok, placed(F.col("_gross"), F.col("_places"))).alias("gross"),
+        F.when(ok, placed(F.col("_discounted"), F.col("_net_places"))).alias("discount_amount"),
+        F.when(ok, placed(F.col("_net"), F.col("_net_places"))).alias("net"),
     )
 
 
@@ -172,26 +182,22 @@ def sales_file_metrics(csv_lines: DataFrame) -> DataFrame:
             "_valid",
             "_overflow",
             F.when(valid, F.col("product")).alias("_product"),
-            F.when(valid, F.col("_net100")).alias("_net100"),
+            F.when(valid, F.col("_amount")).alias("_amount"),
         )
     )
-    total100 = F.try_sum(F.col("_net100"))
     return p.groupBy("file_id").agg(
         F.count_if(~F.col("_blank")).alias("data_lines"),
         F.count_if(F.col("_valid")).alias("valid_records"),
         F.count_distinct(F.col("_product")).alias("unique_products"),
-        total100.alias("_total100"),
+        total_in_cents(F.col("_amount")).alias("_cents"),
         F.bool_or(F.col("_overflow")).alias("_any_overflow"),
     ).select(
         "file_id",
         "data_lines",
         "valid_records",
         "unique_products",
-        # Rounding net*100 to a whole number is rounding net to cents, half away from zero.
-        (F.round(F.col("_total100"), 0).cast("decimal(38,0)") * F.lit(0.01).cast("decimal(2,2)"))
-        .cast("decimal(38,2)")
-        .alias("total_sales"),
-        (F.coalesce(F.col("_any_overflow"), F.lit(False)) | (F.col("_total100").isNull() & (F.col("valid_records") > 0))).alias(
+        (F.col("_cents") * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(38,2)").alias("total_sales"),
+        (F.coalesce(F.col("_any_overflow"), F.lit(False)) | (F.col("_cents").isNull() & (F.col("valid_records") > 0))).alias(
             "overflow"
         ),
     )

@@ -8,7 +8,7 @@ includes storing a table write it to a fresh folder under the shared folder
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,9 +169,12 @@ def history_list(spark: SparkSession, base: str, mode=None, start=None, end=None
 
 
 def latest_run_time(h: DataFrame) -> datetime | None:
-    """The newest stored run time: the default reference instant for period queries."""
-    row = h.agg(F.max("timestamp").alias("t")).first()
-    return row["t"] if row else None
+    """The newest stored run time: the default reference instant for period queries.
+
+    It is fetched as microseconds, since a collected timestamp takes the zone of this process.
+    """
+    micros = h.agg(F.unix_micros(F.max("timestamp")).alias("t")).first()["t"]
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
 
 
 def history_period(spark: SparkSession, base: str, period: str = "week", as_of: datetime | None = None) -> DataFrame:

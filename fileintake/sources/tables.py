@@ -30,10 +30,6 @@ COLUMNS: dict[str, list[str]] = {
 }
 
 
-# Tables of physical lines keyed by (file_id, line_no).
-LINE_TABLES = ("csv_lines", "log_lines")
-
-
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -45,23 +41,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df.select(*cols) if cols else df
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """A line table as read, or hash-partitioned on (file_id, line_no) when it is stored in too few splits.
-
-    A big table is read in at least as many splits as the cluster has cores and
-    is returned as it is, so the per-line work runs where the rows are read and
-    only narrow per-line results are shuffled later.  A table stored in fewer
-    splits (a few large row groups) would leave most cores idle, so it is spread
-    on the line key: copies of a line then share a partition and removing them
-    later needs no second shuffle.  ``lines`` must be a plain scan, so counting
-    its splits runs no job.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores * 2, "file_id", "line_no")
-
-
 def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Table ``name`` of folder ``base`` as a stream: new ``<name>*.parquet`` files become new rows.
 
@@ -82,8 +61,6 @@ class Tables:
     base: str
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in LINE_TABLES:
-            return spread_lines(read_table(self.spark, self.base, name))
         if name in COLUMNS:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)

@@ -51,32 +51,3 @@ def test_log_quality_from_line_audit(tables):
 def test_log_line_audit_agrees_with_log_check(tables):
     audit = logs.log_line_audit(tables.log_lines).select("file_id", "line_no", "is_valid", "level")
     assert _rows(audit) == _rows(logs.log_check(tables.log_lines))
-
-
-def test_spread_lines_only_spreads_tables_in_few_splits(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from fileintake.operators.sales import sales_check
-    from fileintake.sources.tables import spread_lines
-
-    cores = spark.sparkContext.defaultParallelism
-    # Made-up lines for the test, with one line delivered twice.
-    rows = [(f, n, f"2024-01-0{n % 9 + 1},p{n},c,{n}.5,{n % 3},10") for f in range(3) for n in range(1, 40)]
-    rows.append(rows[5])
-    df = spark.createDataFrame(rows, "file_id long, line_no long, line string")
-    few = str(tmp_path / "few")
-    many = str(tmp_path / "many")
-    df.coalesce(1).write.parquet(few)
-    df.repartition(cores * 2).write.parquet(many)
-
-    big = spark.read.parquet(many)
-    assert spread_lines(big) is big
-    small = spark.read.parquet(few)
-    spread = spread_lines(small)
-    assert spread.rdd.getNumPartitions() == cores * 2
-    assert spread.count() == small.count()
-    # Both layouts give the same result, with the repeated line counted once.
-    a = sorted(map(tuple, sales_check(spread).collect()))
-    b = sorted(map(tuple, sales_check(big).collect()))
-    assert a == b
-    assert len(a) == df.filter(F.col("line_no") > 1).select("file_id", "line_no").distinct().count()

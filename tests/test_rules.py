@@ -1,5 +1,6 @@
 """Rule cases on small tables built here, including odd rows."""
 
+import time
 from datetime import datetime, timezone
 
 import pytest
@@ -260,3 +261,37 @@ def test_sales_quality_from_stored_line_audit(spark, data_dir):
     direct = sales.sales_quality(cat, t.csv_lines)
     via = sales.sales_quality(cat, t.csv_lines, sales.sales_line_audit(t.csv_lines))
     assert direct.exceptAll(via).count() == 0 and via.exceptAll(direct).count() == 0
+
+
+def test_amounts_keep_every_written_digit(spark):
+    """Invented sales: price, quantity, discount and the exact gross and net, NULL beyond 38 digits."""
+    cases = [
+        ("0.00005", "1000000", "0", 50.0, 50.0), ("1.23456", "1000", "0", 1234.56, 1234.56), ("0.00001", "1000000", "0", 10.0, 10.0),
+        ("1e20", "100000", "0", 1e25, 1e25), ("10", "3", "12.5", 30.0, 26.25), ("10", "3", "1e1", 30.0, 27.0),
+        ("19.99USD", "2", "100", 39.98, 0.0), ("1e30", "1000000000", "0", None, None), ("2.5e-3", "2", "50.00", 0.005, 0.0025),
+    ]
+    rows = [(i, 2, f"2025-01-01,p,c,{p},{q},{d}") for i, (p, q, d, _, _) in enumerate(cases)]
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, line string")
+    for row in sales.sales_net(lines).collect():
+        assert (row["gross"], row["net"]) == pytest.approx(cases[row["file_id"]][3:]), row
+    together = [(7, i + 2, line) for i, (_, _, line) in enumerate(rows[:3] + rows[4:7])]
+    thirds = [(8, i + 2, "2025-01-01,p,c,0.001,1,0") for i in range(1005)]
+    metrics = {r["file_id"]: r for r in sales.sales_file_metrics(spark.createDataFrame(together + thirds, lines.schema)).collect()}
+    assert str(metrics[7]["total_sales"]) == "1347.81" and str(metrics[8]["total_sales"]) == "1.01"
+    assert not metrics[7]["overflow"]
+
+
+def test_default_period_is_the_utc_week_in_any_zone(spark, tmp_path, monkeypatch):
+    """A run early on a Monday in UTC, which is still Sunday in New York."""
+    from fileintake.plans import batch
+
+    row = "select 1L id, timestamp'2025-03-10 01:00:00 UTC' timestamp, '' files, 'parallel' mode, 1L total_time, '' result, 'success' status, " \
+          "'' report_path, current_timestamp() inserted_at, current_timestamp() updated_at"
+    spark.sql(row).write.parquet(f"{tmp_path}/run_history.parquet")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert batch.history_period(spark, str(tmp_path)).count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()
