@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -107,26 +108,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
+class KnownPieces(dict):
+    """The packed ids of pieces, merged at first sight; only pieces of up to 64 characters are remembered."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        super().__init__()
+        self.ranks = ranks
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", merge_piece(piece.encode("utf-8"), self.ranks)).tobytes()
+        if len(piece) <= 64:
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts with a memory of the ids of frequent pieces."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
-        self.ranks = ranks
         self.find = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
+        self.known = KnownPieces(ranks)
 
     def encode(self, text: str) -> np.ndarray:
-        known, out = self.known, []
-        for piece in self.find(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = np.array(merge_piece(piece.encode("utf-8"), self.ranks), dtype=np.int32).tobytes()
-                if len(piece) <= 64:
-                    if len(known) >= REMEMBERED_PIECES:
-                        known.clear()
-                    known[piece] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), dtype=np.int32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.find(text))), dtype=np.int32)
 
 
 _encoders: dict[int, Encoder] = {}
@@ -177,7 +183,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [b"".join(map(token, ids or ())) for ids in part.column(1).to_pylist()]
+                texts = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(texts, type=pa.binary())], names=["doc_id", "ids", "decoded"])
 
