@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pieces whose ids a worker process remembers, also from task to task; beyond it the memory starts anew.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
