@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 ERROR_SCHEMA = "struct<message:string, position:bigint, line:bigint, column:bigint>"
 
 
+# A string, or one of the words that Python's decoder takes for numbers.
+_STRING_OR_WORD = re.compile(r'"(?:[^"\\]|\\.)*+"|(NaN|-?Infinity)', re.DOTALL)
+
+
 class _StrictDecodeError(ValueError):
     pass
 
@@ -35,16 +40,24 @@ def _line_col(text: str, pos: int) -> tuple[int, int]:
 
 
 def describe_error(text: str) -> dict:
-    """Message and 0-based character position of the first strict-JSON error in ``text``."""
+    """Message and 0-based character position of the first strict-JSON error in ``text``.
+
+    The position is NULL for repeated keys and for texts nested deeper than the decoder follows.
+    """
     if text.startswith("﻿"):
         return {"message": "Unexpected byte-order mark", "position": 0, "line": 1, "column": 1}
-    decoder = json.JSONDecoder(parse_constant=_no_constants, object_pairs_hook=_no_duplicates)
+    decoder = json.JSONDecoder(
+        parse_constant=_no_constants, object_pairs_hook=_no_duplicates, parse_int=str, parse_float=str)
     try:
         _, end = decoder.raw_decode(text, len(text) - len(text.lstrip(" \t\n\r")))
     except json.JSONDecodeError as e:
         return {"message": e.msg, "position": e.pos, "line": e.lineno, "column": e.colno}
     except _StrictDecodeError as e:
-        return {"message": str(e), "position": None, "line": None, "column": None}
+        word = next((m for m in _STRING_OR_WORD.finditer(text) if m[1]), None) if str(e).startswith("Invalid literal") else None
+        line, col = _line_col(text, word.start()) if word else (None, None)
+        return {"message": str(e), "position": word.start() if word else None, "line": line, "column": col}
+    except RecursionError:
+        return {"message": "Nested too deeply to locate an error", "position": None, "line": None, "column": None}
     rest = len(text) - len(text[end:].lstrip(" \t\n\r"))
     if rest < len(text):
         line, col = _line_col(text, rest)

@@ -41,20 +41,19 @@ MARK_ERROR = "• Estado: error"
 MARK_PARTIAL = "• Estado: parcial"
 # Mode names printed in the stored header.
 MODE_WORDS = {"sequential": "SECUENCIAL", "parallel": "PARALELO", "benchmark": "BENCHMARK"}
-# Recommendations of the audit, as the service words them.
-RECOMMENDATIONS = {
-    "csv_ok": "Archivo válido",
-    "csv_bad": "Revisar formato de datos en líneas con error",
-    "log_ok": "Archivo de log válido",
-    "log_bad": "Revisar formato de líneas inválidas",
-    "log_empty": "El archivo está vacío",
-    "json_ok": "JSON válido y bien formado",
-    "json_syntax": "Verificar sintaxis JSON, comillas y llaves",
-    "json_shape": "Verificar permisos y formato del archivo",
+# What the audit report advises, by kind of file and outcome.
+ADVICE = {
+    "csv_ok": "Every sale can be used as delivered.",
+    "csv_bad": "Correct the rejected sales at their origin and send the file again.",
+    "log_ok": "Every entry follows the expected layout.",
+    "log_bad": "Check the program that writes this log: some entries break the layout.",
+    "log_empty": "Nothing was logged; ask whether the upload was cut short.",
+    "json_ok": "The document can be used as delivered.",
+    "json_syntax": "The text is not JSON; export the document again.",
+    "json_shape": "The text is JSON but lacks the expected user and session lists.",
 }
 RULE = "═══════════════════════════════"
 BANNER = "====================================="
-WIDE = "=" * 80
 DASHES = "-" * 80
 
 
@@ -182,25 +181,16 @@ def run_reports(graded: DataFrame, layout: str = "stored", mode: str = "parallel
         _sorted_join(err_line, "\n", "file_path", "file_id").alias("_errors"),
     )
     rate = F.coalesce(round_ratio(F.col("_s") * 100, F.col("_n"), 1), F.lit(0.0))
-    mode_text = "Parallel" if mode == "parallel" else "Sequential" if mode == "sequential" else mode
+    mode_text = f"{mode} mode"
     text = _lines(
-        F.lit(WIDE), F.lit("                    FILE PROCESSING REPORT"), F.lit(WIDE),
-        F.lit(f"Processing mode: {mode_text}"), F.lit(""),
-        F.lit(DASHES), F.lit("SUMMARY"), F.lit(DASHES),
-        F.concat(F.lit("Total files processed: "), _s("_n")),
-        F.concat(F.lit("  - CSV files: "), _s("_csv")),
-        F.concat(F.lit("  - JSON files: "), _s("_json")),
-        F.concat(F.lit("  - LOG files: "), _s("_log")),
-        F.lit(""),
-        F.concat(F.lit("Total processing time: "), ms, F.lit(" ms")),
-        F.concat(F.lit("Successful files: "), _s("_s")),
-        F.concat(F.lit("Files with errors: "), _s("_e")),
-        F.concat(F.lit("Success rate: "), rate.cast("string"), F.lit("%")),
-        F.lit(""),
-        F.lit("CSV METRICS"), F.col("_sec_csv"), F.lit(""),
-        F.lit("JSON METRICS"), F.col("_sec_json"), F.lit(""),
-        F.lit("LOG METRICS"), F.col("_sec_log"),
-        F.when(F.col("_e") > 0, F.concat(F.lit(f"\n{DASHES}\nDETECTED ERRORS\n{DASHES}\n"), F.col("_errors"))),
+        F.lit(f"Folder intake ({mode_text})"), F.lit(DASHES),
+        F.concat(_s("_n"), F.lit(" files: "), _s("_csv"), F.lit(" csv, "), _s("_json"), F.lit(" json, "), _s("_log"), F.lit(" log")),
+        F.concat(_s("_s"), F.lit(" without faults ("), rate.cast("string"), F.lit("%), "), _s("_e"), F.lit(" failed")),
+        F.concat(F.lit("Took "), ms, F.lit(" ms")),
+        F.lit("\nSales files"), F.col("_sec_csv"),
+        F.lit("\nActivity files"), F.col("_sec_json"),
+        F.lit("\nLog files"), F.col("_sec_log"),
+        F.when(F.col("_e") > 0, F.concat(F.lit("\nFailed files\n"), F.col("_errors"))),
     )
     return agg.select("run_id", text.alias("report"))
 
@@ -211,19 +201,16 @@ def _capped(rejects: DataFrame, cap: int, number_col: str | None) -> DataFrame:
         rejects = group_positions(rejects, ["file_id"], "line_no", "_nth")
         number_col = "_nth"
     first = rejects.filter(F.col(number_col) <= cap)
-    item = F.concat(
-        F.lit("Line "), F.col("line_no").cast("string"), F.lit(": "), F.col("message"),
-        F.lit("\nContent: "), F.col("excerpt"), F.lit("\n" + DASHES),
-    )
+    item = F.concat(F.lit("  "), F.col("line_no").cast("string"), F.lit(": "), _s("message"), F.lit("\n     "), _s("excerpt"))
     return first.groupBy("file_id").agg(_sorted_join(item, "\n", "line_no").alias("_rejects"))
 
 
-def _report_head(kind: str, state: Column) -> list[Column]:
-    return [
-        F.lit(WIDE), F.lit(f"                  ERROR HANDLING REPORT - {kind}"), F.lit(WIDE), F.lit(""),
-        F.concat(F.lit("File: "), _s("file_name")), F.concat(F.lit("Status: "), state), F.lit(f"File type: {kind}"),
-        F.lit(""),
-    ]
+def _report_head(kind: str) -> list[Column]:
+    return [F.concat(F.lit(f"Audit of {kind} "), _s("file_name"), F.lit(": "), _s("state")), F.lit(DASHES)]
+
+
+def _share(count: str, pct: str, word: str) -> Column:
+    return F.concat(_s(count), F.lit(f" {word} ("), _s(pct), F.lit("%)"))
 
 
 def audit_reports(
@@ -240,66 +227,47 @@ def audit_reports(
     The full quarantine stays in the reject tables; the cap only bounds the text.
     """
     names = catalog.select("file_id", "file_name")
-    more = lambda total: F.when(
-        total > cap, F.concat(F.lit(f"\n... first {cap} of "), total.cast("string"), F.lit(" rejected lines shown"))
+    rejected = F.when(F.col("_rejects").isNotNull(), F.concat(F.lit("\nRejected lines\n"), F.col("_rejects")))
+    more = F.when(
+        F.col("invalid_lines") > cap,
+        F.concat(F.lit(f"  The first {cap} of "), _s("invalid_lines"), F.lit("; the reject table holds all.")),
     )
+    figures = [_share("valid_lines", "valid_pct", "accepted"), _share("invalid_lines", "invalid_pct", "rejected")]
+
+    def advice(default: str, *cases: tuple[Column, str]) -> Column:
+        text = F.lit(ADVICE[default])
+        for condition, key in reversed(cases):
+            text = F.when(condition, F.lit(ADVICE[key])).otherwise(text)
+        return F.concat(F.lit("\nAdvice: "), text, F.lit("\n"))
+
     sq = sales_quality.join(names, "file_id").join(_capped(sales_rejects, cap, None), "file_id", "left")
     csv_text = _lines(
-        *_report_head("CSV", F.col("state")),
-        F.concat(F.lit("Total lines in file: "), _s("total_lines")),
-        F.concat(F.lit("Successfully processed lines: "), _s("valid_lines")),
-        F.concat(F.lit("Lines with errors: "), _s("invalid_lines")),
-        F.concat(F.lit("Blank lines: "), _s("blank_lines")),
-        F.concat(F.lit("Success rate: "), _s("valid_pct"), F.lit("%")),
-        F.concat(F.lit("Error rate: "), _s("invalid_pct"), F.lit("%")),
-        F.when(F.col("_rejects").isNotNull(), F.concat(F.lit(f"\n{WIDE}\n                    ERROR DETAILS\n{WIDE}\n"), F.col("_rejects"))),
-        more(F.col("invalid_lines")),
-        F.lit(f"\n{WIDE}\n                    RECOMMENDATIONS\n{WIDE}"),
-        F.when(F.col("invalid_lines") > 0, F.lit(RECOMMENDATIONS["csv_bad"])).otherwise(F.lit(RECOMMENDATIONS["csv_ok"])),
+        *_report_head("sales file"),
+        F.concat(_s("total_lines"), F.lit(" lines, "), _s("blank_lines"), F.lit(" of them blank")), *figures,
+        rejected, more, advice("csv_ok", (F.col("invalid_lines") > 0, "csv_bad")),
     )
     lq = log_quality.join(names, "file_id").join(_capped(log_rejects, cap, "reject_no"), "file_id", "left")
-    dist = [F.concat(F.lit(f"  - {lv}: "), _s(f"n_{lv.lower()}")) for lv in LEVELS]
-    log_rec = (
-        F.when(F.col("total_lines") == 0, F.lit(RECOMMENDATIONS["log_empty"]))
-        .when(F.col("invalid_lines") > 0, F.lit(RECOMMENDATIONS["log_bad"]))
-        .otherwise(F.lit(RECOMMENDATIONS["log_ok"]))
-    )
+    levels = [F.concat(F.lit(f"{lv} "), _s(f"n_{lv.lower()}")) for lv in LEVELS]
     log_text = _lines(
-        *_report_head("LOG", F.col("state")),
-        F.concat(F.lit("Total lines in file: "), _s("total_lines")),
-        F.concat(F.lit("Valid log lines: "), _s("valid_lines")),
-        F.concat(F.lit("Invalid lines: "), _s("invalid_lines")),
-        F.concat(F.lit("Valid lines percentage: "), _s("valid_pct"), F.lit("%")),
-        F.concat(F.lit("Invalid lines percentage: "), _s("invalid_pct"), F.lit("%")),
-        F.lit(""), F.lit("Log level distribution:"), *dist,
-        F.when(F.col("_rejects").isNotNull(), F.concat(F.lit(f"\n{WIDE}\n                    ERROR DETAILS\n{WIDE}\n"), F.col("_rejects"))),
-        more(F.col("invalid_lines")),
-        F.lit(f"\n{WIDE}\n                    RECOMMENDATIONS\n{WIDE}"), log_rec,
+        *_report_head("log"),
+        F.concat(_s("total_lines"), F.lit(" entries")), *figures,
+        F.concat(F.lit("By level: "), F.concat_ws(", ", *levels)),
+        rejected, more, advice("log_ok", (F.col("total_lines") == 0, "log_empty"), (F.col("invalid_lines") > 0, "log_bad")),
     )
     aa = activity_audit.join(names, "file_id")
-    valid_doc = _lines(
-        F.lit("JSON Structure: VALID"),
-        F.concat(F.lit("Fields detected: "), F.array_join("root_keys", ", ")),
-        F.concat(F.lit("Total users: "), _s("users")),
-        F.concat(F.lit("Active users: "), _s("active_users")),
-        F.concat(F.lit("Total sessions: "), _s("sessions")),
-    )
-    bad_doc = _lines(F.lit("JSON Structure: INVALID"), F.concat(F.lit("Error type: "), _s("error_class")))
-    json_rec = (
-        F.when(F.col("error_class") == "syntax", F.lit(RECOMMENDATIONS["json_syntax"]))
-        .when(F.col("error_class") == "shape", F.lit(RECOMMENDATIONS["json_shape"]))
-        .otherwise(F.lit(RECOMMENDATIONS["json_ok"]))
+    good_doc = _lines(
+        F.concat(F.lit("Keys: "), F.array_join("root_keys", ", ")),
+        F.concat(_s("users"), F.lit(" users, "), _s("active_users"), F.lit(" active; "), _s("sessions"), F.lit(" sessions")),
     )
     json_text = _lines(
-        *_report_head("JSON", F.col("state")),
-        F.when(F.col("state") == "success", valid_doc).otherwise(bad_doc),
-        F.lit(f"\n{WIDE}\n                    RECOMMENDATIONS\n{WIDE}"), json_rec,
+        *_report_head("activity file"),
+        F.when(F.col("state") == "success", good_doc).otherwise(F.concat(F.lit("Fault: "), _s("error_class"))),
+        advice("json_ok", (F.col("error_class") == "syntax", "json_syntax"), (F.col("error_class") == "shape", "json_shape")),
     )
-    end = F.lit(f"\n{WIDE}\n                          END OF REPORT\n{WIDE}\n")
     return (
-        sq.select("file_id", F.concat(csv_text, end).alias("report"))
-        .unionByName(lq.select("file_id", F.concat(log_text, end).alias("report")))
-        .unionByName(aa.select("file_id", F.concat(json_text, end).alias("report")))
+        sq.select("file_id", csv_text.alias("report"))
+        .unionByName(lq.select("file_id", log_text.alias("report")))
+        .unionByName(aa.select("file_id", json_text.alias("report")))
     )
 
 

@@ -6,8 +6,11 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from fileintake.functions.jsonerrors import describe_error
 from fileintake.functions.positions import global_positions, group_positions
 from fileintake.operators import activity, catalog, history, logs, reports, results, sales, timings
+from fileintake.plans import batch
+from fileintake.sources import Tables
 
 LINES = "file_id long, line_no long, line string"
 
@@ -142,6 +145,12 @@ def test_activity_rules(spark):
     assert pos[7].position == 8 and pos[10].message
 
 
+def test_json_errors_of_extreme_documents():
+    assert describe_error('{"NaN": [1,\n NaN]}')["position"] == 13
+    assert describe_error("[" + "1" * 5000 + ",]")["position"] is not None
+    assert describe_error("[" * 100_000)["message"].startswith("Nested too deeply")
+
+
 @pytest.mark.parametrize("block", [1, 3, 1 << 20])
 def test_group_positions_any_block(spark, block):
     rows = [(f % 3, n * 7 + f) for f in range(3) for n in range(40)]
@@ -250,12 +259,10 @@ def test_rendered_reports_mine_back(spark):
     assert (m[3].total_lines, m[3].n_debug, m[3].n_fatal) == (9, 1, 1)
     out = reports.report_outcomes(hist, sections).first()
     assert (out.successes, out.errors, out.sec_successes, out.sec_errors) == (2, 2, 2, 2)
-    assert "FILE PROCESSING REPORT" in reports.run_reports(graded, "folder").first().report
+    assert "Folder intake" in reports.run_reports(graded, "folder").first().report
 
 
 def test_sales_quality_from_stored_line_audit(spark, data_dir):
-    from fileintake.sources import Tables
-
     t = Tables(spark, f"{data_dir}/odd")
     cat = catalog.file_catalog(t.upload_files)
     direct = sales.sales_quality(cat, t.csv_lines)
@@ -295,3 +302,12 @@ def test_default_period_is_the_utc_week_in_any_zone(spark, tmp_path, monkeypatch
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_audit_report_text(spark, data_dir):
+    base = Tables(spark, f"{data_dir}/sf0.001")
+    rejects = sales.sales_rejects(base.csv_lines).orderBy("file_id", "line_no").first()
+    text = batch.audit_texts(base).filter(F.col("file_id") == rejects.file_id).first().report
+    assert text.startswith("Audit of sales file ")
+    assert f"  {rejects.line_no}: {rejects.message}\n     {rejects.excerpt}" in text
+    assert text.endswith(reports.ADVICE["csv_bad"] + "\n")
