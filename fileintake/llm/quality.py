@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,22 +120,38 @@ class Model:
 
 @dataclass
 class Counts:
-    """Features of a few hundred texts: text, slot, and the slot's share of its kind."""
+    """Features of neighbouring texts, text after text: slot, and the slot's share of its kind."""
 
-    rows: np.ndarray
+    first: int
+    sizes: np.ndarray
     slots: np.ndarray
     shares: np.ndarray
 
+    @property
+    def rows(self) -> np.ndarray:
+        return np.repeat(np.arange(self.first, self.first + len(self.sizes)), self.sizes)
+
     def score(self, weights: np.ndarray, texts: int) -> np.ndarray:
         return np.bincount(self.rows, self.shares * weights[self.slots], texts)
 
 
-def _count(block: Block, at: int) -> Iterator[Counts]:
-    for found, bounds in features(block, words(block)):
-        sizes = np.diff(bounds)
-        key, count = np.unique(np.repeat(np.arange(len(block)), sizes) * (3 * _SIZE) + found, return_counts=True)
-        rows = key // (3 * _SIZE)
-        yield Counts((rows + at).astype(np.int32), (key % (3 * _SIZE)).astype(np.int32), (count / sizes[rows]).astype(np.float32))
+def _count(texts: pa.ChunkedArray) -> list[Counts]:
+    """The features of all texts, in two arrays that are given back to the system as a whole after the training.
+
+    A text has at most two features per byte; the unused end of the arrays takes no memory.
+    """
+    room = 2 * (pc.sum(pc.binary_length(texts)).as_py() or 0) + 2 * len(texts)
+    slots, shares = np.empty(room, dtype=np.int32), np.empty(room, dtype=np.float32)
+    out, at = [], 0
+    for block in blocks(texts, 1 << 19):
+        for found, bounds in features(block, words(block)):
+            sizes = np.diff(bounds)
+            key, count = np.unique(np.repeat(np.arange(len(block)), sizes) * (3 * _SIZE) + found, return_counts=True)
+            rows, own = key // (3 * _SIZE), slice(at, at + len(key))
+            slots[own], shares[own] = key % (3 * _SIZE), count / sizes[rows]
+            out.append(Counts(block.first, np.bincount(rows, minlength=len(block)), slots[own], shares[own]))
+            at += len(key)
+    return out
 
 
 def _descend(counts: list[Counts], good: np.ndarray, fitted: np.ndarray, steps: int) -> np.ndarray:
@@ -153,17 +170,16 @@ def _descend(counts: list[Counts], good: np.ndarray, fitted: np.ndarray, steps:
     return weights.astype(np.float32)
 
 
-def train(texts: list[str], good: list[bool], steps: int = 40) -> Model | None:
+def train(texts: pa.ChunkedArray, good: np.ndarray, steps: int = 40) -> Model | None:
     """Fits the regression on four of five rows and the sigmoid on the fifth; None unless both classes occur."""
-    labels = np.array(good, dtype=bool)
-    held = np.arange(len(labels)) % 5 == 4
-    if any(len(np.unique(labels[part])) < 2 for part in (held, ~held)):
+    held = np.arange(len(good)) % 5 == 4
+    if any(len(np.unique(good[part])) < 2 for part in (held, ~held)):
         return None
-    counts = [c for block in blocks(pa.array(texts, pa.string()), 1 << 19) for c in _count(block, block.first)]
-    weights = _descend(counts, labels, ~held, steps)
-    score = sum(c.score(weights, len(labels)) for c in counts)[held]
+    counts = _count(texts)
+    weights = _descend(counts, good, ~held, steps)
+    score = sum(c.score(weights, len(good)) for c in counts)[held]
     # The sigmoid: Newton steps with softened targets, so that a perfect split stays finite.
-    target = np.where(labels[held], 1 - 1 / (labels[held].sum() + 2), 1 / ((~labels[held]).sum() + 2))
+    target = np.where(good[held], 1 - 1 / (good[held].sum() + 2), 1 / ((~good[held]).sum() + 2))
     design = np.stack([score, np.ones(len(score))], axis=1)
     fit = np.array([1.0, 0.0])
     for _ in range(50):
@@ -179,9 +195,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, c
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(rows)
     # At most ``rows`` ids, so the labelled side is small enough to send to every task.
     joined = docs.where("text is not null").select("doc_id", F.substring("text", 1, characters).alias("text"))
-    found = joined.join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text", "good"])
-    shuffled = found.sample(frac=1.0, random_state=7)
-    return train(shuffled["text"].tolist(), shuffled["good"].tolist())
+    found = joined.join(F.broadcast(chosen), "doc_id").toArrow()
+    found = found.sort_by([(name, "ascending") for name in ("doc_id", "text", "good")])
+    found = found.take(np.random.RandomState(7).permutation(len(found)))
+    return train(found["text"], found["good"].to_numpy())
 
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
