@@ -225,12 +225,18 @@ def new_run_records(
     return history.run_records(t.upload_files, status, texts, mode, **caller)
 
 
-def history_append(spark: SparkSession, base: str, mode: str = "parallel") -> DataFrame:
-    """Fold each new run of the manifest into a record, append it and publish the snapshot."""
+def history_append(
+    spark: SparkSession, base: str, mode: str = "parallel", history_root: str | None = None, **caller
+) -> DataFrame:
+    """Fold each new run of the manifest into a record, append it and publish the snapshot.
+
+    ``history_root`` names the snapshot store that holds the history; while it is empty, the
+    folder's ``run_history`` is the history so far.  ``caller`` gives total_time, report_path and now.
+    """
     t = Tables(spark, base)
-    store = _snapshots(spark, "history")
+    store = SnapshotStore(spark, history_root) if history_root else _snapshots(spark, "history")
     current = store.current(initial=t.run_history)
-    records = new_run_records(t, _graded(t), mode)
+    records = new_run_records(t, _graded(t), mode, **caller)
     return store.commit(history.history_append(current, records))
 
 

@@ -4,9 +4,10 @@ A ``SnapshotStore`` keeps a table as numbered versions ``v=000001``,
 ``v=000002``... under one root.  A write always goes to a new version folder;
 Spark's commit protocol writes ``_SUCCESS`` only when the whole job commits, so
 the current snapshot is the newest version holding that marker and a failed
-write leaves the previous snapshot in place.  A store has a single writer: the
-next version folder must not exist yet, so two racing writers cannot both
-commit the same version.
+write leaves the previous snapshot in place.  A writer first claims its version
+by creating a file that must not exist yet, so two writers never share one.
+Writers should still take turns: one that starts while another is writing
+builds on the snapshot before it.
 """
 
 from __future__ import annotations
@@ -48,14 +49,14 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self, committed_only: bool) -> list[int]:
-        fs, root, jvm = _fs(self.spark, self.root)
+    def _versions(self, folder: str, committed_only: bool = False) -> list[int]:
+        fs, root, jvm = _fs(self.spark, folder)
         if not fs.exists(root):
             return []
         out = []
         for st in fs.listStatus(root):
             m = self._VERSION.match(st.getPath().getName())
-            if not (m and st.isDirectory()):
+            if not m:
                 continue
             if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 continue
@@ -66,7 +67,7 @@ class SnapshotStore:
         return f"{self.root}/v={version:06d}"
 
     def current_version(self) -> int | None:
-        versions = self._versions(committed_only=True)
+        versions = self._versions(self.root, committed_only=True)
         return versions[-1] if versions else None
 
     def current(self, initial: DataFrame | None = None) -> DataFrame | None:
@@ -74,13 +75,18 @@ class SnapshotStore:
         v = self.current_version()
         return initial if v is None else self.spark.read.parquet(self.version_path(v))
 
+    def claim(self, version: int) -> None:
+        """Reserve a version for this writer; an error when another writer has it."""
+        fs, path, _ = _fs(self.spark, f"{self.root}/_claims/v={version:06d}")
+        fs.create(path, False).close()
+
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return it read back from storage.
 
-        The version number skips folders of failed writes, which are never reused.
+        The version number skips folders and claims of failed writes, which are never reused.
         """
-        existing = self._versions(committed_only=False)
-        v = (existing[-1] if existing else 0) + 1
+        v = max(self._versions(self.root) + self._versions(f"{self.root}/_claims"), default=0) + 1
+        self.claim(v)
         path = self.version_path(v)
         write_table(df, path)
         return self.spark.read.parquet(path)

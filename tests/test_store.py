@@ -38,6 +38,15 @@ def test_failed_write_keeps_snapshot(spark, data_dir):
     assert store.current_version() == 3 and store.current().count() == 3
 
 
+def test_version_has_one_writer(spark):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="fileintake-hist-") + "/history")
+    store.claim(1)
+    with pytest.raises(Exception, match="exists"):
+        store.claim(1)
+    store.commit(spark.range(2))
+    assert store.current_version() == 2
+
+
 def test_export_reports(spark, data_dir):
     out = batch.export_reports(spark, f"{data_dir}/sf0.01")
     texts = {r.run_id: r.report for r in out.collect()}
