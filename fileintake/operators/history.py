@@ -212,12 +212,14 @@ def history_apply_edits(history: DataFrame, edits: DataFrame) -> DataFrame:
     return history_update(history_delete(history, edits), edits)
 
 
+def listed_files() -> Column:
+    """The items of a run's stored file list, trimmed, without empty ones."""
+    return F.filter(F.transform(F.split(F.col("files"), ",", -1), lambda x: utrim(x)), lambda x: x != F.lit(""))
+
+
 def history_files(history: DataFrame) -> DataFrame:
     """One row per item of each run's stored file list, with base name, extension and count."""
-    items = F.filter(
-        F.transform(F.split(F.col("files"), ",", -1), lambda x: utrim(x)), lambda x: x != F.lit("")
-    )
-    exploded = history.select("id", items.alias("_items")).select(
+    exploded = history.select("id", listed_files().alias("_items")).select(
         "id", F.size("_items").cast("long").alias("file_count"), F.posexplode("_items").alias("_p", "full_name")
     )
     name = F.substring_index(F.col("full_name"), "/", -1)

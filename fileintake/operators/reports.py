@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from fileintake.functions.numbers import round_ratio
 from fileintake.functions.positions import group_positions
 from fileintake.functions.text import count_literal, utrim
+from fileintake.operators.history import listed_files
 from fileintake.operators.logs import LEVELS
 from fileintake.operators.results import ERROR_MESSAGES
 
@@ -325,54 +326,51 @@ def read_exported(spark, path: str) -> DataFrame:
 
 # --- mining stored reports ------------------------------------------------------
 
-def report_sections(history: DataFrame) -> DataFrame:
-    """Each listed file's block cut out of its run's stored report, graded from its status line.
+def _sections() -> Column:
+    """The files of a run's report (pos, file_name, section), cut from the report in the same row."""
+    result = F.col("result")
 
-    A block starts at the first literal ``[name]`` and runs to the next line that
-    starts with ``[``, or to the end.  A benchmark run gives one successful row.
-    """
-    from fileintake.operators.history import history_files
+    def cut(name: Column) -> Column:
+        at = F.instr(result, F.concat(F.lit("["), name, F.lit("]")))
+        return F.when(at > 0, utrim(F.substring_index(F.substring(result, at, F.lit(1 << 30)), "\n[", 1)))
 
-    files = history_files(history.filter(F.col("mode") != "benchmark")).select(
-        "id", "pos", F.col("full_name").alias("file_name")
-    )
-    j = files.join(history.select("id", "result"), "id")
-    needle = F.concat(F.lit("["), F.col("file_name"), F.lit("]"))
-    at = F.instr(F.col("result"), needle)
-    rest = F.substring(F.col("result"), at, F.lit(1 << 30))
-    section = F.when(at > 0, utrim(F.substring_index(rest, "\n[", 1)))
-    graded = j.select("id", "pos", "file_name", section.alias("section"))
-    status = (
-        F.when(F.col("section").contains(MARK_PARTIAL), F.lit("partial"))
-        .when(F.col("section").isNull() | F.col("section").contains(MARK_ERROR), F.lit("error"))
+    listed = F.transform(listed_files(), lambda name, i: F.struct(
+        (i + 1).cast("long").alias("pos"), name.alias("file_name"), cut(name).alias("section")))
+    text = F.lit(None).cast("string")
+    single = F.array(F.struct(F.lit(1).cast("long").alias("pos"), text.alias("file_name"), text.alias("section")))
+    return F.when(F.col("mode") == "benchmark", single).when(F.col("mode") != "benchmark", listed)
+
+
+def _section_status(name: Column, section: Column) -> Column:
+    """The outcome that a section states; a benchmark's only entry names no file and is a success."""
+    return (
+        F.when(name.isNull(), F.lit("success"))
+        .when(section.contains(MARK_PARTIAL), F.lit("partial"))
+        .when(section.isNull() | section.contains(MARK_ERROR), F.lit("error"))
         .otherwise(F.lit("success"))
     )
-    listed = graded.withColumn("status", status)
-    bench = history.filter(F.col("mode") == "benchmark").select(
-        "id", F.lit(1).cast("long").alias("pos"), F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("string").alias("section"), F.lit("success").alias("status"),
-    )
-    return listed.unionByName(bench)
+
+
+def report_sections(history: DataFrame) -> DataFrame:
+    """One row per file listed in a run, with its block of the stored report and the outcome stated there."""
+    cut = history.select("id", F.inline(_sections()))
+    return cut.withColumn("status", _section_status(F.col("file_name"), F.col("section")))
 
 
 def _num(section: Column, label: str, pattern: str = r"([0-9]+)") -> Column:
     return F.regexp_extract(section, label + r"\s*" + pattern, 1)
 
 
-def report_metrics(sections: DataFrame) -> DataFrame:
-    """The metrics printed in each section, chosen by the file's extension; NULL when absent."""
-    s = sections.filter(F.col("section").isNotNull())
+def _metrics() -> list[Column]:
+    """The metrics printed in a section, chosen by the file's extension; NULL when absent."""
     name = F.substring_index(F.col("file_name"), "/", -1)
     ext = F.regexp_extract(name, r"(\.[^.]*)$", 1)
-    sec = F.col("section")
 
     def grab(kind: str, label: str, cast: str = "long", pattern: str = r"([0-9]+)") -> Column:
-        v = _num(sec, label, pattern)
+        v = _num(F.col("section"), label, pattern)
         return F.when((ext == kind) & (v != F.lit("")), v.try_cast(cast))
 
-    return s.select(
-        "id",
-        "pos",
+    return [
         grab(".csv", "Registros válidos:").alias("valid_records"),
         grab(".csv", "Productos únicos:").alias("unique_products"),
         grab(".csv", r"Ventas totales: \$", "double", r"([0-9.]+)").alias("total_sales"),
@@ -381,10 +379,15 @@ def report_metrics(sections: DataFrame) -> DataFrame:
         grab(".json", "Total sesiones:").alias("total_sessions"),
         grab(".log", "Total l[ií]neas:").alias("total_lines"),
         *[grab(".log", f"{lv}:").alias(f"n_{lv.lower()}") for lv in LEVELS],
-    )
+    ]
 
 
-def report_outcomes(history: DataFrame, sections: DataFrame) -> DataFrame:
+def report_metrics(sections: DataFrame) -> DataFrame:
+    """The metrics printed in each section that the report has."""
+    return sections.filter(F.col("section").isNotNull()).select("id", "pos", *_metrics())
+
+
+def report_outcomes(history: DataFrame) -> DataFrame:
     """Per stored run: outcomes by status markers (header as fallback) and by sections."""
     r = F.col("result")
     succ = count_literal(r, MARK_SUCCESS)
@@ -393,18 +396,16 @@ def report_outcomes(history: DataFrame, sections: DataFrame) -> DataFrame:
     h_s = F.regexp_extract(r, header, 1).try_cast("long")
     h_e = F.regexp_extract(r, header, 2).try_cast("long")
     none = (succ == 0) & (errs == 0)
-    marks = history.select(
+    graded = F.transform(_sections(), lambda s: _section_status(s["file_name"], s["section"]))
+    counts = history.select(
         "id",
         F.when(none, F.coalesce(h_s, F.lit(0))).otherwise(succ).cast("long").alias("successes"),
         F.when(none, F.coalesce(h_e, F.lit(0))).otherwise(errs).cast("long").alias("errors"),
+        F.coalesce(graded, F.array().cast("array<string>")).alias("_graded"),
     )
-    by_sec = sections.groupBy("id").agg(
-        F.count(F.lit(1)).alias("sec_files"), F.count_if(F.col("status") == "success").alias("sec_successes")
-    )
-    j = marks.join(by_sec, "id", "left")
-    sec_files = F.coalesce("sec_files", F.lit(0)).cast("long")
-    sec_succ = F.coalesce("sec_successes", F.lit(0)).cast("long")
-    return j.select(
+    sec_files = F.size("_graded").cast("long")
+    sec_succ = F.size(F.filter("_graded", lambda s: s == "success")).cast("long")
+    return counts.select(
         "id",
         (F.col("successes") + F.col("errors")).alias("total_files"),
         "successes",
@@ -436,9 +437,4 @@ def report_timings(history: DataFrame) -> DataFrame:
 
 def report_backfill(sections: DataFrame) -> DataFrame:
     """Sections with their status and mined metrics: one typed row per (id, pos)."""
-    m = report_metrics(sections)
-    j = sections.join(m, ["id", "pos"], "left")
-    return j.select(
-        "id", "pos", "file_name", "status", "valid_records", "unique_products", "total_sales",
-        "total_users", "active_users", "total_sessions", "total_lines",
-    )
+    return sections.select("id", "pos", "file_name", "status", *_metrics()).drop(*[f"n_{lv.lower()}" for lv in LEVELS])

@@ -290,8 +290,7 @@ def report_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    h = Tables(spark, base).run_history
-    return reports.report_outcomes(h, reports.report_sections(h))
+    return reports.report_outcomes(Tables(spark, base).run_history)
 
 
 def report_timings(spark: SparkSession, base: str) -> DataFrame:

@@ -257,7 +257,7 @@ def test_rendered_reports_mine_back(spark):
     m = {r.pos: r for r in reports.report_metrics(sections).collect()}
     assert (m[1].valid_records, m[1].unique_products, m[1].total_sales) == (3, 2, 12.5)
     assert (m[3].total_lines, m[3].n_debug, m[3].n_fatal) == (9, 1, 1)
-    out = reports.report_outcomes(hist, sections).first()
+    out = reports.report_outcomes(hist).first()
     assert (out.successes, out.errors, out.sec_successes, out.sec_errors) == (2, 2, 2, 2)
     assert "Folder intake" in reports.run_reports(graded, "folder").first().report
 
