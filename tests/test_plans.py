@@ -24,12 +24,14 @@ def test_plan_shape(spark, data_dir, name):
     plan = _plan(getattr(batch, name)(spark, f"{data_dir}/sf0.001"))
     if name not in PYTHON_ALLOWED:
         assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", plan), plan
-    for line in plan.splitlines():
+    lines = plan.splitlines()
+    for at, line in enumerate(lines):
         if re.search(r"\bWindow \[", line):
             spec = re.search(r"\], \[(.*?)\], \[", line)
             partition = spec.group(1) if spec else ""
-            # The only unpartitioned window runs over one row per partition of a sorted table.
-            assert partition or "_pid" in line, line
+            # An unpartitioned window runs over one row per partition of a sorted table, or over the rows of a limit.
+            source = next(x for x in lines[at + 1:] if not re.search(r"[-+] (\*\(\d+\) )?(Sort|Project|Exchange) ", x))
+            assert partition or "_pid" in line or re.search(r"TakeOrderedAndProject|GlobalLimit", source), (line, source)
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
