@@ -7,7 +7,7 @@ class of the token between them.  Within its class a token counts by its frequen
 corpus.  The sum of the logarithms over all positions is the text's pseudo-likelihood.
 
 Every task trains on its own part of the corpus, from a common start, and the networks are averaged
-in two steps, so all documents take part and no task or driver sees more than its share.
+in two steps, so all positions of all documents take part and no task or driver sees more than its share.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from fileintake.session import materialize
 FREQUENT, SHARED = 4096, 1024
 CLASSES, HIDDEN = 64, 32
 AROUND = (-2, -1, 1, 2)
-#: Each text trains on every eighth of its positions; all of them are scored.
-STRIDE = 8
 BATCH = 2048
 PIECES = 16
 
@@ -165,7 +163,7 @@ def _average(group: pa.Table) -> pa.Table:
 
 
 def train(docs: DataFrame) -> tuple[Vocabulary, Network]:
-    """Learns the vocabulary and the network from all documents."""
+    """Learns the vocabulary and the network from all positions of all documents."""
     vocabulary = learn_vocabulary(docs)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -173,9 +171,8 @@ def train(docs: DataFrame) -> tuple[Vocabulary, Network]:
         trainer, trained = Trainer(Network.start()), 0
         for batch in batches:
             for block in blocks(batch.column(0)):
-                line, at, bounds = _positions(block, shared.value)
-                chosen = at[(np.arange(len(at)) - np.repeat(bounds[:-1], np.diff(bounds))) % STRIDE == 0]
-                chosen = np.random.default_rng(len(chosen)).permutation(chosen)
+                line, at, _ = _positions(block, shared.value)
+                chosen = np.random.default_rng(len(at)).permutation(at)
                 for lo in range(0, len(chosen), BATCH):
                     part = chosen[lo: lo + BATCH]
                     trainer.step(line[part[:, None] + np.array(AROUND)], shared.value.classes[line[part]])
