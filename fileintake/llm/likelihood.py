@@ -1,13 +1,13 @@
 """Scores texts by how well each word follows from the words on both sides of it.
 
-The words of the whole corpus are counted.  The most frequent ones are tokens of
-their own, the others share tokens by hash; tokens fall into classes of about equal mass.  A
-small network reads the two tokens before and the two after a position and predicts the
-class of the token between them.  Within its class a token counts by its frequency in the
-corpus.  The sum of the logarithms over all positions is the text's pseudo-likelihood.
-
-Every task trains on its own part of the corpus, from a common start, and the networks are averaged
-in two steps, so all positions of all documents take part and no task or driver sees more than its share.
+The words of the whole corpus are counted.  The most frequent ones are tokens of their own; the others share tokens by hash.  Tokens fall into classes of about
+equal mass.  A small network reads the two tokens before and the two after a position and predicts
+first the class of the token between them and then the token among the members of its class.  The sum of the logarithms
+over all positions is the text's pseudo-likelihood.
+
+Every task trains on its own part of the corpus, from a common start,
+and the networks are averaged in two steps, so all positions of all documents take part and no task
+or driver sees more than its share.
 """
 
 from __future__ import annotations
@@ -22,102 +22,163 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fileintake.llm.textbytes import Block, blocks, words
+from fileintake.llm.textbytes import Words, blocks, words
 from fileintake.session import materialize
 
-FREQUENT, SHARED = 4096, 1024
-CLASSES, HIDDEN = 64, 32
+#: Tokens that rarer words share.
+SHARED = 1024
+#: Words with a token of their own.
+FREQUENT = 4096
+HIDDEN = 32
 AROUND = (-2, -1, 1, 2)
-BATCH = 2048
+BATCH = 4096
 PIECES = 16
 
 
 @dataclass
 class Vocabulary:
-    """Frequent word hashes in ascending order with their tokens, and class and log share of every token."""
+    """Tokens in descending order of mass, so that the members of a class are neighbours.
+
+    ``hashes`` are the words with ``tokens`` of their own in ascending order, ``slots`` the shared tokens.
+    Class i has the tokens from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
 
     hashes: np.ndarray
     tokens: np.ndarray
+    slots: np.ndarray
+    log_mass: np.ndarray
     classes: np.ndarray
-    log_share: np.ndarray
+    bounds: np.ndarray
 
     def encode(self, found: np.ndarray) -> np.ndarray:
-        shared = FREQUENT + (found % np.uint64(SHARED)).astype(np.int32)
+        shared = self.slots[(found % np.uint64(SHARED)).astype(np.int64)]
         if not len(self.hashes):
             return shared
         at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
         return np.where(self.hashes[at] == found, self.tokens[at], shared)
 
 
+def _log_softmax(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
+
+
+def _softmax_error(scores: np.ndarray, target: np.ndarray, n: int) -> np.ndarray:
+    """Gradient by the scores of the mean loss over ``n`` rows; uses up the scores."""
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores *= (1 / n) / scores.sum(axis=1, keepdims=True)
+    scores[np.arange(len(target)), target] -= np.float32(1 / n)
+    return scores
+
+
 @dataclass
 class Network:
-    """Embeddings per place around the gap, and the weights from the hidden layer to the classes."""
+    """Embeddings per place around the gap, and weights from the hidden layer to the classes and to the tokens within them."""
 
     places: np.ndarray
     out: np.ndarray
     bias: np.ndarray
+    inner: np.ndarray
+    inner_bias: np.ndarray
 
     @classmethod
-    def start(cls, seed: int = 5) -> Network:
+    def start(cls, vocabulary: Vocabulary, seed: int = 5) -> Network:
         random = np.random.default_rng(seed)
-        return cls((random.standard_normal((len(AROUND), FREQUENT + SHARED + 1, HIDDEN)) * 0.1).astype(np.float32),
-                   (random.standard_normal((HIDDEN, CLASSES)) * 0.1).astype(np.float32), np.zeros(CLASSES, dtype=np.float32))
+        tokens, classes = len(vocabulary.classes), len(vocabulary.bounds) - 1
+        return cls(random.standard_normal((len(AROUND), tokens + 1, HIDDEN), dtype=np.float32) * np.float32(0.1),
+                   random.standard_normal((HIDDEN, classes), dtype=np.float32) * np.float32(0.1), np.zeros(classes, dtype=np.float32),
+                   np.zeros((tokens, HIDDEN), dtype=np.float32), vocabulary.log_mass.astype(np.float32))
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and log-probabilities of the classes for rows of surrounding tokens."""
+    def hidden(self, around: np.ndarray) -> np.ndarray:
         total = self.places[0][around[:, 0]]
         for j in range(1, len(AROUND)):
             total += self.places[j][around[:, j]]
-        hidden = np.tanh(total)
-        scores = hidden @ self.out + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        return np.tanh(total, out=total)
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([self.places.ravel(), self.out.ravel(), self.bias])
+    def weights(self) -> list[np.ndarray]:
+        return [self.places, self.out, self.bias, self.inner, self.inner_bias]
 
-    @classmethod
-    def from_flat(cls, values: np.ndarray) -> Network:
-        model = cls.start()
-        cut = model.places.size
-        return cls(values[:cut].reshape(model.places.shape), values[cut: cut + model.out.size].reshape(model.out.shape),
-                   values[cut + model.out.size:])
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights()])
+
+    def filled(self, values: np.ndarray) -> Network:
+        """A network of the same shape with the given weights."""
+        shapes = [w.shape for w in self.weights()]
+        cuts = np.cumsum([w.size for w in self.weights()])[:-1]
+        return Network(*(part.reshape(shape) for part, shape in zip(np.split(values, cuts), shapes)))
+
+    def log_likelihood(self, vocabulary: Vocabulary, around: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Logarithm of the probability of each target token between the tokens around it."""
+        order, groups = _by_class(vocabulary, target)
+        hidden, target = self.hidden(around[order]), target[order]
+        found = _log_softmax(hidden @ self.out + self.bias)[np.arange(len(target)), vocabulary.classes[target]]
+        for a, b, lo, hi in groups:
+            inside = _log_softmax(hidden[a:b] @ self.inner[lo:hi].T + self.inner_bias[lo:hi])
+            found[a:b] += inside[np.arange(b - a), target[a:b] - lo]
+        out = np.empty_like(found)
+        out[order] = found
+        return out
+
+
+def _by_class(vocabulary: Vocabulary, target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int, int]]]:
+    """An order by class, and the rows and tokens of each class of several tokens."""
+    classes = vocabulary.classes[target]
+    order = np.argsort(classes, kind="stable")
+    edges = np.concatenate([[0], np.cumsum(np.bincount(classes, minlength=len(vocabulary.bounds) - 1))])
+    several = np.flatnonzero((np.diff(edges) > 0) & (np.diff(vocabulary.bounds) > 1))
+    columns = (edges[several], edges[several + 1], vocabulary.bounds[several], vocabulary.bounds[several + 1])
+    return order, list(zip(*(c.tolist() for c in columns)))
 
 
 class Trainer:
     """Gradient steps scaled by the size of earlier ones (Adagrad)."""
 
-    def __init__(self, model: Network, rate: float = 0.1) -> None:
-        self.model, self.rate = model, rate
-        self.seen = [np.full(model.places.shape[:2], 1e-6, np.float32), np.full(model.out.shape, 1e-6, np.float32), np.full(CLASSES, 1e-6, np.float32)]
+    def __init__(self, vocabulary: Vocabulary, rate: float = 0.1) -> None:
+        self.vocabulary, self.model, self.rate = vocabulary, Network.start(vocabulary), rate
+        model = self.model
+        shapes = (model.places.shape[:2], model.out.shape, model.bias.shape, model.inner.shape[:1], model.inner_bias.shape)
+        self.seen = [np.full(shape, 1e-6, np.float32) for shape in shapes]
 
     def step(self, around: np.ndarray, target: np.ndarray) -> None:
         model, n = self.model, len(target)
-        hidden, log_p = model.forward(around)
-        error = np.exp(log_p)
-        error[np.arange(n), target] -= 1
-        error /= n
-        back = (error @ model.out.T) * (1 - hidden * hidden)
+        order, groups = _by_class(self.vocabulary, target)
+        around, target = around[order], target[order]
+        hidden = model.hidden(around)
+        error = _softmax_error(hidden @ model.out + model.bias, self.vocabulary.classes[target], n)
+        back = error @ model.out.T
         for weights, seen, gradient in ((model.out, self.seen[1], hidden.T @ error), (model.bias, self.seen[2], error.sum(axis=0))):
             seen += gradient * gradient
             weights -= self.rate * gradient / np.sqrt(seen)
+        for a, b, lo, hi in groups:
+            inner, bias = model.inner[lo:hi], model.inner_bias[lo:hi]
+            error = _softmax_error(hidden[a:b] @ inner.T + bias, target[a:b] - lo, n)
+            back[a:b] += error @ inner
+            gradient = error.T @ hidden[a:b]
+            seen = self.seen[3][lo:hi]
+            seen += np.einsum("ij,ij->i", gradient, gradient) / HIDDEN
+            inner -= gradient * (self.rate / np.sqrt(seen))[:, None]
+            gradient, seen = error.sum(axis=0), self.seen[4][lo:hi]
+            seen += gradient * gradient
+            bias -= self.rate * gradient / np.sqrt(seen)
+        back *= 1 - hidden * hidden
         for j in range(len(AROUND)):
             order = np.argsort(around[:, j], kind="stable")
             tokens = around[order, j]
             heads = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-            gradient, tokens = np.add.reduceat(back[order], heads), tokens[heads]
+            gradient, tokens = np.add.reduceat(back.take(order, axis=0), heads), tokens[heads]
             self.seen[0][j, tokens] += (gradient * gradient).mean(axis=1)
             model.places[j][tokens] -= self.rate * gradient / np.sqrt(self.seen[0][j, tokens])[:, None]
 
 
-def _positions(block: Block, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens with two blanks around every text, the positions of the real ones, and each text's bounds."""
-    found = words(block, lower=True)
-    counts = found.counts
-    line = np.full(len(found.hashes) + 2 * (len(block) + 1), FREQUENT + SHARED, dtype=np.int32)
-    at = np.arange(len(found.hashes)) + 2 * (1 + np.repeat(np.arange(len(block)), counts))
-    line[at] = vocabulary.encode(found.hashes)
-    return line, at, found.bounds
+def _positions(found: Words, tokens: np.ndarray, blank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens with two blanks around every text, and the positions of the real ones."""
+    texts = len(found.counts)
+    line = np.full(len(tokens) + 2 * (texts + 1), blank, dtype=np.int32)
+    at = np.arange(len(tokens)) + 2 * (1 + np.repeat(np.arange(texts), found.counts))
+    line[at] = tokens
+    return line, at
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -132,26 +193,31 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_vocabulary(docs: DataFrame) -> Vocabulary:
+def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     """Tokens and classes from the counts of all words; at most ``FREQUENT`` of them reach the driver."""
-    counts = materialize(count_words(docs), "likelihood")
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    word, n = top["word"].to_numpy(), top["n"].to_numpy().astype(np.float64)
+    own = len(word)
+
     # The shared token of a word is its unsigned hash modulo a power of two: its last bits.
-    tails = {r["slot"]: r["n"] for r in counts.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("slot")).agg(F.sum("n").alias("n")).collect()}
-    mass = np.zeros(FREQUENT + SHARED + 1)
-    for slot, n in tails.items():
-        mass[FREQUENT + slot] = n
-    for i, row in enumerate(top):
-        mass[i] = row["n"]
-        mass[FREQUENT + (row["word"] & (SHARED - 1))] -= row["n"]
-    mass = np.maximum(mass, 0.5)
+    slot = F.col("word").bitwiseAND(SHARED - 1).alias("slot")
+    tails = counts.groupBy(slot).agg(F.sum("n").alias("n")).toArrow()
+    shared = np.full(SHARED, 0.5)
+    shared[tails["slot"].to_numpy()] += tails["n"].to_numpy()
+    shared -= np.bincount(word[:own] & (SHARED - 1), n, SHARED)
+
+    mass = np.concatenate([n, shared])
     order = np.argsort(-mass, kind="stable")
-    classes = np.zeros(len(mass), dtype=np.int32)
-    classes[order] = np.minimum(((np.cumsum(mass[order]) - mass[order] / 2) / mass.sum() * CLASSES).astype(np.int32), CLASSES - 1)
-    share = np.log(mass / np.bincount(classes, mass, CLASSES)[classes])
-    hashes = np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
-    ascending = np.argsort(hashes)
-    return Vocabulary(hashes[ascending], ascending.astype(np.int32), classes, share)
+    token = np.empty(len(mass), dtype=np.int32)
+    token[order] = np.arange(len(mass))
+    mass = mass[order]
+    middle = (np.cumsum(mass) - mass / 2) / mass.sum()
+    _, classes = np.unique((middle * math.sqrt(len(mass))).astype(np.int64), return_inverse=True)
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(classes))])
+
+    ascending = np.argsort(word.view(np.uint64))
+    return Vocabulary(word.view(np.uint64)[ascending], token[:own][ascending], token[own:],
+                      np.log(mass / np.bincount(classes, mass)[classes]), classes.astype(np.int16), bounds)
 
 
 def _average(group: pa.Table) -> pa.Table:
@@ -162,21 +228,32 @@ def _average(group: pa.Table) -> pa.Table:
                      "packed": pa.array([total.tobytes()], pa.binary())})
 
 
-def train(docs: DataFrame) -> tuple[Vocabulary, Network]:
+@dataclass
+class Model:
+    """A vocabulary and the network that predicts its tokens."""
+
+    vocabulary: Vocabulary
+    network: Network
+
+
+def train(docs: DataFrame) -> Model:
     """Learns the vocabulary and the network from all positions of all documents."""
-    vocabulary = learn_vocabulary(docs)
+    counts = materialize(count_words(docs), "likelihood")
+    vocabulary = learn_vocabulary(counts)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, trained = Trainer(Network.start()), 0
+        vocabulary = shared.value
+        trainer, trained = Trainer(vocabulary), 0
         for batch in batches:
             for block in blocks(batch.column(0)):
-                line, at, _ = _positions(block, shared.value)
-                chosen = np.random.default_rng(len(at)).permutation(at)
-                for lo in range(0, len(chosen), BATCH):
-                    part = chosen[lo: lo + BATCH]
-                    trainer.step(line[part[:, None] + np.array(AROUND)], shared.value.classes[line[part]])
-                trained += len(chosen)
+                found = words(block, lower=True)
+                line, at = _positions(found, vocabulary.encode(found.hashes), len(vocabulary.classes))
+                at = np.random.default_rng(len(at)).permutation(at)
+                for lo in range(0, len(at), BATCH):
+                    part = at[lo: lo + BATCH]
+                    trainer.step(line[part[:, None] + np.array(AROUND)], line[part])
+                trained += len(at)
         if trained:
             task = TaskContext.get().partitionId()
             for i, piece in enumerate(np.array_split(trainer.model.flat(), PIECES)):
@@ -188,7 +265,7 @@ def train(docs: DataFrame) -> tuple[Vocabulary, Network]:
     models = materialize(docs.select("text").mapInArrow(run, schema), "likelihood")
     tasks = models.where("piece = 0").count()
     if not tasks:
-        return vocabulary, Network.start()
+        return Model(vocabulary, Network.start(vocabulary))
 
     def scaled(group: pa.Table) -> pa.Table:
         rows = [r | {"packed": (np.frombuffer(r["packed"], dtype=np.float32).astype(np.float64) * r["weight"]).tobytes()} for r in group.to_pylist()]
@@ -197,29 +274,29 @@ def train(docs: DataFrame) -> tuple[Vocabulary, Network]:
     bunch = F.pmod("task", F.lit(max(1, round(math.sqrt(tasks)))))
     sums = models.withColumn("bunch", bunch).groupBy("piece", "bunch").applyInArrow(lambda g: scaled(g.drop_columns(["bunch"])), schema)
     rows = sums.groupBy("piece").applyInArrow(_average, schema).orderBy("piece").collect()
-    return vocabulary, Network.from_flat(np.concatenate([np.frombuffer(r["packed"]) / r["weight"] for r in rows]).astype(np.float32))
+    weights = np.concatenate([(np.frombuffer(r["packed"]) / r["weight"]).astype(np.float32) for r in rows])
+    return Model(vocabulary, Network.start(vocabulary).filled(weights))
 
 
-def score(docs: DataFrame, model: tuple[Vocabulary, Network]) -> DataFrame:
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """One row per document: doc_id, n_tokens, log_likelihood (the sum) and mean_log_likelihood.
 
     Null texts and texts without a word have no tokens, a sum of 0 and a null mean.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.network))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, network = shared.value
         for batch in batches:
             for block in blocks(batch.column(1)):
-                line, at, bounds = _positions(block, vocabulary)
-                logs = np.zeros(len(at) + 1)
+                found = words(block, lower=True)
+                line, at = _positions(found, vocabulary.encode(found.hashes), len(vocabulary.classes))
+                logs = np.zeros(len(at))
                 for lo in range(0, len(at), 8192):
                     part = at[lo: lo + 8192]
-                    tokens = line[part]
-                    _, log_p = network.forward(line[part[:, None] + np.array(AROUND)])
-                    logs[lo + 1: lo + 1 + len(part)] = log_p[np.arange(len(part)), vocabulary.classes[tokens]] + vocabulary.log_share[tokens]
-                sizes = np.diff(bounds)
-                total = np.diff(np.cumsum(logs)[bounds])
+                    logs[lo: lo + len(part)] = network.log_likelihood(vocabulary, line[part[:, None] + np.array(AROUND)], line[part])
+                total = np.diff(np.concatenate([[0], np.cumsum(logs)])[found.bounds])
+                sizes = found.counts
                 mean = np.divide(total, sizes, out=np.zeros(len(total)), where=sizes > 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array(sizes.astype(np.int64)), pa.array(total), pa.array(mean, mask=sizes == 0)],
