@@ -1,11 +1,14 @@
 """Scores texts by how well each word follows from the words on both sides of it.
 
-The words of the whole corpus are counted.  The most frequent ones are tokens of their own; the others share tokens by hash.  Tokens fall into classes of about
+The words of the whole corpus are counted.  The most frequent ones, more of them the larger the
+corpus, are tokens of their own; the others share tokens by hash.  Tokens fall into classes of about
 equal mass.  A small network reads the two tokens before and the two after a position and predicts
-first the class of the token between them and then the token among the members of its class.  The sum of the logarithms
+first the class of the token between them and then the token among the members of its class.  A word
+that shares its token counts by its own frequency among the words that do.  The sum of the logarithms
 over all positions is the text's pseudo-likelihood.
 
-Every task trains on its own part of the corpus, from a common start,
+Counts of the more frequent words go to every task; those of all others stay in a distributed table
+and are joined to the texts.  Every task trains on its own part of the corpus, from a common start,
 and the networks are averaged in two steps, so all positions of all documents take part and no task
 or driver sees more than its share.
 """
@@ -27,8 +30,10 @@ from fileintake.session import materialize
 
 #: Tokens that rarer words share.
 SHARED = 1024
-#: Words with a token of their own.
-FREQUENT = 4096
+#: Words with a token of their own: so many, or this multiple of the square root of the corpus's words if that is more.
+LEAST_OWN, OWN_GROWTH = 4096, 2
+#: Words whose counts are sent to every task, as a multiple of those with a token of their own.
+KNOWN = 20
 HIDDEN = 32
 AROUND = (-2, -1, 1, 2)
 BATCH = 4096
@@ -39,23 +44,28 @@ PIECES = 16
 class Vocabulary:
     """Tokens in descending order of mass, so that the members of a class are neighbours.
 
-    ``hashes`` are the words with ``tokens`` of their own in ascending order, ``slots`` the shared tokens.
+    ``hashes`` are the known words in ascending order, with their ``tokens`` and log shares of them.
+    ``slots`` are the shared tokens and ``log_slots`` the logarithms of their masses.
     Class i has the tokens from ``bounds[i]`` to ``bounds[i + 1]``.
     """
 
     hashes: np.ndarray
     tokens: np.ndarray
+    log_share: np.ndarray
     slots: np.ndarray
+    log_slots: np.ndarray
     log_mass: np.ndarray
     classes: np.ndarray
     bounds: np.ndarray
 
-    def encode(self, found: np.ndarray) -> np.ndarray:
-        shared = self.slots[(found % np.uint64(SHARED)).astype(np.int64)]
+    def encode(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token and log share of every word, and whether its count is known; else the logarithm of its count is still to be added."""
+        slot = (found % np.uint64(SHARED)).astype(np.int64)
         if not len(self.hashes):
-            return shared
+            return self.slots[slot], -self.log_slots[slot], np.zeros(len(found), dtype=bool)
         at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == found, self.tokens[at], shared)
+        known = self.hashes[at] == found
+        return np.where(known, self.tokens[at], self.slots[slot]), np.where(known, self.log_share[at], -self.log_slots[slot]), known
 
 
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
@@ -193,20 +203,37 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Tokens and classes from the counts of all words; at most ``FREQUENT`` of them reach the driver."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    word, n = top["word"].to_numpy(), top["n"].to_numpy().astype(np.float64)
-    own = len(word)
+def learn_vocabulary(counts: DataFrame) -> tuple[Vocabulary, int]:
+    """Tokens and classes from the counts of all words, and the count up to which words may be unknown to it.
+
+    What reaches the driver grows with the square root of the corpus.
+    """
+    sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toArrow()
+    n, having = (sizes[c].to_numpy() for c in ("n", "words"))
+    own = max(LEAST_OWN, int(OWN_GROWTH * math.sqrt((n * having).sum())))
+    reached = np.cumsum(having)
+    at = int(np.searchsorted(reached, KNOWN * own, side="right"))
+    edge, known = 0, F.lit(True)
+    if at < len(n):
+        # Of the words with the count at which the room ends, those with the lowest hashes fit in.
+        edge = int(n[at])
+        part = 1 - (int(reached[at]) - KNOWN * own) / int(having[at])
+        known = (F.col("n") > edge) | ((F.col("n") == edge) & (F.col("word") < int(part * 2**64) - 2**63))
+    top = counts.where(known).toArrow()
+    word, n = top["word"].to_numpy(), top["n"].to_numpy()
+    order = np.lexsort((word, -n))
+    word, n = word[order], n[order].astype(np.float64)
+    own = min(own, len(word))
 
     # The shared token of a word is its unsigned hash modulo a power of two: its last bits.
     slot = F.col("word").bitwiseAND(SHARED - 1).alias("slot")
-    tails = counts.groupBy(slot).agg(F.sum("n").alias("n")).toArrow()
+    tails = counts.groupBy(slot).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toArrow()
+    # Half an occurrence more for every word, and for all unseen ones together, leaves room for the unseen.
     shared = np.full(SHARED, 0.5)
-    shared[tails["slot"].to_numpy()] += tails["n"].to_numpy()
-    shared -= np.bincount(word[:own] & (SHARED - 1), n, SHARED)
+    shared[tails["slot"].to_numpy()] += tails["n"].to_numpy() + tails["words"].to_numpy() / 2
+    shared -= np.bincount(word[:own] & (SHARED - 1), n[:own] + 0.5, SHARED)
 
-    mass = np.concatenate([n, shared])
+    mass = np.concatenate([n[:own], shared])
     order = np.argsort(-mass, kind="stable")
     token = np.empty(len(mass), dtype=np.int32)
     token[order] = np.arange(len(mass))
@@ -215,9 +242,13 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     _, classes = np.unique((middle * math.sqrt(len(mass))).astype(np.int64), return_inverse=True)
     bounds = np.concatenate([[0], np.cumsum(np.bincount(classes))])
 
+    slots = word & (SHARED - 1)
+    tokens, share = token[own + slots], np.log((n + 0.5) / shared[slots])
+    tokens[:own], share[:own] = token[:own], 0
     ascending = np.argsort(word.view(np.uint64))
-    return Vocabulary(word.view(np.uint64)[ascending], token[:own][ascending], token[own:],
-                      np.log(mass / np.bincount(classes, mass)[classes]), classes.astype(np.int16), bounds)
+    found = Vocabulary(word.view(np.uint64)[ascending], tokens[ascending], share[ascending], token[own:], np.log(shared),
+                       np.log(mass / np.bincount(classes, mass)[classes]), classes.astype(np.int16), bounds)
+    return found, edge
 
 
 def _average(group: pa.Table) -> pa.Table:
@@ -230,16 +261,18 @@ def _average(group: pa.Table) -> pa.Table:
 
 @dataclass
 class Model:
-    """A vocabulary and the network that predicts its tokens."""
+    """A vocabulary, the network that predicts its tokens, and the counts (word, n) of all words that it may not know."""
 
     vocabulary: Vocabulary
     network: Network
+    rare: DataFrame
 
 
 def train(docs: DataFrame) -> Model:
     """Learns the vocabulary and the network from all positions of all documents."""
     counts = materialize(count_words(docs), "likelihood")
-    vocabulary = learn_vocabulary(counts)
+    vocabulary, edge = learn_vocabulary(counts)
+    rare = counts.where(F.col("n") <= edge)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +281,7 @@ def train(docs: DataFrame) -> Model:
         for batch in batches:
             for block in blocks(batch.column(0)):
                 found = words(block, lower=True)
-                line, at = _positions(found, vocabulary.encode(found.hashes), len(vocabulary.classes))
+                line, at = _positions(found, vocabulary.encode(found.hashes)[0], len(vocabulary.classes))
                 at = np.random.default_rng(len(at)).permutation(at)
                 for lo in range(0, len(at), BATCH):
                     part = at[lo: lo + BATCH]
@@ -265,7 +298,7 @@ def train(docs: DataFrame) -> Model:
     models = materialize(docs.select("text").mapInArrow(run, schema), "likelihood")
     tasks = models.where("piece = 0").count()
     if not tasks:
-        return Model(vocabulary, Network.start(vocabulary))
+        return Model(vocabulary, Network.start(vocabulary), rare)
 
     def scaled(group: pa.Table) -> pa.Table:
         rows = [r | {"packed": (np.frombuffer(r["packed"], dtype=np.float32).astype(np.float64) * r["weight"]).tobytes()} for r in group.to_pylist()]
@@ -275,7 +308,7 @@ def train(docs: DataFrame) -> Model:
     sums = models.withColumn("bunch", bunch).groupBy("piece", "bunch").applyInArrow(lambda g: scaled(g.drop_columns(["bunch"])), schema)
     rows = sums.groupBy("piece").applyInArrow(_average, schema).orderBy("piece").collect()
     weights = np.concatenate([(np.frombuffer(r["packed"]) / r["weight"]).astype(np.float32) for r in rows])
-    return Model(vocabulary, Network.start(vocabulary).filled(weights))
+    return Model(vocabulary, Network.start(vocabulary).filled(weights), rare)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -290,17 +323,23 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 found = words(block, lower=True)
-                line, at = _positions(found, vocabulary.encode(found.hashes), len(vocabulary.classes))
-                logs = np.zeros(len(at))
+                tokens, logs, known = vocabulary.encode(found.hashes)
+                line, at = _positions(found, tokens, len(vocabulary.classes))
                 for lo in range(0, len(at), 8192):
                     part = at[lo: lo + 8192]
-                    logs[lo: lo + len(part)] = network.log_likelihood(vocabulary, line[part[:, None] + np.array(AROUND)], line[part])
+                    logs[lo: lo + len(part)] += network.log_likelihood(vocabulary, line[part[:, None] + np.array(AROUND)], line[part])
                 total = np.diff(np.concatenate([[0], np.cumsum(logs)])[found.bounds])
-                sizes = found.counts
-                mean = np.divide(total, sizes, out=np.zeros(len(total)), where=sizes > 0)
+                unknown = np.concatenate([[0], np.cumsum(~known)])[found.bounds]
+                rare = pa.ListArray.from_arrays(pa.array(unknown, pa.int32()), pa.array(found.hashes[~known].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, len(block)), pa.array(sizes.astype(np.int64)), pa.array(total), pa.array(mean, mask=sizes == 0)],
-                    names=["doc_id", "n_tokens", "log_likelihood", "mean_log_likelihood"])
-
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, log_likelihood double, mean_log_likelihood double")
+                    [batch.column(0).slice(block.first, len(block)), pa.array(found.counts.astype(np.int64)), pa.array(total), rare],
+                    names=["doc_id", "n_tokens", "total", "rare"])
+
+    scored = docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, total double, rare array<long>")
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "likelihood")
+    # Whole billionths add up to the same sum in any order.
+    part = F.round(F.log(F.coalesce("n", F.lit(0)) + 0.5) * 1e9).cast("long")
+    own = scored.select("row", F.explode("rare").alias("word")).join(model.rare, "word", "left").groupBy("row").agg(F.sum(part).alias("own"))
+    total = F.col("total") + F.coalesce(F.col("own") / 1e9, F.lit(0.0))
+    return scored.drop("rare").join(own, "row", "left").select(
+        "doc_id", "n_tokens", total.alias("log_likelihood"), F.when(F.col("n_tokens") > 0, total / F.col("n_tokens")).alias("mean_log_likelihood"))
