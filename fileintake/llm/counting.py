@@ -132,5 +132,5 @@ def rare_first_levels(counts: np.ndarray) -> np.ndarray:
 
 
 def ids_of(column: str) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """Reads a column of 64-bit ids as hashes."""
-    return lambda batch: mix(batch.column(column).to_numpy(zero_copy_only=False).view(np.uint64), 41)
+    """Reads a column of integer ids as hashes; null reads as 0."""
+    return lambda batch: mix(pc.fill_null(batch.column(column).cast(pa.int64()), 0).to_numpy(zero_copy_only=False).view(np.uint64), 41)

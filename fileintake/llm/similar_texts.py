@@ -241,7 +241,7 @@ def link_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFram
 def keep_first(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that link, directly or over others, to one with a smaller id.
 
-    All columns stay.  Only texts that may have to go are shuffled.
+    All columns stay, and so do rows without a doc_id.  Only texts that may have to go are shuffled.
     """
     linked = materialize(link_similar(docs, width, percent).where("doc_id <> component_id").select("doc_id"), "similar")
     id_hashes = ids_of("doc_id")
@@ -250,7 +250,8 @@ def keep_first(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     def part(suspected: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array(in_filter(suspects.value, id_hashes(batch)) == suspected))
+                named = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+                yield batch.filter(pa.array((in_filter(suspects.value, id_hashes(batch)) & named) == suspected))
 
         return docs.mapInArrow(run, docs.schema)
 

@@ -59,6 +59,14 @@ def test_near_copies_with_borderline_edits(spark):
     assert kept == {c for _, c in expected.values()}
 
 
+def test_rows_without_an_id_stay_beside_near_copies(spark):
+    """Invented texts, all in one batch."""
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text + " end"), (3, "another text"), (None, None)], "doc_id long, text string").coalesce(1)
+    kept = [r["doc_id"] for r in similar_texts.keep_first(docs).collect()]
+    assert sorted(kept, key=str) == [1, 3, None, None]
+
+
 @pytest.mark.parametrize("together", [repeats.TOGETHER, 2])
 def test_repeated_strings(spark, documents, texts, together):
     """With ``together`` at 2 nearly every label is split over documents."""
