@@ -31,7 +31,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats and samples documents until every source has its target weight."""
-    return mixing.repeat_documents(docs, mixing.mix(docs, document_weights(table(spark, folder, "labels"))))
+    return mixing.repeat_documents(docs, document_weights(table(spark, folder, "labels")))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

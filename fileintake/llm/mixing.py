@@ -52,7 +52,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_
         F.least(F.col("top"), F.coalesce(common * F.col("weight"), F.col("top"))).alias("target"))
 
 
-def mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 17) -> DataFrame:
+def mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 17, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: doc_id, size, source, source_size, target, copies, taken.
 
     ``copies`` is how often the mix takes the document and ``taken`` the words that
@@ -61,10 +61,10 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 17) -> Da
     Keys depend on the seed and the document id alone, so reruns agree.  The document at
     which the budget ends is taken when more than half of it fits.  Null and
     empty texts have size 0 and take nothing; rows with equal ids share a key and
-    are taken in the order of their sizes.
+    are taken in the order of their sizes.  ``keep`` names columns of the documents to carry along.
     """
     sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                        word_count(F.col("text")).alias("size"))
+                        word_count(F.col("text")).alias("size"), *keep)
     if quality is None:
         sized = sized.withColumn("weight", F.lit(1.0))
     else:
@@ -89,18 +89,21 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 17) -> Da
         .when(F.col("before") >= F.col("rest"), 0).alias("all_or_none"))
     placed = keyed.join(plan, F.expr("source <=> of and slice = part")).drop("of", "part")
     settled = placed.where("all_or_none is not null").withColumn("extra", F.col("all_or_none"))
-    within = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size", *keep).rowsBetween(Window.unboundedPreceding, -1)
     reached = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
     ending = placed.where("all_or_none is null").withColumn(
         "extra", (reached + F.col("size") / 2 < F.col("rest")).cast("int"))
     both = settled.unionByName(ending)
     copies = F.when(F.col("size") > 0, F.col("epochs") + F.col("extra")).otherwise(F.lit(0)).cast("long")
     return both.select("doc_id", "size", "source", "source_size", "target", copies.alias("copies"),
-                       (copies * F.col("size")).alias("taken"))
+                       (copies * F.col("size")).alias("taken"), *keep)
 
 
-def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with its own columns."""
-    times = mixed.where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    joined = docs.join(times, docs["doc_id"] == times["_id"])
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[joined[c] for c in docs.columns])
+def repeat_documents(docs: DataFrame, quality: DataFrame | None = None, seed: int = 17) -> DataFrame:
+    """The mix itself: every document as often as ``mix`` takes it, with its own columns.
+
+    Rows are stored with a number each, as ids may be missing or repeated.
+    """
+    stored = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "mixing")
+    times = mix(stored, quality, seed, keep=("_row",)).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    return stored.join(times, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)

@@ -241,11 +241,20 @@ def link_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFram
 def keep_first(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that link, directly or over others, to one with a smaller id.
 
-    All columns stay, and so do rows without a doc_id.  Only texts that may have to go are shuffled.
+    All columns stay, and so do rows without a doc_id.  Of rows with equal id and text one stays; rows that
+    share an id but not the text count as documents of their own.  Only texts that may have to go are shuffled.
     """
-    linked = materialize(link_similar(docs, width, percent).where("doc_id <> component_id").select("doc_id"), "similar")
-    id_hashes = ids_of("doc_id")
-    suspects = docs.sparkSession.sparkContext.broadcast(hash_filter(linked, id_hashes))
+    key = F.xxhash64("doc_id", "text")
+    named = docs.where("doc_id is not null").select(key.alias("doc_id"), "text", F.col("doc_id").alias("id"))
+    linked = link_similar(named, width, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_key"), "component_id")
+    linked = materialize(linked, "similar")
+    members = linked.union(linked.select("component_id", "component_id")).distinct()
+    ids = named.select(F.col("doc_id").alias("_key"), "id")
+    first = members.join(ids, "_key").groupBy("component_id").agg(F.min(F.struct("id", "_key")).alias("first"))
+    gone = materialize(members.join(first.select(F.col("first._key").alias("_key")), "_key", "left_anti").select("_key"), "similar")
+    id_hashes = ids_of("_key")
+    suspects = docs.sparkSession.sparkContext.broadcast(hash_filter(gone, id_hashes) | hash_filter(ids.select("_key"), id_hashes, least=2))
+    keyed = docs.withColumn("_key", key)
 
     def part(suspected: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,6 +262,6 @@ def keep_first(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
                 named = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
                 yield batch.filter(pa.array((in_filter(suspects.value, id_hashes(batch)) & named) == suspected))
 
-        return docs.mapInArrow(run, docs.schema)
+        return keyed.mapInArrow(run, keyed.schema)
 
-    return part(False).union(part(True).join(linked, "doc_id", "left_anti").select(docs.columns))
+    return part(False).select(docs.columns).union(part(True).join(gone, "_key", "left_anti").dropDuplicates(["_key"]).select(docs.columns))

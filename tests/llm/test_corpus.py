@@ -67,6 +67,15 @@ def test_rows_without_an_id_stay_beside_near_copies(spark):
     assert sorted(kept, key=str) == [1, 3, None, None]
 
 
+def test_one_row_stays_of_repeated_ones(spark):
+    """Invented texts; two different ones share the id 5, one of them a copy of an earlier text."""
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = [(1, text), (1, text), (1, text + " end"), (5, text), (5, "another text of its own"), (7, "short"), (7, "short"), (8, None), (8, None)]
+    kept = similar_texts.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 5, 7, 8]
+    assert {r["text"] for r in kept if r["doc_id"] == 5} == {"another text of its own"}
+
+
 @pytest.mark.parametrize("together", [repeats.TOGETHER, 2])
 def test_repeated_strings(spark, documents, texts, together):
     """With ``together`` at 2 nearly every label is split over documents."""
@@ -135,7 +144,15 @@ def test_mix_reaches_its_targets(spark):
     for group in sources.values():
         assert abs(sum(r["taken"] for r in group) - group[0]["target"]) <= 30
         assert group[0]["target"] <= 3 * group[0]["source_size"] == 3 * sum(r["size"] for r in group)
-    assert mixing.repeat_documents(docs, mixed).count() == sum(r["copies"] for r in found)
+    assert mixing.repeat_documents(docs).count() == sum(r["copies"] for r in found)
+
+
+def test_mix_repeats_rows_with_equal_or_missing_ids(spark):
+    """Invented rows, many with the same id or none."""
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, f"text {i}", "s") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.repeat_documents(docs).collect()
+    assert sorted(r["text"] for r in mixed) == sorted(t for _, t, _ in rows)
 
 
 def test_shards(documents, texts):
