@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fileintake.llm import (
-    byte_pairs, languages, likelihood, mixing, neighbours, quality, repeats, secrets, sharding, similar_texts,
+    byte_pairs, divergence, filter_order, languages, likelihood, mixing, neighbours, quality, repeats, secrets, sharding, similar_texts, web_archive,
 )
 
 
@@ -98,3 +98,19 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How well every document's words are predicted from their neighbours."""
     docs = table(spark, folder, "documents")
     return likelihood.score(docs, likelihood.train(docs))
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is found in web archives written from the pages."""
+    archives = web_archive.write_archives(table(spark, folder, "pages"))
+    return web_archive.read_records(archives)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from those of every other and of their language."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order."""
+    return filter_order.audit_orders(table(spark, folder, "documents"), table(spark, folder, "labels"))
