@@ -8,6 +8,8 @@ is 2.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,57 +17,95 @@ from pyspark.sql import functions as F
 FLOAT_PREFIX = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 INT_PREFIX = r"^[+-]?[0-9]+"
 
-# Largest number of decimals an exact amount can have: two for cents and two groups of 18.
-MOST_PLACES = 38
+# An amount is counted in units of 10**-10 where that number fits 64 bits: price and discount then have
+# up to four decimals each, and the percent two more.
+UNITS = 10**10
+_STEPS = 10**4
+
+# Other amounts are split into whole cents and two groups of 18 further decimals.
+MOST_DIGITS = 38
 _GROUP = 18
 
 
-def written_digits(text: Column) -> tuple[Column, Column]:
-    """A number as it is written, without its sign: its digits as a whole number, and its decimals.
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def amount_in_units(price: Column, quantity: Column, discount: Column) -> Column:
+    """price * quantity * (100 - discount) / 100 in ``UNITS``; NULL when it takes more digits or decimals."""
+    steps, off = F.rint(price * _STEPS), F.rint(discount * _STEPS)
+    short = (steps / _STEPS == price) & (off / _STEPS == discount) & (steps * quantity < 9e12)
+    return F.when(short, steps.cast("long") * quantity * (F.lit(100 * _STEPS) - off.cast("long")))
 
-    ``12.50`` gives 1250 and 2, ``3e4`` gives 3 and -4.  The digits are NULL beyond 38 of them.
-    """
-    plain = F.regexp_extract(text, r"^[+-]?([0-9]+(?:\.[0-9]+)?)", 1)
-    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    point = F.instr(plain, ".")
-    places = F.when(point > 0, F.length(plain) - point).otherwise(F.lit(0)) - exponent
-    return F.replace(plain, F.lit("."), F.lit("")).try_cast("decimal(38,0)"), places
 
+def _digits(number: Column) -> Column:
+    """A positive number as it prints: its digits without outer zeros as a whole number, and its decimals (below 0 for 3E4)."""
+    text = number.cast("string")
+    parts = F.struct(*[F.regexp_extract(text, r"^([0-9]+)(?:\.([0-9]+))?(?:E(-?[0-9]+))?$", i).alias(n) for i, n in ((1, "whole"), (2, "more"), (3, "exponent"))])
 
-def power_of_ten(n: Column) -> Column:
-    """10**n as a whole number; NULL beyond 38 digits."""
-    return F.concat(F.lit("1"), F.repeat(F.lit("0"), F.least(n, F.lit(MOST_PLACES + 1)))).try_cast("decimal(38,0)")
+    def without_zeros(p: Column) -> Column:
+        written = F.concat(p["whole"], p["more"])
+        places = F.length(p["more"]) - F.coalesce(p["exponent"].try_cast("int"), F.lit(0))
+        return bound(F.regexp_replace(written, "(?<=.)0+$", ""), lambda d: F.struct(
+            d.cast("decimal(19,0)").alias("n"), (places - F.length(written) + F.length(d)).alias("places")))
 
+    return bound(parts, without_zeros)
 
-def placed(digits: Column, places: Column) -> Column:
-    """The double that digits with so many decimals stand for."""
-    ten = F.lit(10.0)
-    return F.when(places >= 0, digits.cast("double") / F.pow(ten, places)).otherwise(digits.cast("double") * F.pow(ten, -places))
 
+def _ten_to(n: Column) -> Column:
+    return F.rpad(F.lit("1"), F.least(n, F.lit(MOST_DIGITS + 1)) + 1, "0").try_cast("decimal(38,0)")
 
-def cents_and_rest(digits: Column, places: Column) -> Column:
-    """Splits an exact amount into whole cents and two groups of 18 further decimals, which add up without rounding."""
-    more = places - 2
-    text = F.concat(digits.cast("string"), F.repeat(F.lit("0"), F.least(-more, F.lit(MOST_PLACES))))
+
+def _split(amount: Column) -> Column:
+    """Cents and further decimals of an amount (n, places), as whole numbers that add up without rounding."""
+    more = amount["places"] - 2
+    text = F.concat(amount["n"].cast("string"), F.repeat(F.lit("0"), F.least(-more, F.lit(MOST_DIGITS))))
     padded = F.when(more > 0, F.lpad(text, F.greatest(F.length(text), more + 1), F.lit("0"))).otherwise(text)
-    cut = F.length(padded) - F.greatest(more, F.lit(0))
-    rest = F.rpad(F.substring(padded, cut + 1, F.length(padded)), 2 * _GROUP, "0")
-    amount = F.struct(
-        F.substring(padded, F.lit(1), cut).try_cast("decimal(38,0)").alias("cents"),
-        F.substring(rest, 1, _GROUP).cast("decimal(38,0)").alias("high"),
-        F.substring(rest, _GROUP + 1, _GROUP).cast("decimal(38,0)").alias("low"),
-    )
-    return F.when(digits.isNotNull() & (places <= MOST_PLACES), amount)
-
-
-def total_in_cents(amounts: Column) -> Column:
-    """Exact sum of ``cents_and_rest`` amounts, rounded once to whole cents, half up; NULL beyond 38 digits."""
-    group = F.lit(10**_GROUP).cast("decimal(19,0)")
-    low, high = F.sum(amounts["low"]), F.sum(amounts["high"])
-    further = high + (low - low % group) / group
-    carried = (further - further % group) / group
-    up = (further % group * 2 >= group).cast("int")
-    return F.try_add(F.try_sum(amounts["cents"]), (carried.cast("decimal(38,0)") + up).cast("decimal(38,0)"))
+    return bound(F.struct(padded.alias("t"), (F.length(padded) - F.greatest(more, F.lit(0))).alias("cut")), lambda p: bound(
+        F.rpad(F.substring(p["t"], p["cut"] + 1, F.length(p["t"])), 2 * _GROUP, "0"), lambda rest: F.struct(
+            F.substring(p["t"], F.lit(1), p["cut"]).try_cast("decimal(38,0)").alias("cents"),
+            F.substring(rest, 1, _GROUP).cast("decimal(18,0)").alias("high"),
+            F.substring(rest, _GROUP + 1, _GROUP).cast("decimal(18,0)").alias("low"))))
+
+
+def long_amount(price: Column, quantity: Column, discount: Column) -> Column:
+    """The same amount for any numbers, split for exact sums (cents, high, low); NULL beyond 38 digits.
+
+    Prices and discounts count as the decimal numbers they print as.
+    """
+    def net(v: Column) -> Column:
+        p, q, d = v["p"], v["q"], v["d"]
+        decimals = F.greatest(d["places"], F.lit(0))
+        off = F.try_multiply(d["n"].cast("decimal(38,0)"), _ten_to(F.greatest(-d["places"], F.lit(0))))
+        left = F.try_subtract(F.try_multiply(_ten_to(decimals), F.lit(100).cast("decimal(3,0)")), off)
+        whole = F.try_multiply(p["n"], q["n"])
+        return F.when(d["n"] == 0, F.struct(whole.alias("n"), (p["places"] + q["places"]).alias("places"))).otherwise(
+            F.struct(F.try_multiply(whole, left).cast("decimal(38,0)").alias("n"), (p["places"] + q["places"] + decimals + 2).alias("places")))
+
+    numbers = F.struct(_digits(price).alias("p"), _digits(quantity).alias("q"), _digits(F.abs(discount)).alias("d"))
+    split = bound(bound(numbers, net), lambda a: F.when(a["n"].isNotNull() & (a["places"] <= MOST_DIGITS), _split(a)))
+    return bound(split, lambda s: F.when(s["cents"].isNotNull(), s))
+
+
+def total_in_cents(units: Column, amounts: Column) -> Column:
+    """Exact sum of ``amount_in_units`` and ``long_amount`` values, rounded once to whole cents, half up; NULL beyond 38 digits."""
+    def zero_if_none(total: Column) -> Column:
+        return F.coalesce(total, F.lit(0).cast("decimal(38,0)"))
+
+    def whole(number: Column, part: int) -> Column:
+        """``number`` divided by ``part`` without its remainder."""
+        unit = F.lit(part).cast("decimal(19,0)")
+        return ((number - number % unit) / unit).cast("decimal(38,0)")
+
+    short = zero_if_none(F.sum(units.cast("decimal(19,0)")))
+    low, high = zero_if_none(F.sum(amounts["low"])), zero_if_none(F.sum(amounts["high"]))
+    in_cent = UNITS // 100
+    further = high + whole(low, 10**_GROUP) + short % in_cent * F.lit(10**_GROUP // in_cent).cast("decimal(11,0)")
+    up = (further % F.lit(10**_GROUP).cast("decimal(19,0)") * 2 >= 10**_GROUP).cast("int")
+    more = (whole(short, in_cent) + whole(further, 10**_GROUP) + up).cast("decimal(38,0)")
+    any_long = F.count(amounts["cents"]) > 0
+    return F.when(any_long, F.try_add(F.try_sum(amounts["cents"]), more)).otherwise(more)
 
 
 def float_text(col: Column) -> Column:

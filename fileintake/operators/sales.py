@@ -13,9 +13,9 @@ Two rule sets coexist on purpose:
 * the audit path (``sales_check`` -> ``sales_rejects`` / ``sales_quality``)
   trims fields, checks every field and explains each failure.
 
-Money is exact: amounts keep the digits of price and discount as written, whole cents
-and further decimals are summed apart, and a file's total is rounded once to cents.
-An amount overflows only when it needs more than 38 digits.
+Money is exact: price and discount count as the decimal numbers they print as, amounts are summed as
+whole numbers, and a file's total is rounded once to cents.  An amount overflows only when it
+needs more than 38 digits.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fileintake.functions.numbers import (
-    FLOAT_PREFIX, INT_PREFIX, cents_and_rest, float_text, pct, placed, power_of_ten, total_in_cents, written_digits,
+    FLOAT_PREFIX, INT_PREFIX, UNITS, amount_in_units, float_text, long_amount, pct, total_in_cents,
 )
 from fileintake.functions.pinning import with_pinned_columns
 from fileintake.functions.text import head, is_blank, utrim
@@ -96,26 +96,14 @@ def _parsed(lines: DataFrame) -> DataFrame:
         & (F.col("quantity") > 0)
         & F.col("discount").between(F.lit(0.0), F.lit(100.0))
     )
-    price, price_places = written_digits(F.col("_pt"))
-    off, off_places = written_digits(F.col("_dt"))
-    staged = parsed.withColumns({
-        "_scanned": scanned, "_blank": is_blank(F.col("line")),
-        "_gross": F.try_multiply(price, F.col("quantity").cast("decimal(19,0)")), "_places": price_places,
-        "_off": off, "_off_places": off_places,
-    })
-    # Percent taken off and percent left, as whole numbers with equally many decimals.
-    decimals = F.greatest(F.col("_off_places"), F.lit(0))
-    staged = staged.withColumns({
-        "_off": F.try_multiply(F.col("_off"), power_of_ten(F.greatest(-F.col("_off_places"), F.lit(0)))),
-        "_hundred": F.try_multiply(power_of_ten(decimals), F.lit(100).cast("decimal(3,0)")), "_off_places": decimals + 2,
-    })
-    whole = F.col("discount") == 0
-    amounts = staged.withColumns({
-        "_discounted": F.when(whole, F.lit(0).cast("decimal(38,0)")).otherwise(F.try_multiply(F.col("_gross"), F.col("_off"))),
-        "_net": F.when(whole, F.col("_gross")).otherwise(F.try_multiply(F.col("_gross"), F.col("_hundred") - F.col("_off"))),
-        "_net_places": F.when(whole, F.col("_places")).otherwise(F.col("_places") + F.col("_off_places")),
-    }).withColumn("_amount", cents_and_rest(F.col("_net"), F.col("_net_places")))
-    return with_pinned_columns(amounts, {"_valid": valid}).withColumn("_overflow", F.col("_valid") & F.col("_amount.cents").isNull())
+    return with_pinned_columns(parsed.withColumns({"_scanned": scanned, "_blank": is_blank(F.col("line"))}), {"_valid": valid})
+
+
+def _with_amounts(sales: DataFrame) -> DataFrame:
+    """Add a valid sale's net amount: ``_units`` as a rule, ``_long`` when it takes more digits, neither when it overflows."""
+    numbers = F.col("price"), F.col("quantity"), F.col("discount")
+    units = with_pinned_columns(sales, {"_units": F.when(F.col("_valid"), amount_in_units(*numbers))})
+    return units.withColumn("_long", F.when(F.col("_valid") & F.col("_units").isNull(), long_amount(*numbers)))
 
 
 SCAN_COLUMNS = ["file_id", "line_no", "sale_date", "product", "category", "price", "quantity", "discount"]
@@ -124,18 +112,11 @@ SCAN_COLUMNS = ["file_id", "line_no", "sale_date", "product", "category", "price
 def _sale_rows(csv_lines: DataFrame, keep: str) -> DataFrame:
     """Sale rows passing ``keep``, parsed and filtered where the lines are read.
 
-    Only the kept rows' fields, number texts and exact amounts are deduplicated;
-    price and discount are turned into doubles from their texts afterwards, since
-    grouping on doubles would rewrite -0.0 as 0.0.
+    Only the kept rows' fields and number texts are deduplicated; price and discount are
+    turned into doubles from their texts afterwards, since grouping on doubles would rewrite -0.0 as 0.0.
     """
     p = _parsed(stored_data_lines(csv_lines)).filter(keep)
-    kept = once_per_line(
-        p.select(
-            "file_id", "line_no", "sale_date", "product", "category", "_pt", "quantity", "_dt",
-            "_gross", "_places", "_discounted", "_net", "_net_places", "_overflow",
-        )
-    )
-    return _with_doubles(kept)
+    return _with_doubles(once_per_line(p.select("file_id", "line_no", "sale_date", "product", "category", "_pt", "quantity", "_dt")))
 
 
 def sales_scan(csv_lines: DataFrame) -> DataFrame:
@@ -148,20 +129,22 @@ def sales_valid(csv_lines: DataFrame) -> DataFrame:
     return _sale_rows(csv_lines, "_valid").select(*SCAN_COLUMNS)
 
 
+def valid_sales(csv_lines: DataFrame) -> DataFrame:
+    """The rows of ``sales_valid`` with their exact net amounts (``_units`` or ``_long``) and whether these overflow."""
+    sales = _with_amounts(_sale_rows(csv_lines, "_valid").withColumn("_valid", F.lit(True)))
+    return sales.withColumn("overflow", F.col("_units").isNull() & F.col("_long").isNull())
+
+
 def sales_net(csv_lines: DataFrame) -> DataFrame:
     """Valid rows with gross, discount amount and net; NULL amounts when they overflow."""
-    p = _sale_rows(csv_lines, "_valid")
-    ok = ~F.col("_overflow")
-    return p.select(
-        "file_id",
-        "line_no",
-        "product",
-        "price",
-        "quantity",
-        "discount",
-        F.when(ok, placed(F.col("_gross"), F.col("_places"))).alias("gross"),
-        F.when(ok, placed(F.col("_discounted"), F.col("_net_places"))).alias("discount_amount"),
-        F.when(ok, placed(F.col("_net"), F.col("_net_places"))).alias("net"),
+    gross = F.col("price") * F.col("quantity")
+    off = gross * F.col("discount") / 100
+    ok = ~F.col("overflow")
+    return valid_sales(csv_lines).select(
+        "file_id", "line_no", "product", "price", "quantity", "discount",
+        F.when(ok, gross).alias("gross"),
+        F.when(ok, off).alias("discount_amount"),
+        F.when(ok, F.coalesce(F.col("_units") / F.lit(float(UNITS)), gross - off)).alias("net"),
     )
 
 
@@ -175,22 +158,16 @@ def sales_file_metrics(csv_lines: DataFrame) -> DataFrame:
     """
     valid = F.col("_valid")
     p = once_per_line(
-        _parsed(stored_data_lines(csv_lines)).select(
-            "file_id",
-            "line_no",
-            "_blank",
-            "_valid",
-            "_overflow",
-            F.when(valid, F.col("product")).alias("_product"),
-            F.when(valid, F.col("_amount")).alias("_amount"),
+        _with_amounts(_parsed(stored_data_lines(csv_lines))).select(
+            "file_id", "line_no", "_blank", "_valid", F.when(valid, F.col("product")).alias("_product"), "_units", "_long",
         )
     )
     return p.groupBy("file_id").agg(
         F.count_if(~F.col("_blank")).alias("data_lines"),
         F.count_if(F.col("_valid")).alias("valid_records"),
         F.count_distinct(F.col("_product")).alias("unique_products"),
-        total_in_cents(F.col("_amount")).alias("_cents"),
-        F.bool_or(F.col("_overflow")).alias("_any_overflow"),
+        total_in_cents(F.col("_units"), F.col("_long")).alias("_cents"),
+        F.bool_or(valid & F.col("_units").isNull() & F.col("_long").isNull()).alias("_any_overflow"),
     ).select(
         "file_id",
         "data_lines",

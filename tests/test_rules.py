@@ -276,6 +276,7 @@ def test_amounts_keep_every_written_digit(spark):
         ("0.00005", "1000000", "0", 50.0, 50.0), ("1.23456", "1000", "0", 1234.56, 1234.56), ("0.00001", "1000000", "0", 10.0, 10.0),
         ("1e20", "100000", "0", 1e25, 1e25), ("10", "3", "12.5", 30.0, 26.25), ("10", "3", "1e1", 30.0, 27.0),
         ("19.99USD", "2", "100", 39.98, 0.0), ("1e30", "1000000000", "0", None, None), ("2.5e-3", "2", "50.00", 0.005, 0.0025),
+        ("12.5" + "0" * 45, "2", "0", 25.0, 25.0), ("1e-7", "30000000", "0.00001", 3.0, 2.9999997), ("123456789.12345", "9000000000000000000", "0", 1.11111110211105e27, 1.11111110211105e27),
     ]
     rows = [(i, 2, f"2025-01-01,p,c,{p},{q},{d}") for i, (p, q, d, _, _) in enumerate(cases)]
     lines = spark.createDataFrame(rows, "file_id long, line_no long, line string")
