@@ -33,6 +33,8 @@ COUNT_BYTES = 8 << 20
 #: Words of one transducer, and bytes of transducers sent to the tasks at a time.  A vocabulary beyond that is counted in several passes.
 SLICE_WORDS = 1 << 18
 PASS_BYTES = 128 << 20
+#: A task passes its counts on once it holds so many.
+TALLY_ROWS = 1 << 20
 #: Places compared in one group: it holds so many counts for each source of a language.
 PLACES = 2048
 MOST_WORDS = 200
@@ -119,6 +121,47 @@ def _passes(built: DataFrame) -> Iterator[list[tuple[str, int, bytes]]]:
             total += row["size"]
 
 
+class _Tally:
+    """Occurrences per source and place of one transducer's words, as far as a task has counted them."""
+
+    def __init__(self, lang: str, first: int):
+        self.lang, self.first, self.size, self.parts = lang, first, 0, {}
+
+    def add(self, place: np.ndarray, source: np.ndarray, names: list[str]) -> None:
+        hit = place >= 0
+        width = int(place.max(initial=-1)) + 1
+        keys = source[hit] * width + place[hit]
+        # Counting into a table is faster than sorting, as long as the table is not much larger than the block.
+        if len(names) * width <= 4 * len(keys):
+            n = np.bincount(keys)
+            keys = np.flatnonzero(n)
+            n = n[keys]
+        else:
+            keys, n = np.unique(keys, return_counts=True)
+        bounds = np.searchsorted(keys, np.arange(len(names) + 1) * width)
+        for i, name in enumerate(names):
+            if bounds[i] < bounds[i + 1]:
+                part = slice(bounds[i], bounds[i + 1])
+                self.parts.setdefault(name, []).append((keys[part] - i * width, n[part]))
+        self.size += len(keys)
+
+    def rows(self) -> pa.RecordBatch:
+        """What was counted since the last call: lang, source, place, n."""
+        names, places, counts = [], [], []
+        for name, parts in self.parts.items():
+            keys, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+            total = np.zeros(len(keys), dtype=np.int64)
+            np.add.at(total, inverse, np.concatenate([n for _, n in parts]))
+            names.append(np.full(len(keys), len(names)))
+            places.append(keys + self.first)
+            counts.append(total)
+        source = pa.array(list(self.parts), pa.string()).take(pa.array(np.concatenate(names)))
+        lang = pa.array([self.lang]).take(pa.array(np.zeros(len(source), dtype=np.int8)))
+        self.size, self.parts = 0, {}
+        return pa.RecordBatch.from_arrays([lang, source, pa.array(np.concatenate(places)), pa.array(np.concatenate(counts))],
+                                          names=["lang", "source", "place", "n"])
+
+
 def count_places(texts: DataFrame, built: DataFrame) -> DataFrame:
     """Streams all texts through the transducers: lang, source, place, n (how often that term occurs there)."""
     counts = None
@@ -126,24 +169,24 @@ def count_places(texts: DataFrame, built: DataFrame) -> DataFrame:
         sent = texts.sparkSession.sparkContext.broadcast(group)
 
         def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            loaded: dict[str, list[tuple[int, Transducer]]] = {}
+            tallies: dict[str, list[tuple[Transducer, _Tally]]] = {}
             for lang, first, packed in sent.value:
-                loaded.setdefault(lang, []).append((first, Transducer.from_bytes(packed)))
+                tallies.setdefault(lang, []).append((Transducer.from_bytes(packed), _Tally(lang, first)))
             for batch in batches:
                 (lang, langs), (source, sources) = _codes(batch.column("lang")), _codes(batch.column("source"))
+                names = sources.to_pylist()
                 for block in blocks(batch.column("text"), COUNT_BYTES):
                     found = terms_of(block)
                     rows = block.first + found.text
                     for code, name in enumerate(langs.to_pylist()):
                         mine = np.flatnonzero(lang[rows] == code)
-                        for first, words in loaded.get(name, []):
+                        for words, tally in tallies.get(name, []):
                             place = words.positions(found.data, found.offsets[mine], found.offsets[mine + 1])
-                            hit = place >= 0
-                            keys, n = np.unique(place[hit] * len(sources) + source[rows[mine[hit]]], return_counts=True)
-                            if len(keys):
-                                yield pa.RecordBatch.from_arrays(
-                                    [pa.array([name]).take(pa.array(np.zeros(len(keys), dtype=np.int8))), sources.take(pa.array(keys % len(sources))),
-                                     pa.array(keys // len(sources) + first), pa.array(n)], names=["lang", "source", "place", "n"])
+                            tally.add(place, source[rows[mine]], names)
+                            if tally.size > TALLY_ROWS:
+                                yield tally.rows()
+            for tally in (tally for group in tallies.values() for _, tally in group if tally.size):
+                yield tally.rows()
 
         part = texts.mapInArrow(count, "lang string, source string, place long, n long")
         counts = part if counts is None else counts.unionByName(part)

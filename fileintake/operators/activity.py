@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fileintake.functions import jsondoc as J
+from fileintake.functions.jsonreader import locate_json_error, shorten_json
 
 # JSON keys of the two arrays and of the activity flag.
 USERS_KEY = "usuarios"
@@ -23,9 +24,14 @@ ACTIVE_KEY = "activo"
 
 
 def _decoded(docs: DataFrame) -> DataFrame:
-    """Documents with their decoding state and arrays (hidden columns start with _)."""
-    doc = J.strict_json(F.col("body"))
-    d = docs.select("file_id", "body", doc.alias("_doc"))
+    """Documents with their decoding state and arrays (hidden columns start with _).
+
+    Only texts that Spark's decoder refuses are read in Python: good ones that are merely too deep or
+    hold too long numbers come back in a short form that has the same shape.
+    """
+    d = docs.select("file_id", "body", J.strict_json(F.col("body")).alias("_doc"))
+    d = d.withColumn("_short", shorten_json(F.when(F.col("_doc").isNull(), F.col("body"))))
+    d = d.withColumn("_doc", F.coalesce(F.col("_doc"), J.strict_json(F.col("_short"))))
     users_v = J.field(F.col("_doc"), USERS_KEY)
     sessions_v = J.field(F.col("_doc"), SESSIONS_KEY)
     root_is_object = J.type_of(F.col("_doc")) == F.lit("OBJECT")
@@ -41,7 +47,7 @@ def _decoded(docs: DataFrame) -> DataFrame:
     ok = F.col("state") == "ok"
     d = d.withColumn("_users", F.when(ok, F.coalesce(J.elements(users_v), empty)))
     d = d.withColumn("_sessions", F.when(ok, F.coalesce(J.elements(sessions_v), empty)))
-    d = d.withColumn("_root_keys", F.when(ok, F.array_sort(F.json_object_keys(F.col("body")))))
+    d = d.withColumn("_root_keys", F.when(ok, F.array_sort(F.json_object_keys(F.coalesce("_short", "body")))))
     return d
 
 
@@ -131,20 +137,6 @@ def activity_audit(docs: DataFrame) -> DataFrame:
 
 
 def activity_error_positions(docs: DataFrame) -> DataFrame:
-    """For documents that are not strict JSON: the decoder's message and where it failed.
-
-    Only the failing documents reach Python; a vectorised UDF runs Python's
-    strict decoder on them to locate the first error (character offset, line,
-    column).  Well-formed documents never leave the JVM.
-    """
-    from fileintake.functions.jsonerrors import locate_json_error
-
-    bad = _decoded(docs).filter(F.col("state") == "syntax_error").select("file_id", "body")
-    located = bad.withColumn("_e", locate_json_error(F.col("body")))
-    return located.select(
-        "file_id",
-        F.col("_e.message").alias("message"),
-        F.col("_e.position").alias("position"),
-        F.col("_e.line").alias("line"),
-        F.col("_e.column").alias("column"),
-    )
+    """For documents that are not strict JSON: what is wrong first, and where (character, line and column)."""
+    refused = docs.where(J.strict_json(F.col("body")).isNull()).select("file_id", locate_json_error(F.col("body")).alias("_e"))
+    return refused.select("file_id", "_e.message", "_e.position", "_e.line", "_e.column").where("message is not null")

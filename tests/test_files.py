@@ -76,4 +76,4 @@ def test_process_folder(spark, upload_dir):
     assert rows["gone.csv"].error_class == "missing"
     assert rows["big.csv@b"].valid_records == sum(1 for i in range(6000) if i % 7 > 0)
     report = folder_report(spark, [a]).first().report
-    assert "DETECTED ERRORS" in report and "docs.json" in report
+    assert "Failed files" in report and "docs.json" in report

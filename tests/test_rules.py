@@ -1,17 +1,22 @@
 """Rule cases on small tables built here, including odd rows."""
 
+import json
 import time
 from datetime import datetime, timezone
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fileintake.functions.jsonerrors import describe_error
+from fileintake.functions.jsonreader import describe_error, shortened
 from fileintake.functions.positions import global_positions, group_positions
 from fileintake.operators import activity, catalog, history, logs, reports, results, sales, timings
 from fileintake.plans import batch
 from fileintake.sources import Tables
 
+from plain_rules import _FAIL, strict_decode
+
 LINES = "file_id long, line_no long, line string"
 
 
@@ -125,6 +130,10 @@ JSON_CASES = [
     ("{'a':1}", "syntax_error", None, None, None, "syntax", "syntax"),
     ('{"a":1,}', "syntax_error", None, None, None, "syntax", "syntax"),
     ('{"a":1} // comment', "syntax_error", None, None, None, "syntax", "syntax"),
+    ('{"usuarios":[{"activo":%s},{"x":%s1%s}],"sesiones":[1]}' % ("7" * 5000, "[" * 1200, "]" * 1200), "ok", 2, 1, 1, None, None),
+    ('{"usuarios":[%s%s]}' % ("[" * 100_000, "]" * 100_000), "ok", 1, 0, 0, "shape", "shape"),
+    ("[" * 1200 + "]" * 1200, "shape_error", None, None, None, "shape", "shape"),
+    ('{"a":%s}' % ("[" * 1200 + "]" * 1199), "syntax_error", None, None, None, "syntax", "syntax"),
 ]
 
 
@@ -145,10 +154,22 @@ def test_activity_rules(spark):
     assert pos[7].position == 8 and pos[10].message
 
 
-def test_json_errors_of_extreme_documents():
-    assert describe_error('{"NaN": [1,\n NaN]}')["position"] == 13
-    assert describe_error("[" + "1" * 5000 + ",]")["position"] is not None
-    assert describe_error("[" * 100_000)["message"].startswith("Nested too deeply")
+def test_places_of_json_errors():
+    places = {'{"NaN": [1,\n NaN]}': 13, '{"a":1,"\\u0061":2}': 7, "[" + "1" * 5000 + ",]": 5002, "[" * 100_000: 100_000, "\ufeff{}": 0, "": 0,
+              "[01]": 2, '["a\tb"]': 1, '{"a" 1}': 5, "{,}": 1, "[1 2]": 3, "{} x": 3, "tru": 0, '{"a":1,}': 7}
+    assert {text: describe_error(text)["position"] for text in places} == places
+    assert (describe_error("[1,\n x]")["line"], describe_error("[1,\n x]")["column"]) == (2, 2)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.recursive(st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
+                    lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner)), st.integers(0, 60), st.sampled_from(',:]}["0\\ '))
+def test_reader_accepts_what_the_standard_decoder_does(value, at, mark):
+    """Also with one character replaced, which mostly breaks the text."""
+    text = json.dumps(value)
+    assert describe_error(text) is None and strict_decode(shortened(text)) is not _FAIL
+    broken = text[:at] + mark + text[at + 1:]
+    assert (describe_error(broken) is None) == (strict_decode(broken) is not _FAIL)
 
 
 @pytest.mark.parametrize("block", [1, 3, 1 << 20])
