@@ -119,9 +119,10 @@ def shorten_json(body: Column) -> Column:
 
 
 def locate_json_error(body: Column) -> Column:
-    """``describe_error`` of each text as a struct of NULLs when there is none; NULL reads as empty."""
+    """``describe_error`` of each text, as a struct of NULLs when there is none and for NULL."""
     def locate(texts: pd.Series) -> pd.DataFrame:
-        found = [describe_error(t or "") or {} for t in texts]
-        return pd.DataFrame(found, columns=["message", "position", "line", "column"]).astype({c: "Int64" for c in ("position", "line", "column")})
+        found = [(None if t is None else describe_error(t)) or {} for t in texts]
+        frame = pd.DataFrame(found, columns=["message", "position", "line", "column"])
+        return frame.astype({"message": object, **{c: "Int64" for c in ("position", "line", "column")}})
 
     return F.pandas_udf(locate, ERROR_SCHEMA)(body)

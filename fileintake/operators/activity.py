@@ -11,11 +11,12 @@ false, so ``0``, ``1``, ``"false"`` and ``"yes"`` are all active.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fileintake.functions import jsondoc as J
 from fileintake.functions.jsonreader import locate_json_error, shorten_json
+from fileintake.functions.pinning import with_pinned_columns
 
 # JSON keys of the two arrays and of the activity flag.
 USERS_KEY = "usuarios"
@@ -29,9 +30,9 @@ def _decoded(docs: DataFrame) -> DataFrame:
     Only texts that Spark's decoder refuses are read in Python: good ones that are merely too deep or
     hold too long numbers come back in a short form that has the same shape.
     """
-    d = docs.select("file_id", "body", J.strict_json(F.col("body")).alias("_doc"))
-    d = d.withColumn("_short", shorten_json(F.when(F.col("_doc").isNull(), F.col("body"))))
-    d = d.withColumn("_doc", F.coalesce(F.col("_doc"), J.strict_json(F.col("_short"))))
+    d = with_pinned_columns(docs.select("file_id", "body"), {"_parsed": J.strict_json(F.col("body"))})
+    d = d.withColumn("_short", shorten_json(F.when(F.col("_parsed").isNull(), F.col("body"))))
+    d = with_pinned_columns(d, {"_doc": F.coalesce(F.col("_parsed"), J.strict_json(F.col("_short")))})
     users_v = J.field(F.col("_doc"), USERS_KEY)
     sessions_v = J.field(F.col("_doc"), SESSIONS_KEY)
     root_is_object = J.type_of(F.col("_doc")) == F.lit("OBJECT")
@@ -45,8 +46,8 @@ def _decoded(docs: DataFrame) -> DataFrame:
     empty = F.array().cast("array<variant>")
     d = d.withColumn("state", state)
     ok = F.col("state") == "ok"
-    d = d.withColumn("_users", F.when(ok, F.coalesce(J.elements(users_v), empty)))
-    d = d.withColumn("_sessions", F.when(ok, F.coalesce(J.elements(sessions_v), empty)))
+    d = with_pinned_columns(d, {
+        "_users": F.when(ok, F.coalesce(J.elements(users_v), empty)), "_sessions": F.when(ok, F.coalesce(J.elements(sessions_v), empty))})
     d = d.withColumn("_root_keys", F.when(ok, F.array_sort(F.json_object_keys(F.coalesce("_short", "body")))))
     return d
 
@@ -136,7 +137,57 @@ def activity_audit(docs: DataFrame) -> DataFrame:
     )
 
 
+def _whole_number(v: Column) -> Column:
+    """The value of a JSON number without point or exponent that fits 64 bits, else NULL."""
+    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "long"))
+
+
+def _utc_time(v: Column) -> Column:
+    """A real time written YYYY-MM-DDTHH:MM:SSZ, else NULL."""
+    text = F.try_variant_get(v, "$", "string")
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"), text.try_cast("timestamp"))
+
+
+def user_rows(catalog: DataFrame, docs: DataFrame) -> DataFrame:
+    """One row per element of the two arrays of every good document that names a user by a whole number.
+
+    ``session`` tells sessions from registered users; only sessions have seconds, pages, actions and a start.
+    """
+    d = _decoded(docs.join(json_files(catalog), "file_id", "left_semi"))
+    d = d.filter((F.col("state") == "ok") & ~_has_element(("OBJECT", "VOID")))
+    users = F.transform("_users", lambda u: F.struct(_whole_number(J.field(u, "id")).alias("user_id"), F.lit(None).cast("variant").alias("session")))
+    sessions = F.transform("_sessions", lambda s: F.struct(_whole_number(J.field(s, "usuario_id")).alias("user_id"), s.alias("session")))
+    rows = d.select("file_id", F.inline(F.concat(users, sessions))).filter(F.col("user_id").isNotNull())
+    session = F.col("session")
+    return rows.select(
+        "file_id", "user_id", session.isNotNull().alias("session"),
+        *[F.coalesce(_whole_number(J.field(session, key)), F.lit(0)).alias(name) for key, name in (("duracion_segundos", "seconds"), ("paginas_visitadas", "pages"))],
+        F.coalesce(F.size(J.elements(J.field(session, "acciones"))), F.lit(0)).alias("actions"),
+        _utc_time(J.field(session, "inicio")).alias("start"),
+    )
+
+
+def user_activity(rows: DataFrame) -> DataFrame:
+    """Per user over all documents: registered or not, documents, sessions and what they add up to.
+
+    ``rows`` come from ``user_rows``.  They are combined per user and document first, so a very active user is no burden.
+    """
+    def exact(column: str) -> Column:
+        return F.sum(F.col(column).cast("decimal(38,0)")).cast("decimal(38,0)")
+
+    per_doc = rows.groupBy("user_id", "file_id").agg(
+        F.bool_or(~F.col("session")).alias("registered"), F.count_if("session").alias("sessions"),
+        exact("seconds").alias("total_seconds"), exact("pages").alias("total_pages"), F.sum("actions").alias("actions"),
+        F.max("start").alias("last_session"))
+    return per_doc.groupBy("user_id").agg(
+        F.bool_or("registered").alias("registered"), F.count(F.lit(1)).alias("documents"), F.sum("sessions").alias("sessions"),
+        exact("total_seconds").alias("total_seconds"), exact("total_pages").alias("total_pages"), F.sum("actions").alias("actions"),
+        F.max("last_session").alias("last_session"))
+
+
 def activity_error_positions(docs: DataFrame) -> DataFrame:
     """For documents that are not strict JSON: what is wrong first, and where (character, line and column)."""
-    refused = docs.where(J.strict_json(F.col("body")).isNull()).select("file_id", locate_json_error(F.col("body")).alias("_e"))
-    return refused.select("file_id", "_e.message", "_e.position", "_e.line", "_e.column").where("message is not null")
+    body = F.coalesce("body", F.lit(""))
+    refused = with_pinned_columns(docs.select("file_id", "body"), {"_refused": F.when(J.strict_json(body).isNull(), body)})
+    found = refused.select("file_id", locate_json_error(F.col("_refused")).alias("_e"))
+    return found.select("file_id", "_e.message", "_e.position", "_e.line", "_e.column").where("message is not null")

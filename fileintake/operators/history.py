@@ -1,8 +1,7 @@
 """The run history: validation, listing, paging, lookups, edits and statistics.
 
-History is a table with one row per stored run.  Changes never modify a table
-in place: every operator returns a new DataFrame, and the jobs in
-``fileintake.plans`` publish it as a new snapshot.
+History is a table with one row per stored run.  Updates and deletes give a new table;
+new runs are appended to a table of added records (``fileintake.plans.batch.add_records``).
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from fileintake.functions.numbers import int_div_round
 from fileintake.functions.positions import global_positions
 from fileintake.functions.text import extension_of, utrim
+from fileintake.operators.catalog import distinct_files
 
 # Run modes, and the statuses a stored run may carry.
 MODES = ("sequential", "parallel", "benchmark")
@@ -256,6 +256,16 @@ def history_stats(history: DataFrame) -> DataFrame:
     )
 
 
+def run_files(upload_files: DataFrame) -> DataFrame:
+    """Per run of the manifest: the time of its latest upload, cut to the second, and its file names in path order."""
+    files = distinct_files(upload_files, ["file_id", "run_id", "file_path", "file_name", "uploaded_at"])
+    names = F.array_sort(F.collect_list(F.struct("file_path", "file_id", "file_name")))
+    return files.groupBy("run_id").agg(
+        F.date_trunc("second", F.max("uploaded_at")).alias("timestamp"),
+        F.array_join(F.transform(names, lambda x: x["file_name"]), ", ").alias("files"),
+    )
+
+
 def run_records(
     upload_files: DataFrame,
     status: DataFrame,
@@ -272,17 +282,7 @@ def run_records(
     inserted_at and updated_at and defaults to that time, so a rerun builds the
     same records.
     """
-    from fileintake.operators.catalog import distinct_files
-
-    files = distinct_files(upload_files, ["file_id", "run_id", "file_path", "file_name", "uploaded_at"])
-    names = F.array_join(
-        F.transform(F.array_sort(F.collect_list(F.struct("file_path", "file_id", "file_name"))), lambda x: x["file_name"]),
-        ", ",
-    )
-    runs = files.groupBy("run_id").agg(
-        F.date_trunc("second", F.max("uploaded_at")).alias("timestamp"), names.alias("files")
-    )
-    j = runs.join(status, "run_id", "left").join(reports, "run_id", "left")
+    j = run_files(upload_files).join(status, "run_id", "left").join(reports, "run_id", "left")
     stamp = F.lit(now) if now is not None else F.col("timestamp")
     run_status = F.lit("success") if mode == "benchmark" else F.col("status")
     return j.select(
@@ -299,7 +299,24 @@ def run_records(
     )
 
 
-def history_append(history: DataFrame, records: DataFrame) -> DataFrame:
-    """The history plus the records whose id it does not hold yet; appending twice adds nothing."""
-    new = records.join(history.select("id"), "id", "left_anti")
-    return history.select(*HISTORY_COLUMNS).unionByName(new.select(*HISTORY_COLUMNS))
+def timed_records(upload_files: DataFrame, timings: DataFrame, status: DataFrame, reports: DataFrame) -> DataFrame:
+    """One history record per timed run of the manifest, with its two durations when it was a comparison.
+
+    ``timings`` is (run_id, mode, started_at, total_ms, sequential_ms, parallel_ms).  A record's time is the end of its run.
+    """
+    end = F.timestamp_micros(F.unix_micros("started_at") + F.col("total_ms") * 1000)
+    j = timings.join(run_files(upload_files).drop("timestamp"), "run_id").join(status, "run_id", "left").join(reports, "run_id", "left")
+    return j.withColumn("timestamp", F.date_trunc("second", end)).select(
+        F.col("run_id").alias("id"),
+        "timestamp",
+        "files",
+        "mode",
+        F.col("total_ms").alias("total_time"),
+        F.col("report").alias("result"),
+        F.when(F.col("mode") == "benchmark", F.lit("success")).otherwise(F.col("status")).alias("status"),
+        F.lit(None).cast("string").alias("report_path"),
+        F.col("timestamp").alias("inserted_at"),
+        F.col("timestamp").alias("updated_at"),
+        "sequential_ms",
+        "parallel_ms",
+    )

@@ -110,6 +110,12 @@ def log_line_audit(log_lines: DataFrame) -> DataFrame:
     )
 
 
+def rejected_log_lines(log_lines: DataFrame) -> DataFrame:
+    """Malformed stored lines, copies included, with their message and an excerpt."""
+    return _checked(log_lines).filter(~F.col("is_valid")).select(
+        "file_id", "line_no", _message(F.col("line")).alias("message"), head(F.col("line"), 51).alias("excerpt"))
+
+
 def log_rejects(log_lines: DataFrame, line_audit: DataFrame | None = None) -> DataFrame:
     """Quarantine rows for malformed lines, numbered among each file's rejects.
 
@@ -120,10 +126,7 @@ def log_rejects(log_lines: DataFrame, line_audit: DataFrame | None = None) -> Da
     rejected lines written once to the shared folder.
     """
     if line_audit is None:
-        bad = _checked(log_lines).filter(~F.col("is_valid")).select(
-            "file_id", "line_no", _message(F.col("line")).alias("message"), head(F.col("line"), 51).alias("excerpt")
-        )
-        rejected = materialize(once_per_line(bad), "log_rejects")
+        rejected = materialize(once_per_line(rejected_log_lines(log_lines)), "log_rejects")
     else:
         rejected = line_audit.filter(~F.col("is_valid")).select("file_id", "line_no", "message", "excerpt")
     numbered = group_positions(rejected, ["file_id"], "line_no", "reject_no")

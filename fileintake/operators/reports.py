@@ -25,11 +25,12 @@ Stored reports use this layout (values are examples)::
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fileintake.functions.numbers import round_ratio
-from fileintake.functions.positions import group_positions
 from fileintake.functions.text import count_literal, utrim
 from fileintake.operators.history import listed_files
 from fileintake.operators.logs import LEVELS
@@ -139,6 +140,32 @@ def _sorted_join(block: Column, sep: str, *keys: str) -> Column:
     return F.array_join(F.transform(items, lambda x: x["_b"]), sep)
 
 
+def _stored_text(mode: Column, ms: Column) -> Column:
+    """The stored report of a run from its counts (_n, _s) and joined blocks (_blocks)."""
+    word = F.upper(mode)
+    for name, printed in MODE_WORDS.items():
+        word = F.when(mode == name, F.lit(printed)).otherwise(word)
+    return F.concat(
+        F.lit(f"{BANNER}\nMODO: "), word, F.lit(f"\n{BANNER}\n\n⏱️  Tiempo total: "), ms,
+        F.lit(" ms\n✅ Exitosos: "), _s("_s"),
+        F.lit("\n❌ Errores:   "), _s(F.col("_n") - F.col("_s")),
+        F.lit("\n\nResultados por archivo:\n"), F.col("_blocks"), F.lit("\n"),
+    )
+
+
+def _stored_blocks(graded: DataFrame) -> DataFrame:
+    return graded.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("status") == "success").alias("_s"),
+        _sorted_join(stored_block(), "\n\n", "file_path", "file_id").alias("_blocks"),
+    )
+
+
+def timed_run_reports(graded: DataFrame, timings: DataFrame) -> DataFrame:
+    """The stored report of each timed run (run_id, mode, total_ms): (run_id, report)."""
+    timed = timings.select("run_id", "mode", "total_ms").join(_stored_blocks(graded), "run_id")
+    return timed.select("run_id", _stored_text(F.col("mode"), _s("total_ms")).alias("report"))
+
+
 def run_reports(graded: DataFrame, layout: str = "stored", mode: str = "parallel", total_time: int | None = None) -> DataFrame:
     """One text report per run from its graded file results: (run_id, report).
 
@@ -147,20 +174,8 @@ def run_reports(graded: DataFrame, layout: str = "stored", mode: str = "parallel
     Blocks are ordered by file path, then file id.
     """
     ms = F.lit("" if total_time is None else str(total_time))
-    succ = F.count_if(F.col("status") == "success")
     if layout == "stored":
-        agg = graded.groupBy("run_id").agg(
-            F.count(F.lit(1)).alias("_n"), succ.alias("_s"),
-            _sorted_join(stored_block(), "\n\n", "file_path", "file_id").alias("_blocks"),
-        )
-        word = MODE_WORDS.get(mode, mode.upper())
-        text = F.concat(
-            F.lit(f"{BANNER}\nMODO: {word}\n{BANNER}\n\n⏱️  Tiempo total: "), ms,
-            F.lit(" ms\n✅ Exitosos: "), _s("_s"),
-            F.lit("\n❌ Errores:   "), _s(F.col("_n") - F.col("_s")),
-            F.lit("\n\nResultados por archivo:\n"), F.col("_blocks"), F.lit("\n"),
-        )
-        return agg.select("run_id", text.alias("report"))
+        return _stored_blocks(graded).select("run_id", _stored_text(F.lit(mode), ms).alias("report"))
     if layout != "folder":
         raise ValueError(f"layout must be 'stored' or 'folder', not {layout!r}")
     type_rank = F.when(F.col("file_type") == "csv", 1).when(F.col("file_type") == "json", 2).when(
@@ -196,12 +211,14 @@ def run_reports(graded: DataFrame, layout: str = "stored", mode: str = "parallel
     return agg.select("run_id", text.alias("report"))
 
 
-def _capped(rejects: DataFrame, cap: int, number_col: str | None) -> DataFrame:
-    """The first ``cap`` rejects of each file, joined in line order: (file_id, _rejects)."""
-    if number_col is None:
-        rejects = group_positions(rejects, ["file_id"], "line_no", "_nth")
-        number_col = "_nth"
-    first = rejects.filter(F.col(number_col) <= cap)
+def _capped(rejects: DataFrame, cap: int) -> DataFrame:
+    """The first ``cap`` rejects of each file, joined in line order: (file_id, _rejects).
+
+    ``rejects`` may hold copies.  Equal lines share a rank, so each task passes on no more than the first ``cap``
+    lines of a file, and copies are removed from these few.
+    """
+    rank = F.dense_rank().over(Window.partitionBy("file_id").orderBy("line_no"))
+    first = rejects.withColumn("_rank", rank).filter(F.col("_rank") <= cap).drop("_rank").distinct()
     item = F.concat(F.lit("  "), F.col("line_no").cast("string"), F.lit(": "), _s("message"), F.lit("\n     "), _s("excerpt"))
     return first.groupBy("file_id").agg(_sorted_join(item, "\n", "line_no").alias("_rejects"))
 
@@ -221,11 +238,13 @@ def audit_reports(
     log_quality: DataFrame,
     log_rejects: DataFrame,
     activity_audit: DataFrame,
+    json_errors: DataFrame,
     cap: int = 20,
 ) -> DataFrame:
     """One text per audited file: statistics, the first ``cap`` rejects in line order, a recommendation.
 
-    The full quarantine stays in the reject tables; the cap only bounds the text.
+    The full quarantine stays in the reject tables; the cap only bounds the text.  ``json_errors`` says what is
+    wrong with documents that are no JSON, and where (``activity_error_positions``).
     """
     names = catalog.select("file_id", "file_name")
     rejected = F.when(F.col("_rejects").isNotNull(), F.concat(F.lit("\nRejected lines\n"), F.col("_rejects")))
@@ -241,13 +260,13 @@ def audit_reports(
             text = F.when(condition, F.lit(ADVICE[key])).otherwise(text)
         return F.concat(F.lit("\nAdvice: "), text, F.lit("\n"))
 
-    sq = sales_quality.join(names, "file_id").join(_capped(sales_rejects, cap, None), "file_id", "left")
+    sq = sales_quality.join(names, "file_id").join(_capped(sales_rejects, cap), "file_id", "left")
     csv_text = _lines(
         *_report_head("sales file"),
         F.concat(_s("total_lines"), F.lit(" lines, "), _s("blank_lines"), F.lit(" of them blank")), *figures,
         rejected, more, advice("csv_ok", (F.col("invalid_lines") > 0, "csv_bad")),
     )
-    lq = log_quality.join(names, "file_id").join(_capped(log_rejects, cap, "reject_no"), "file_id", "left")
+    lq = log_quality.join(names, "file_id").join(_capped(log_rejects, cap), "file_id", "left")
     levels = [F.concat(F.lit(f"{lv} "), _s(f"n_{lv.lower()}")) for lv in LEVELS]
     log_text = _lines(
         *_report_head("log"),
@@ -255,14 +274,15 @@ def audit_reports(
         F.concat(F.lit("By level: "), F.concat_ws(", ", *levels)),
         rejected, more, advice("log_ok", (F.col("total_lines") == 0, "log_empty"), (F.col("invalid_lines") > 0, "log_bad")),
     )
-    aa = activity_audit.join(names, "file_id")
+    aa = activity_audit.join(names, "file_id").join(json_errors, "file_id", "left")
+    place = F.concat(F.lit(": "), F.col("message"), F.lit(" (line "), _s("line"), F.lit(", column "), _s("column"), F.lit(")"))
     good_doc = _lines(
         F.concat(F.lit("Keys: "), F.array_join("root_keys", ", ")),
         F.concat(_s("users"), F.lit(" users, "), _s("active_users"), F.lit(" active; "), _s("sessions"), F.lit(" sessions")),
     )
     json_text = _lines(
         *_report_head("activity file"),
-        F.when(F.col("state") == "success", good_doc).otherwise(F.concat(F.lit("Fault: "), _s("error_class"))),
+        F.when(F.col("state") == "success", good_doc).otherwise(F.concat(F.lit("Fault: "), _s("error_class"), _s(place))),
         advice("json_ok", (F.col("error_class") == "syntax", "json_syntax"), (F.col("error_class") == "shape", "json_shape")),
     )
     return (
@@ -272,31 +292,70 @@ def audit_reports(
     )
 
 
-def comparison_reports(timings: DataFrame, runs: DataFrame) -> DataFrame:
-    """One text per timing pair and per pair of runs: (kind, pair_id, report)."""
-    faster = (
-        F.when(F.col("winner") == "parallel", F.lit("Parallel is faster"))
-        .when(F.col("winner") == "sequential", F.lit("Sequential is faster"))
-        .otherwise(F.lit("Same performance"))
+def audit_run_reports(
+    catalog: DataFrame, sales_quality: DataFrame, activity_audit: DataFrame, log_quality: DataFrame
+) -> DataFrame:
+    """The audit of each run as one text in the layout of stored reports: (run_id, files, successes, errors, report).
+
+    Files that could not be audited are errors with a reason.  Partial files count as errors too.
+    """
+    def block(kind: str, *lines: tuple[str, Column]) -> Column:
+        outcome = F.when(F.col("state") == "success", F.lit(STATUS_WORDS["success"])).otherwise(F.lit(STATUS_WORDS["error"]))
+        return _lines(
+            F.concat(F.lit("["), _s("file_name"), F.lit(f"] - {kind}")), F.lit(RULE), F.concat(F.lit("• Estado: "), outcome),
+            *[F.concat(F.lit(label), value) for label, value in lines])
+
+    def figure(name: str) -> Column:
+        return F.coalesce(F.col(name).cast("string"), F.lit("0"))
+
+    files = catalog.select("run_id", "file_id", "file_path", "file_name", "file_type", "problem")
+    audited = [
+        (sales_quality, block(
+            "CSV", ("• Registros válidos: ", figure("valid_lines")), ("• Registros inválidos: ", figure("invalid_lines")),
+            ("• Total líneas: ", figure("total_lines")), ("• Éxito: ", F.concat(figure("valid_pct"), F.lit("%"))))),
+        (activity_audit, block(
+            "JSON", ("• Total usuarios: ", figure("users")), ("• Usuarios activos: ", figure("active_users")), ("• Total sesiones: ", figure("sessions")))),
+        (log_quality, block(
+            "LOG", ("• Líneas válidas: ", figure("valid_lines")), ("• Líneas inválidas: ", figure("invalid_lines")), ("• Total líneas: ", figure("total_lines")),
+            *[(f"    {level}: ", figure(f"n_{level.lower()}")) for level in LEVELS])),
+    ]
+    failed = files.filter(F.col("problem").isNotNull()).withColumn("state", F.lit("error"))
+    blocks = [failed.select("run_id", "file_path", "file_id", "state", block("ERROR", ("• Razón: ", _reason(F.col("problem")))).alias("_b"))]
+    blocks += [files.join(results, "file_id").select("run_id", "file_path", "file_id", "state", text.alias("_b")) for results, text in audited]
+    runs = reduce(DataFrame.unionByName, blocks).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("state") == "success").alias("successes"),
+        _sorted_join(F.col("_b"), "\n\n", "file_path", "file_id").alias("_blocks"))
+    errors = F.col("files") - F.col("successes")
+    return runs.select("run_id", "files", "successes", errors.alias("errors"), F.concat(
+        F.lit(f"{BANNER}\nAUDITORÍA\n{BANNER}\n\n✅ Exitosos: "), _s("successes"), F.lit("\n❌ Errores:   "), _s(errors),
+        F.lit("\n\nResultados por archivo:\n"), F.col("_blocks"), F.lit("\n")).alias("report"))
+
+
+def timing_text() -> Column:
+    """The report of one row of ``compare_timings`` that also holds both durations."""
+    verdict = (
+        F.when(F.col("winner") == "tie", F.lit("Both runs took equally long."))
+        .otherwise(F.concat(F.lit("The "), F.col("winner"), F.lit(" run ended "), _s(F.abs(F.col("difference_ms"))), F.lit(" ms earlier.")))
     )
-    t = timings.select(
-        F.lit("timing").alias("kind"),
-        "pair_id",
-        _lines(
-            F.lit("BENCHMARK RESULTS"), F.lit(DASHES),
-            F.concat(F.lit("Sequential Mode: "), _s("sequential_ms"), F.lit(" ms")),
-            F.concat(F.lit("Parallel Mode: "), _s("parallel_ms"), F.lit(" ms")),
-            F.lit(DASHES), faster,
-            F.concat(F.lit("Speedup: "), _s("speedup"), F.lit("x")),
-            F.concat(F.lit("Difference: "), _s(F.abs(F.col("difference_ms"))), F.lit(" ms")),
-            F.concat(F.lit("Percent faster: "), _s("percent_faster"), F.lit("%")),
-            F.concat(F.lit("Absolute difference: "), _s("abs_percent"), F.lit("%")),
-            F.concat(F.lit("Larger over smaller: "), _s("sym_ratio"), F.lit("x ("), _s("sym_percent"), F.lit("%)")),
-            F.when(F.col("recommend_parallel"), F.lit("Recommendation: use parallel mode"))
-            .when(F.col("parallel_advantage"), F.lit("Recommendation: parallel mode has a small advantage"))
-            .otherwise(F.lit("Recommendation: sequential mode is enough")),
-        ).alias("report"),
+    advice = (
+        F.when(F.col("recommend_parallel"), F.lit("Process such files side by side."))
+        .when(F.col("parallel_advantage"), F.lit("Processing such files side by side gains little."))
+        .otherwise(F.lit("Process such files one after the other."))
     )
+    return _lines(
+        F.lit("Two ways to process the same files"), F.lit(DASHES),
+        F.concat(F.lit("Sequential Mode: "), _s("sequential_ms"), F.lit(" ms")),
+        F.concat(F.lit("Parallel Mode: "), _s("parallel_ms"), F.lit(" ms")),
+        F.lit(DASHES), verdict,
+        F.concat(F.lit("Speed-up "), _s("speedup"), F.lit(", time saved "), _s("percent_faster"), F.lit("%, gap "), _s("abs_percent"), F.lit("%")),
+        F.concat(F.lit("Longer to shorter "), _s("sym_ratio"), F.lit(", gap of the longer "), _s("sym_percent"), F.lit("%")),
+        advice,
+    )
+
+
+def comparison_reports(timings: DataFrame, runs: DataFrame) -> DataFrame:
+    """One text per timing pair and per pair of runs: (kind, pair_id, report)."""
+    t = timings.select(F.lit("timing").alias("kind"), "pair_id", timing_text().alias("report"))
     r = runs.select(
         F.lit("runs").alias("kind"),
         F.col("pair_no").alias("pair_id"),
@@ -416,15 +475,12 @@ def report_outcomes(history: DataFrame) -> DataFrame:
     )
 
 
-def _after_first(text: Column, label: str) -> Column:
-    """The number right after the first occurrence of ``label`` (any case), as double."""
-    tail = F.regexp_extract(text, f"(?is){label}(.*)", 1)
-    num = F.regexp_extract(tail, r"^\s*([0-9][0-9.]*)", 1)
-    return F.when(num != F.lit(""), num.try_cast("double"))
-
+def _duration(text: Column, *labels: str) -> Column:
+    """The number behind the first label (any case) that has one; a text such as '.5' is none."""
+    def behind(label: str) -> Column:
+        return F.regexp_extract(text, rf"(?i){label}\s*([0-9]+(?:\.[0-9]+)?|\.)", 1).try_cast("double")
 
-def _duration(text: Column, english: str, spanish: str) -> Column:
-    return F.coalesce(_after_first(text, english), _after_first(text, spanish))
+    return F.coalesce(*map(behind, labels))
 
 
 def report_timings(history: DataFrame) -> DataFrame:

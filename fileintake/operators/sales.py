@@ -265,15 +265,18 @@ def _excerpt(line: Column) -> Column:
     return F.concat(head(line, 51), F.when(F.length(line) > 50, F.lit("...")).otherwise(F.lit("")))
 
 
+def rejected_sales_lines(csv_lines: DataFrame) -> DataFrame:
+    """Failing stored lines, copies included, with their joined messages and an excerpt."""
+    return _checked(csv_lines).filter(~F.col("is_valid")).select(
+        "file_id", "line_no", F.array_join("violations", ", ").alias("message"), _excerpt(F.col("line")).alias("excerpt"))
+
+
 def sales_rejects(csv_lines: DataFrame) -> DataFrame:
     """Quarantine rows: failing lines with physical line numbers, joined messages and an excerpt.
 
     Only failing lines, already reduced to message and excerpt, are deduplicated.
     """
-    c = _checked(csv_lines).filter(~F.col("is_valid"))
-    return once_per_line(
-        c.select("file_id", "line_no", F.array_join("violations", ", ").alias("message"), _excerpt(F.col("line")).alias("excerpt"))
-    )
+    return once_per_line(rejected_sales_lines(csv_lines))
 
 
 def sales_line_audit(csv_lines: DataFrame) -> DataFrame:

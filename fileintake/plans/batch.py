@@ -13,8 +13,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fileintake.operators import activity, catalog, history, logs, reports, results, sales, timings
-from fileintake.plans.store import SnapshotStore, publish
+from fileintake.operators import activity, catalog, duplicates, history, log_events, logs, reports, results, sales, timings
+from fileintake.operators.lines import once_per_line
+from fileintake.plans.store import add_new, publish, stored_rows
 from fileintake.session import fresh_dir
 from fileintake.sources import Tables
 
@@ -121,6 +122,45 @@ def activity_error_positions(spark: SparkSession, base: str) -> DataFrame:
     return activity.activity_error_positions(Tables(spark, base).activity_docs)
 
 
+def user_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's documents and sessions over all activity files."""
+    t = Tables(spark, base)
+    return activity.user_activity(activity.user_rows(_catalog(t), t.activity_docs))
+
+
+def log_error_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Which errors recur in the logs, where and since when."""
+    t = Tables(spark, base)
+    return log_events.log_error_groups(_catalog(t), t.log_lines)
+
+
+def duplicate_files(spark: SparkSession, base: str) -> DataFrame:
+    """Files whose whole content was uploaded before."""
+    t = Tables(spark, base)
+    uploads = catalog.distinct_files(t.upload_files, ["file_id", "uploaded_at"])
+    return duplicates.duplicate_files(_catalog(t), uploads, duplicates.file_contents(t.csv_lines, t.log_lines, t.activity_docs))
+
+
+def audit_run_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Every rejected line of the supported sales and log files, with its run, file and reason."""
+    t = Tables(spark, base)
+    files = _catalog(t).filter(F.col("problem").isNull()).select("run_id", "file_id", "file_name", "file_type")
+    rejects = [
+        once_per_line(lines).withColumn("file_type", F.lit(kind))
+        for kind, lines in (("csv", sales.rejected_sales_lines(t.csv_lines)), ("log", logs.rejected_log_lines(t.log_lines)))
+    ]
+    return files.join(rejects[0].unionByName(rejects[1]), ["file_id", "file_type"]).select(
+        "run_id", "file_id", "file_name", "file_type", "line_no", "message", "excerpt")
+
+
+def audit_run_reports(spark: SparkSession, base: str) -> DataFrame:
+    """The audit of each run as one text in the layout of stored reports."""
+    t = Tables(spark, base)
+    cat = _catalog(t)
+    documents = activity.activity_audit(activity.with_bodies(activity.json_files(cat), t.activity_docs))
+    return reports.audit_run_reports(cat, sales.sales_quality(cat, t.csv_lines), documents, logs.log_quality(cat, t.log_lines))
+
+
 # --- per-file results and runs ---------------------------------------------------
 
 def process_files(spark: SparkSession, base: str) -> DataFrame:
@@ -194,21 +234,17 @@ def history_lookup(spark: SparkSession, base: str) -> DataFrame:
     return history.history_lookup(t.run_history, t.history_edits.select(F.col("target_id").alias("id")))
 
 
-def _snapshots(spark: SparkSession, name: str) -> SnapshotStore:
-    return SnapshotStore(spark, fresh_dir(spark, name))
-
-
 def history_update(spark: SparkSession, base: str) -> DataFrame:
-    """Apply the valid update edits and publish the result as a new history snapshot."""
+    """The history after all valid update edits, written as a new table."""
     t = Tables(spark, base)
-    return _snapshots(spark, "history").commit(history.history_update(t.run_history, t.history_edits))
+    return publish(spark, history.history_update(t.run_history, t.history_edits), "history")
 
 
 def history_delete(spark: SparkSession, base: str, all: bool = False) -> DataFrame:
-    """Remove the runs named by delete edits (or all runs) and publish a new snapshot."""
+    """The history without the runs named by delete edits (or without any), written as a new table."""
     t = Tables(spark, base)
     new = history.history_delete(t.run_history, t.history_edits, all=all)
-    return _snapshots(spark, "history").commit(new).select("id", "timestamp", "mode", "status")
+    return publish(spark, new, "history").select("id", "timestamp", "mode", "status")
 
 
 def history_files(spark: SparkSession, base: str) -> DataFrame:
@@ -225,19 +261,32 @@ def new_run_records(
     return history.run_records(t.upload_files, status, texts, mode, **caller)
 
 
+def whole_history(t: Tables, added: str | None) -> DataFrame:
+    """The folder's ``run_history`` with the records stored in ``added``."""
+    first = t.run_history
+    return first.unionByName(stored_rows(t.spark, added, first.schema).select(first.columns)) if added else first
+
+
+def add_records(t: Tables, records: DataFrame, added: str) -> DataFrame:
+    """Append the records of runs that the history lacks to the table ``added``, by month; returns the whole history.
+
+    Only new records are written, however long the history is.  Adding a run twice changes nothing.
+    """
+    new = records.select(*history.HISTORY_COLUMNS).join(t.run_history.select("id"), "id", "left_anti")
+    add_new(new.withColumn("month", F.date_format("timestamp", "yyyy-MM")), added, ["id"], ["month"])
+    return whole_history(t, added)
+
+
 def history_append(
     spark: SparkSession, base: str, mode: str = "parallel", history_root: str | None = None, **caller
 ) -> DataFrame:
-    """Fold each new run of the manifest into a record, append it and publish the snapshot.
+    """Fold each new run of the manifest into a record and append it; returns the whole history.
 
-    ``history_root`` names the snapshot store that holds the history; while it is empty, the
-    folder's ``run_history`` is the history so far.  ``caller`` gives total_time, report_path and now.
+    ``history_root`` is the table of records added to the folder's ``run_history`` so far; by default a new
+    one.  ``caller`` gives total_time, report_path and now.
     """
     t = Tables(spark, base)
-    store = SnapshotStore(spark, history_root) if history_root else _snapshots(spark, "history")
-    current = store.current(initial=t.run_history)
-    records = new_run_records(t, _graded(t), mode, **caller)
-    return store.commit(history.history_append(current, records))
+    return add_records(t, new_run_records(t, _graded(t), mode, **caller), history_root or fresh_dir(spark, "history"))
 
 
 # --- reports -----------------------------------------------------------------------
@@ -255,10 +304,11 @@ def audit_texts(t: Tables, cap: int = 20) -> DataFrame:
     return reports.audit_reports(
         cat,
         sales.sales_quality(cat, t.csv_lines),
-        sales.sales_rejects(t.csv_lines),
+        sales.rejected_sales_lines(t.csv_lines),
         logs.log_quality(cat, t.log_lines),
-        logs.log_rejects(t.log_lines),
+        logs.rejected_log_lines(t.log_lines),
         activity.activity_audit(activity.with_bodies(activity.json_files(cat), t.activity_docs)),
+        activity.activity_error_positions(activity.with_bodies(activity.json_files(cat), t.activity_docs)),
         cap,
     )
 

@@ -6,8 +6,10 @@
 * ``audit_run``: check every line once into a narrow per-line audit table per
   file type, then store both quarantine tables, the data-quality profiles and
   the per-file audit reports from those tables.
+* ``finalize_runs``: add every timed run to the history, with its report.
+* ``sales_ledger``: add the valid sales of all files to one table by month, and sum it up.
 * ``history_apply_edits``: apply all requested updates and deletes in order and
-  publish the new history snapshot.
+  write the new history.
 * ``report_backfill``: mine every stored report into a typed table.
 
 Outputs go to folders under ``<shared>/fileintake/`` where ``<shared>`` is the
@@ -23,10 +25,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fileintake.operators import activity, catalog, history, logs, reports, results, sales
-from fileintake.plans.batch import new_run_records
-from fileintake.plans.store import SnapshotStore, write_table
-from fileintake.session import fresh_dir
+from fileintake.operators import activity, catalog, history, ledger, logs, reports, results, sales, timings
+from fileintake.plans.batch import add_records, new_run_records, whole_history
+from fileintake.plans.store import add_new, publish, write_table
+from fileintake.session import fresh_dir, materialize
 from fileintake.sources import Tables
 
 
@@ -53,8 +55,7 @@ def intake_run(
 ) -> DataFrame:
     """The batch intake job; returns one row per run with its figures and status.
 
-    ``history_root`` names a snapshot store; when it holds no snapshot yet, the
-    folder's ``run_history`` table is the starting history.
+    ``history_root`` is the table of records added to the folder's ``run_history`` so far.
     """
     t = Tables(spark, base)
     out = _outputs(spark, "intake", out_dir)
@@ -64,10 +65,8 @@ def intake_run(
     write_table(results.graded_results(raw), out.path("file_results"))
     graded = spark.read.parquet(out.path("file_results"))
     write_table(reports.run_reports(graded, "stored", mode), out.path("run_reports"))
-    store = SnapshotStore(spark, history_root or out.path("history"))
-    current = store.current(initial=t.run_history)
     texts = spark.read.parquet(out.path("run_reports"))
-    store.commit(history.history_append(current, new_run_records(t, graded, mode, texts)))
+    add_records(t, new_run_records(t, graded, mode, texts), history_root or out.path("history"))
     figures = results.run_figures(graded)
     return figures.select("run_id", "files", "successes", "errors", "success_rate", "status")
 
@@ -92,7 +91,8 @@ def audit_run(spark: SparkSession, base: str, out_dir: str | None = None, cap: i
     write_table(aa, out.path("activity_audit"))
     sq, lq, aa = (spark.read.parquet(out.path(n)) for n in ("sales_quality", "log_quality", "activity_audit"))
     texts = reports.audit_reports(
-        cat, sq, spark.read.parquet(out.path("sales_rejects")), lq, spark.read.parquet(out.path("log_rejects")), aa, cap
+        cat, sq, spark.read.parquet(out.path("sales_rejects")), lq, spark.read.parquet(out.path("log_rejects")).drop("reject_no"), aa,
+        activity.activity_error_positions(activity.with_bodies(activity.json_files(cat), t.activity_docs)), cap
     )
     write_table(texts, out.path("audit_reports"))
     lines = ["valid_lines", "invalid_lines", "total_lines"]
@@ -104,12 +104,47 @@ def audit_run(spark: SparkSession, base: str, out_dir: str | None = None, cap: i
     return csv_rows.unionByName(log_rows).unionByName(json_rows)
 
 
+def finalize_runs(spark: SparkSession, base: str, history_root: str | None = None) -> DataFrame:
+    """Add every timed run that the history lacks; returns the added records with the durations of comparisons.
+
+    A ``benchmark`` run gets a report that compares its two durations, any other the report of its files.
+    ``history_root`` is the table of records added to the folder's ``run_history`` so far.
+    """
+    t = Tables(spark, base)
+    out, added = _outputs(spark, "finalize", None), history_root or fresh_dir(spark, "history")
+    stored = whole_history(t, added).select(F.col("id").alias("run_id"))
+    pairs = t.timing_pairs.select("pair_id", "sequential_ms", "parallel_ms")
+    compared = F.col("mode") == "benchmark"
+    timed = t.run_timings.join(stored, "run_id", "left_anti").join(pairs, "pair_id", "left").select(
+        "run_id", "mode", "started_at", "total_ms", *[F.when(compared, F.coalesce(c, F.lit(0))).alias(c) for c in ("sequential_ms", "parallel_ms")])
+    cat = catalog.file_catalog(t.upload_files).join(timed.filter(~compared).select("run_id"), "run_id", "left_semi")
+    write_table(results.graded_results(results.file_results(cat, t.csv_lines, t.log_lines, t.activity_docs)), out.path("file_results"))
+    graded = spark.read.parquet(out.path("file_results"))
+    comparisons = timed.filter(compared).withColumnRenamed("run_id", "pair_id")
+    comparisons = timings.compare_timings(comparisons).join(comparisons, "pair_id")
+    texts = reports.timed_run_reports(graded, timed).unionByName(comparisons.select(F.col("pair_id").alias("run_id"), reports.timing_text().alias("report")))
+    write_table(history.timed_records(t.upload_files, timed, results.run_status(graded), texts), out.path("records"))
+    records = spark.read.parquet(out.path("records"))
+    add_records(t, records, added)
+    return records.select("id", "timestamp", "files", "mode", "total_time", "status", "sequential_ms", "parallel_ms", "result")
+
+
+def sales_ledger(spark: SparkSession, base: str, ledger_root: str | None = None) -> DataFrame:
+    """Add the valid sales of all files to the ledger; returns revenue by month and category.
+
+    The ledger is a table with a partition for each month.  Sales that it holds already are not added again.
+    """
+    t = Tables(spark, base)
+    valid = materialize(sales.valid_sales(t.csv_lines), "valid_sales")
+    entries = ledger.ledger_entries(catalog.file_catalog(t.upload_files), valid)
+    stored = add_new(entries, ledger_root or fresh_dir(spark, "ledger"), ledger.LEDGER_KEY, ["month"])
+    return ledger.revenue(stored, "month", "category")
+
+
 def history_apply_edits(spark: SparkSession, base: str, history_root: str | None = None) -> DataFrame:
-    """Apply all edits in order and publish the new snapshot (single writer)."""
+    """Apply all edits in order to the history, with the records in ``history_root``, and write it as a new table."""
     t = Tables(spark, base)
-    store = SnapshotStore(spark, history_root or fresh_dir(spark, "history"))
-    current = store.current(initial=t.run_history)
-    new = store.commit(history.history_apply_edits(current, t.history_edits))
+    new = publish(spark, history.history_apply_edits(whole_history(t, history_root), t.history_edits), "history")
     return new.select("id", "files", "mode", "total_time", "status", "report_path", "updated_at")
 
 

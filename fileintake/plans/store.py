@@ -1,36 +1,24 @@
-"""Writing tables and publishing snapshots on the cluster's shared file system.
+"""Writing tables to the cluster's shared file system, and adding rows to stored ones.
 
-A ``SnapshotStore`` keeps a table as numbered versions ``v=000001``,
-``v=000002``... under one root.  A write always goes to a new version folder;
-Spark's commit protocol writes ``_SUCCESS`` only when the whole job commits, so
-the current snapshot is the newest version holding that marker and a failed
-write leaves the previous snapshot in place.  A writer first claims its version
-by creating a file that must not exist yet, so two writers never share one.
-Writers should still take turns: one that starts while another is writing
-builds on the snapshot before it.
+Spark moves a job's files into the table only once all its tasks have ended, so a failed write
+leaves a table as it was.  Nothing is ever overwritten: changed tables go to new folders.
 """
 
 from __future__ import annotations
 
-import re
+from functools import reduce
+from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fileintake.session import fresh_dir
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet to a new path (never over an existing one)."""
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -40,53 +28,28 @@ def publish(spark: SparkSession, df: DataFrame, name: str, partition_by: list[st
     return spark.read.parquet(path)
 
 
-class SnapshotStore:
-    """Versioned snapshots of one table under ``root``."""
-
-    _VERSION = re.compile(r"^v=(\d+)$")
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+def stored_rows(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``; no rows while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    def _versions(self, folder: str, committed_only: bool = False) -> list[int]:
-        fs, root, jvm = _fs(self.spark, folder)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            m = self._VERSION.match(st.getPath().getName())
-            if not m:
-                continue
-            if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                continue
-            out.append(int(m.group(1)))
-        return sorted(out)
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
+def add_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> DataFrame:
+    """Append the rows of ``df`` whose ``keys`` the table at ``path`` does not hold yet; returns the whole table.
 
-    def current_version(self) -> int | None:
-        versions = self._versions(self.root, committed_only=True)
-        return versions[-1] if versions else None
-
-    def current(self, initial: DataFrame | None = None) -> DataFrame | None:
-        """The newest committed snapshot, or ``initial`` when nothing was committed yet."""
-        v = self.current_version()
-        return initial if v is None else self.spark.read.parquet(self.version_path(v))
-
-    def claim(self, version: int) -> None:
-        """Reserve a version for this writer; an error when another writer has it."""
-        fs, path, _ = _fs(self.spark, f"{self.root}/_claims/v={version:06d}")
-        fs.create(path, False).close()
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return it read back from storage.
-
-        The version number skips folders and claims of failed writes, which are never reused.
-        """
-        v = max(self._versions(self.root) + self._versions(f"{self.root}/_claims"), default=0) + 1
-        self.claim(v)
-        path = self.version_path(v)
-        write_table(df, path)
-        return self.spark.read.parquet(path)
+    Adding the same rows again adds nothing, also after a write that failed half-way.  NULL is a key
+    like any other.  Writers of one table must take turns.
+    """
+    spark = df.sparkSession
+    held = stored_rows(spark, path, df.schema).select(*[F.col(k).alias(f"_held_{k}") for k in keys])
+    same = reduce(and_, (df[k].eqNullSafe(held[f"_held_{k}"]) for k in keys))
+    new = df.join(held, same, "left_anti")
+    if partition_by:
+        # Spark cuts large partitions in pieces and packs small ones together.
+        new = new.hint("rebalance", *partition_by)
+    new.write.mode("append").parquet(path, partitionBy=partition_by)
+    return spark.read.schema(df.schema).parquet(path)

@@ -27,6 +27,7 @@ COLUMNS: dict[str, list[str]] = {
         "report_path", "files", "edited_at",
     ],
     "timing_pairs": ["pair_id", "sequential_ms", "parallel_ms", "measured_at"],
+    "run_timings": ["run_id", "mode", "started_at", "total_ms", "pair_id"],
 }
 
 

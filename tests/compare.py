@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "upload_files", "csv_lines", "log_lines", "activity_docs", "file_progress",
-    "run_history", "history_edits", "timing_pairs",
+    "run_history", "history_edits", "timing_pairs", "run_timings",
 ]
 
 

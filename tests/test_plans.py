@@ -6,8 +6,7 @@ import pytest
 
 from fileintake.plans import batch
 
-SKIP = {"latest_run_time", "new_run_records", "audit_texts"}
-PYTHON_ALLOWED = {"activity_error_positions"}
+SKIP = {"latest_run_time", "new_run_records", "audit_texts", "whole_history", "add_records"}
 QUERIES = sorted(
     n for n in dir(batch)
     if callable(getattr(batch, n)) and getattr(getattr(batch, n), "__module__", "") == batch.__name__
@@ -22,9 +21,12 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", QUERIES)
 def test_plan_shape(spark, data_dir, name):
     plan = _plan(getattr(batch, name)(spark, f"{data_dir}/sf0.001"))
-    if name not in PYTHON_ALLOWED:
-        assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", plan), plan
+    assert not re.search(r"BatchEvalPython|FlatMapGroupsInPandas|MapInPandas", plan), plan
     lines = plan.splitlines()
+    # Python only ever gets the activity documents that Spark's own decoder refuses.
+    for at, line in enumerate(lines):
+        if "ArrowEvalPython" in line:
+            assert re.search(r"isnull\(.* THEN .*body|\[locate\(_refused", line), plan
     for at, line in enumerate(lines):
         if re.search(r"\bWindow \[", line):
             spec = re.search(r"\], \[(.*?)\], \[", line)

@@ -1,50 +1,53 @@
-"""History snapshots: appends are repeatable, failed writes keep the old snapshot, reports export."""
-
-import tempfile
+"""Adding rows to stored tables: repeatable, without touching what is there, and safe when a write fails."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from fileintake.operators import history, reports
-from fileintake.plans import batch
-from fileintake.plans.store import SnapshotStore
+from fileintake.operators import reports
+from fileintake.plans import batch, jobs
+from fileintake.plans.store import add_new, stored_rows
 from fileintake.sources import Tables
 
 
-def test_append_twice_adds_nothing(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    t = Tables(spark, folder)
-    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="fileintake-hist-") + "/history")
-    graded = batch._graded(t)
-    records = batch.new_run_records(t, graded)
-    first = store.commit(history.history_append(store.current(initial=t.run_history), records))
-    second = store.commit(history.history_append(store.current(initial=t.run_history), records))
-    assert store.current_version() == 2
-    assert first.count() == second.count() == t.run_history.count() + records.count()
-    assert second.exceptAll(first).count() == 0
-    assert second.select("id").distinct().count() == second.count()
-
-
-def test_failed_write_keeps_snapshot(spark, data_dir):
-    t = Tables(spark, f"{data_dir}/sf0.01")
-    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="fileintake-hist-") + "/history")
-    store.commit(t.run_history)
-    broken = t.run_history.withColumn("total_time", (F.col("total_time") / F.lit(0)).cast("long"))
-    with pytest.raises(Exception):
-        store.commit(broken)
-    assert store.current_version() == 1
-    assert store.current().count() == t.run_history.count()
-    store.commit(t.run_history.limit(3))
-    assert store.current_version() == 3 and store.current().count() == 3
-
-
-def test_version_has_one_writer(spark):
-    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="fileintake-hist-") + "/history")
-    store.claim(1)
-    with pytest.raises(Exception, match="exists"):
-        store.claim(1)
-    store.commit(spark.range(2))
-    assert store.current_version() == 2
+def test_add_new_rows_only(spark, tmp_path):
+    path, schema = f"{tmp_path}/table", "k long, part string, v string"
+    first = spark.createDataFrame([(1, "a", "x"), (None, "a", "y"), (2, None, "z")], schema)
+    assert stored_rows(spark, path, schema).count() == 0
+    assert add_new(first, path, ["k"], ["part"]).count() == 3
+    before = set(tmp_path.rglob("*.parquet"))
+    more = spark.createDataFrame([(1, "a", "changed"), (None, "b", "again"), (3, "a", "new")], schema)
+    rows = {tuple(r) for r in add_new(more, path, ["k"], ["part"]).select("k", "part", "v").collect()}
+    assert rows == {(1, "a", "x"), (None, "a", "y"), (2, None, "z"), (3, "a", "new")}
+    assert before < set(tmp_path.rglob("*.parquet"))
+
+
+def test_failed_write_keeps_table(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    add_new(spark.range(5), path, ["id"])
+    broken = spark.range(5, 50, 1, 4).select(F.when(F.col("id") < 45, F.col("id")).otherwise(F.raise_error(F.lit("broken")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="broken"):
+        add_new(broken, path, ["id"])
+    assert stored_rows(spark, path, "id long").count() == 5
+
+
+def test_append_twice_adds_nothing(spark, data_dir, tmp_path):
+    folder, added = f"{data_dir}/sf0.01", f"{tmp_path}/added"
+    first = batch.history_append(spark, folder, history_root=added)
+    rows = {r.id: r.result for r in first.collect()}
+    files = set(tmp_path.rglob("*.parquet"))
+    second = batch.history_append(spark, folder, history_root=added, mode="sequential")
+    assert {r.id: r.result for r in second.collect()} == rows and second.count() == len(rows)
+    # The folder's history is not written again.
+    assert stored_rows(spark, added, "id long").count() == len(rows) - Tables(spark, folder).run_history.count()
+    assert {f for f in set(tmp_path.rglob("*.parquet")) - files if spark.read.parquet(str(f)).count()} == set()
+
+
+def test_edits_apply_to_added_records(spark, data_dir, tmp_path):
+    folder, added = f"{data_dir}/sf0.01", f"{tmp_path}/added"
+    n = batch.history_append(spark, folder, history_root=added).count()
+    edits = Tables(spark, folder).history_edits.filter("op = 'delete'").select(F.col("target_id").alias("id"))
+    gone = batch.whole_history(Tables(spark, folder), added).join(edits, "id", "left_semi").count()
+    assert jobs.history_apply_edits(spark, folder, added).count() == n - gone
 
 
 def test_export_reports(spark, data_dir):
