@@ -21,6 +21,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -175,17 +176,28 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Adds ``decoded``, the bytes that the ``ids`` of each row stand for."""
-    vocabulary = {i: token for token, i in read_ranks(rank_file).items()}
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    ranks = read_ranks(rank_file)
+    tokens: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+
+    def join(vocabulary: pa.Array, lists: pa.ListArray) -> pa.Array:
+        """The tokens' bytes, copied one after the other; the lists' bounds then cut them into texts."""
+        taken = vocabulary.take(lists.flatten())
+        if taken.null_count:
+            raise ValueError("An id stands for no token")
+        _, offsets, data = taken.buffers()
+        bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
+        ends = np.frombuffer(offsets, dtype=np.int32)[taken.offset:][bounds] if len(taken) else np.zeros(len(bounds), dtype=np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(np.ascontiguousarray(ends, dtype=np.int32)), data or pa.py_buffer(b"")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        vocabulary = pa.array(shared.value, pa.binary())
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in part.column(1)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(texts, type=pa.binary())], names=["doc_id", "ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), join(vocabulary, part.column(1))], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from fileintake.llm.textbytes import Block, blocks
 
-#: Bounds of the sample that a language is learned from: documents, and characters of each.
+#: Bounds of the sample that a language is learned from: documents, and characters of each, in pieces from all over it.
 SAMPLE_DOCUMENTS = 64
 SAMPLE_CHARACTERS = 400
+SAMPLE_PIECES = 4
 
 STRIP = 256
 
@@ -141,11 +142,19 @@ class Parser:
         return out * self.scale
 
 
+def spread(text: Column, characters: int, pieces: int = SAMPLE_PIECES) -> Column:
+    """A short text whole; of a longer one equal pieces from its beginning to its end."""
+    size = characters // pieces
+    gap = F.length(text) - size
+    cut = [F.substring(text, (gap * i / (pieces - 1)).cast("int") + 1, F.lit(size)) for i in range(pieces)]
+    return F.when(F.length(text) <= characters, text).otherwise(F.concat_ws(" ", *cut))
+
+
 def collect_samples(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> dict[str, bytes]:
     """Sample text per language from rows (doc_id, text, lang): a bounded, repeatable choice."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "piece")
     pieces = labelled.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}")).select(
-        "lang", "doc_id", F.substring("text", 1, characters).alias("piece"))
+        "lang", "doc_id", spread(F.col("text"), characters).alias("piece"))
     rows = pieces.withColumn("n", F.row_number().over(order)).where(F.col("n") <= documents).orderBy("lang", "n").collect()
     texts: dict[str, list[str]] = {}
     for row in rows:

@@ -78,7 +78,7 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 17, keep:
 
     slices = keyed.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")))
-    targets = targets.withColumn("epochs", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)).cast("long"))
+    targets = targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long"))
     targets = targets.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
     ahead = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("before", F.coalesce(F.sum("slice_size").over(ahead), F.lit(0)))

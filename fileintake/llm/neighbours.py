@@ -5,7 +5,9 @@ largest inner product is the smallest distance.  Each hash table cuts the sphere
 buckets by a few random projections.  A query starts in its own buckets; the distance of
 the neighbours found there tells how likely a neighbour is to lie in each other
 bucket, and it visits them in the order of that chance until enough of it is
-covered.  Candidates of all tables are merged and ranked by their exact inner product.
+covered.  Many tables with few visits each cost less than few tables searched thoroughly.
+Candidates of all tables are merged and ranked by their exact inner product; the second search
+passes on only those that beat what the first has found.
 
 Equal vectors are searched once.  Large buckets are split into blocks that are
 compared in separate tasks, so no bucket is cut short.
@@ -26,6 +28,9 @@ from pyspark.sql import functions as F
 from fileintake.session import materialize
 
 WIDTH = 2.0
+TABLES = 8
+#: A bucket's number has room for so many functions; enough for some 10**10 vectors.
+MOST_FUNCTIONS = 15
 #: Vectors of a bucket that are compared in one task.
 BLOCK_ROWS = 8192
 
@@ -41,7 +46,7 @@ class Tables:
     top_norm: float
 
     @classmethod
-    def draw(cls, dimensions: int, top_norm: float, functions: int, tables: int = 2, seed: int = 11) -> Tables:
+    def draw(cls, dimensions: int, top_norm: float, functions: int, tables: int = TABLES, seed: int = 11) -> Tables:
         random = np.random.default_rng(seed)
         return cls(random.standard_normal((tables, functions, dimensions + 1)), random.uniform(0, WIDTH, (tables, functions)), top_norm)
 
@@ -94,17 +99,18 @@ _HIT = pa.struct([("down", pa.float64()), ("vec_id", pa.int64())])
 
 
 def _compare(bucket: pa.Table, asked: pa.Table, keep: int) -> pa.Table:
-    """The best ``keep`` vectors of one block for every query that visits it."""
+    """The best ``keep`` vectors of one block for every query that visits it, if they reach the query's ``least`` score."""
     ids, base = bucket["vec_id"].to_numpy(), _matrix(bucket["vector"].combine_chunks())
-    queries, lists = _matrix(asked["vector"].combine_chunks()), []
+    queries, lists, wanted = _matrix(asked["vector"].combine_chunks()), [], asked["least"].to_numpy()
     for lo in range(0, len(queries), 256):
         part = queries[lo: lo + 256]
         rough = part @ base.T
         least = np.partition(rough, -keep, axis=1)[:, -keep] if keep < len(ids) else np.full(len(part), -np.inf)
-        for query, row, floor in zip(part, rough, least):
+        for query, row, floor in zip(part, rough, np.maximum(least, wanted[lo: lo + 256])):
             near = np.flatnonzero(row >= floor - 1e-9 * (1 + abs(floor)) if np.isfinite(floor) else np.ones(len(row), bool))
             exact = (base[near] * query).sum(axis=1)
             order = np.lexsort((ids[near], -exact))[:keep]
+            order = order[exact[order] >= floor - 1e-9 * (1 + abs(floor))] if np.isfinite(floor) else order
             lists.append([{"down": -s, "vec_id": i} for s, i in zip(exact[order].tolist(), ids[near][order].tolist())])
     return pa.table({"query": asked["query"], "hits": pa.array(lists, type=pa.list_(_HIT))})
 
@@ -134,7 +140,7 @@ def _visit(base: DataFrame, asked: DataFrame, keep: int) -> DataFrame:
         return _compare(bucket, visitors, keep)
 
     return left.select(*group, "vec_id", "vector").groupBy(group).cogroup(
-        right.select(*group, "query", "vector").groupBy(group)).applyInArrow(compare, f"query long, hits {HITS}")
+        right.select(*group, "query", "vector", "least").groupBy(group)).applyInArrow(compare, f"query long, hits {HITS}")
 
 
 def _merge(found: DataFrame, keep: int) -> DataFrame:
@@ -143,14 +149,14 @@ def _merge(found: DataFrame, keep: int) -> DataFrame:
     return lists.select("query", F.slice(F.array_sort(F.array_distinct("hits")), 1, keep).alias("hits"))
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 20, wanted: float = 0.85) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: str, k: int = 20, wanted: float = 0.3) -> DataFrame:
     """The ``k`` nearest vectors of every query: query_id, rank, vec_id, score.
 
     ``vectors`` has vec_id and embedding; ``is_query`` is a condition on vec_id that
     names the queries.  All other rows are candidates, nearest first, ties to the smaller
     vec_id.  Vectors that are null, zero, hold null or non-finite components, or have another
-    length than most take no part.  ``wanted`` is the chance per table, and there are two,
-    that a neighbour's bucket is visited.
+    length than most take no part.  Each of several equal vectors with different ids is a row of its own; rows
+    with equal ids too are answered once each.  ``wanted`` is the chance per table that a neighbour's bucket is visited.
     """
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     usable = vectors.where("vec_id is not null and embedding is not null").where(finite).where("exists(embedding, x -> x != 0)")
@@ -164,7 +170,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, wanted: float = 0.85
     base = materialize(usable.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1), "neighbours")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     total, top = base.agg(F.count(F.lit(1)), F.max(norm)).first()
-    functions = min(12, max(1, round(math.log2(max(total, 2) / 512) / 1.3)))
+    functions = min(MOST_FUNCTIONS, max(1, round(math.log2(max(total, 2) / 512) / 1.8)))
     tables = Tables.draw(common["n"], float(top) * (1 + 1e-12), functions)
     count = len(tables.directions)
 
@@ -176,7 +182,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, wanted: float = 0.85
                                                  names=["table", "bucket", "vec_id", "vector"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows (query, vector, distance): the probes for a distance, or the own bucket without one."""
+        """Rows (query, vector, distance, least): the probes for a distance, or the own bucket without one."""
         for batch in batches:
             where = tables.project(_matrix(batch.column(1)), True)
             distances = batch.column(2).to_numpy(zero_copy_only=False)
@@ -188,21 +194,23 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, wanted: float = 0.85
                 rows = np.repeat(np.arange(batch.num_rows), [len(x) for x in lists])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(rows), t, np.int32)), pa.array([b for x in lists for b in x], pa.int64()),
-                     batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows))],
-                    names=["table", "bucket", "query", "vector"])
+                     *(batch.column(c).take(pa.array(rows)) for c in ("query", "vector", "least"))],
+                    names=["table", "bucket", "query", "vector", "least"])
 
     kind = dict(usable.dtypes)["vector"]
     placed = base.select("vec_id", "vector").mapInArrow(place, f"table int, bucket long, vec_id long, vector {kind}")
     # One search per distinct vector that has a query; its smallest query id stands for it.
     searched = usable.where(is_query).groupBy("vector").agg(F.min("vec_id").alias("query")).select("query", "vector")
-    schema = f"table int, bucket long, query long, vector {kind}"
-    first = searched.withColumn("distance", F.lit(float("nan"))).mapInArrow(ask, schema)
+    schema = f"table int, bucket long, query long, vector {kind}, least double"
+    none = F.lit(float("-inf"))
+    first = searched.withColumns({"distance": F.lit(float("nan")), "least": none}).mapInArrow(ask, schema)
     near = materialize(_merge(_visit(placed, first, k + 1), k + 1), "neighbours")
     # The distance on the sphere follows from the score of the last hit; with too few hits it is that of unrelated vectors.
     reach = F.when(F.size("hits") > k, F.element_at("hits", -1)["down"]).otherwise(F.lit(0.0))
     scale = norm * F.lit(float(top))
     further = searched.join(near, "query", "left").select(
-        "query", "vector", F.sqrt(F.greatest(F.lit(0.0), 2 + 2 * F.coalesce(reach, F.lit(0.0)) / scale)).alias("distance"))
+        "query", "vector", F.sqrt(F.greatest(F.lit(0.0), 2 + 2 * F.coalesce(reach, F.lit(0.0)) / scale)).alias("distance"),
+        F.when(reach < 0, -reach).otherwise(none).alias("least"))
     more = _visit(placed, further.mapInArrow(ask, schema), k + 1)
     best = _merge(near.unionByName(more), k + 1)
     answers = best.join(searched, "query").select("vector", "hits").join(

@@ -18,15 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fileintake.llm.textbytes import Block, Words, blocks, mix, prefix_hash, span_hash, windows, words
+from fileintake.session import materialize
 
-#: Labelled rows that the classifier is fitted on, and characters read of each.
+#: Labelled documents that the classifier is fitted on at most, and bytes of their whole texts together.
 TRAINING_ROWS = 4000
-TRAINING_CHARACTERS = 20_000
+TRAINING_BYTES = 32 << 20
 
 #: A text is kept when the probability that it is good reaches this.
 KEEP_FROM = 0.5
 
 FEATURE_BITS = 18
+STEPS = 1 << 20
 _SIZE = 1 << FEATURE_BITS
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -96,16 +98,25 @@ def features(block: Block, found: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     for j in range(4):
         grams |= padded[j: j + len(grams)].astype(np.uint32) << np.uint32(8 * j)
     grams *= np.uint32(0x9E3779B1)
+    # A run that reaches into the next text is none: a text's score must not depend on its neighbours.
+    whole = np.ones(len(grams) + 1, dtype=bool)
+    starts, ends = block.offsets[:-1], block.offsets[1:]
+    for j in range(1, 4):
+        whole[np.where(ends > starts, np.maximum(ends - j, starts), len(grams))] = False
+    whole = whole[:-1]
     return [
         ((found.hashes >> shift).astype(np.int64), found.bounds),
         ((pairs >> shift).astype(np.int64) + _SIZE, np.concatenate([[0], np.cumsum(runs)])),
-        ((grams >> np.uint32(32 - FEATURE_BITS)).astype(np.int64) + 2 * _SIZE, block.offsets),
+        ((grams[whole] >> np.uint32(32 - FEATURE_BITS)).astype(np.int64) + 2 * _SIZE, np.concatenate([[0], np.cumsum(whole)])[block.offsets]),
     ]
 
 
 @dataclass
 class Model:
-    """Weights of the hashed features, and the sigmoid that turns a score into a probability."""
+    """Weights of the hashed features in steps of 1 / ``STEPS``, and the sigmoid that turns a score into a probability.
+
+    Sums of whole numbers are exact, whatever stands before a text in its block.
+    """
 
     weights: np.ndarray
     slope: float
@@ -114,7 +125,7 @@ class Model:
     def probability(self, block: Block, found: Words) -> np.ndarray:
         score = np.zeros(len(block))
         for slots, bounds in features(block, found):
-            score += _sums(self.weights[slots], bounds) / np.maximum(np.diff(bounds), 1)
+            score += _sums(self.weights[slots], bounds) / (np.maximum(np.diff(bounds), 1) * STEPS)
         return 1 / (1 + np.exp(-np.clip(self.slope * score + self.shift, -50, 50)))
 
 
@@ -167,7 +178,7 @@ def _descend(counts: list[Counts], good: np.ndarray, fitted: np.ndarray, steps:
             gradient += np.bincount(c.slots, c.shares * error[c.rows], 3 * _SIZE)
         seen += gradient * gradient
         weights += 2.0 * gradient / np.sqrt(seen)
-    return weights.astype(np.float32)
+    return np.rint(weights * STEPS).astype(np.int32)
 
 
 def train(texts: pa.ChunkedArray, good: np.ndarray, steps: int = 40) -> Model | None:
@@ -177,7 +188,7 @@ def train(texts: pa.ChunkedArray, good: np.ndarray, steps: int = 40) -> Model |
         return None
     counts = _count(texts)
     weights = _descend(counts, good, ~held, steps)
-    score = sum(c.score(weights, len(good)) for c in counts)[held]
+    score = sum(c.score(weights / STEPS, len(good)) for c in counts)[held]
     # The sigmoid: Newton steps with softened targets, so that a perfect split stays finite.
     target = np.where(good[held], 1 - 1 / (good[held].sum() + 2), 1 / ((~good[held]).sum() + 2))
     design = np.stack([score, np.ones(len(score))], axis=1)
@@ -189,13 +200,23 @@ def train(texts: pa.ChunkedArray, good: np.ndarray, steps: int = 40) -> Model |
     return Model(weights, float(fit[0]), float(fit[1]))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, characters: int = TRAINING_CHARACTERS) -> Model | None:
-    """Trains on at most ``rows`` labelled documents, chosen by the hash of their ids."""
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, size: int = TRAINING_BYTES) -> Model | None:
+    """Trains on whole texts of labelled documents, chosen by the hash of their ids.
+
+    At most ``rows`` are taken, and no more once their texts fill ``size`` bytes; a text that alone is longer is passed over.
+    Of rows with equal ids the smallest text counts.
+    """
     chosen = labels.where("quality is not null and doc_id is not null").select("doc_id", (F.col("quality") > 0).alias("good"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(rows)
     # At most ``rows`` ids, so the labelled side is small enough to send to every task.
-    joined = docs.where("text is not null").select("doc_id", F.substring("text", 1, characters).alias("text"))
-    found = joined.join(F.broadcast(chosen), "doc_id").toArrow()
+    joined = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    known = materialize(joined.groupBy("doc_id", "good").agg(F.min("text").alias("text")), "quality")
+    taken, total = [], 0
+    for row in known.select("doc_id", F.octet_length("text").alias("n")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").collect():
+        if total + row["n"] <= size:
+            taken.append(row["doc_id"])
+            total += row["n"]
+    found = known.where(F.col("doc_id").isin(taken)).toArrow()
     found = found.sort_by([(name, "ascending") for name in ("doc_id", "text", "good")])
     found = found.take(np.random.RandomState(7).permutation(len(found)))
     return train(found["text"], found["good"].to_numpy())

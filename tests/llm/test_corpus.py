@@ -182,3 +182,10 @@ def test_empty_tables(documents, spark):
     assert mixing.mix(none).count() == 0
     assert sharding.assign_shards(none, sharding.even_tree(4)).count() == 0
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true").count() == 0
+
+
+def test_mix_with_a_source_without_words(spark):
+    docs = spark.createDataFrame([(1, None, "empty"), (2, "", "empty"), (3, "a b c", "full"), (4, " \n", None)], "doc_id long, text string, source string")
+    rows = {r.doc_id: (r.source_size, r.target, r.taken) for r in mixing.mix(docs).collect()}
+    assert rows == {1: (0, 0.0, 0), 2: (0, 0.0, 0), 3: (3, 3.0, 3), 4: (0, 0.0, 0)}
+    assert mixing.mix(docs.where("source = 'empty'")).agg({"taken": "sum"}).first()[0] == 0
