@@ -11,12 +11,15 @@ false, so ``0``, ``1``, ``"false"`` and ``"yes"`` are all active.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fileintake.functions import jsondoc as J
 from fileintake.functions.jsonreader import locate_json_error, shorten_json
 from fileintake.functions.pinning import with_pinned_columns
+from fileintake.functions.text import utrim
 
 # JSON keys of the two arrays and of the activity flag.
 USERS_KEY = "usuarios"
@@ -148,13 +151,18 @@ def _utc_time(v: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"), text.try_cast("timestamp"))
 
 
+def _good_documents(catalog: DataFrame, docs: DataFrame) -> DataFrame:
+    """The decoded documents of supported JSON files that the metrics accept."""
+    d = _decoded(docs.join(json_files(catalog), "file_id", "left_semi"))
+    return d.filter((F.col("state") == "ok") & ~_has_element(("OBJECT", "VOID")))
+
+
 def user_rows(catalog: DataFrame, docs: DataFrame) -> DataFrame:
     """One row per element of the two arrays of every good document that names a user by a whole number.
 
     ``session`` tells sessions from registered users; only sessions have seconds, pages, actions and a start.
     """
-    d = _decoded(docs.join(json_files(catalog), "file_id", "left_semi"))
-    d = d.filter((F.col("state") == "ok") & ~_has_element(("OBJECT", "VOID")))
+    d = _good_documents(catalog, docs)
     users = F.transform("_users", lambda u: F.struct(_whole_number(J.field(u, "id")).alias("user_id"), F.lit(None).cast("variant").alias("session")))
     sessions = F.transform("_sessions", lambda s: F.struct(_whole_number(J.field(s, "usuario_id")).alias("user_id"), s.alias("session")))
     rows = d.select("file_id", F.inline(F.concat(users, sessions))).filter(F.col("user_id").isNotNull())
@@ -167,6 +175,21 @@ def user_rows(catalog: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def user_addresses(catalog: DataFrame, docs: DataFrame) -> DataFrame:
+    """One row per registered user and e-mail address over all good documents; a document's user without one has NULL.
+
+    Addresses are trimmed, and their letters A-Z made small.
+    """
+    def address(u: Column) -> Column:
+        email = J.field(u, "email")
+        return F.when(J.type_of(email) == "STRING", F.try_variant_get(email, "$", "string"))
+
+    users = F.transform("_users", lambda u: F.struct(_whole_number(J.field(u, "id")).alias("user_id"), address(u).alias("_email")))
+    rows = _good_documents(catalog, docs).select(F.inline(users)).filter(F.col("user_id").isNotNull())
+    small = F.translate(utrim(F.col("_email")), ascii_uppercase, ascii_lowercase)
+    return rows.select("user_id", F.nullif(small, F.lit("")).alias("address")).distinct()
+
+
 def user_activity(rows: DataFrame) -> DataFrame:
     """Per user over all documents: registered or not, documents, sessions and what they add up to.
 

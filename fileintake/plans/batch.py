@@ -13,10 +13,12 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fileintake.operators import activity, catalog, duplicates, history, log_events, logs, reports, results, sales, timings
+from fileintake.operators import (
+    activity, catalog, duplicates, history, identities, log_events, logs, parallelism, prices, reports, results, sales, timings,
+)
 from fileintake.operators.lines import once_per_line
 from fileintake.plans.store import add_new, publish, stored_rows
-from fileintake.session import fresh_dir
+from fileintake.session import fresh_dir, materialize
 from fileintake.sources import Tables
 
 
@@ -134,6 +136,26 @@ def log_error_groups(spark: SparkSession, base: str) -> DataFrame:
     return log_events.log_error_groups(_catalog(t), t.log_lines)
 
 
+def log_incidents(spark: SparkSession, base: str, gap: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """Stretches of time in which a component kept failing, over all log files."""
+    t = Tables(spark, base)
+    return log_events.log_incidents(_catalog(t), t.log_lines, gap)
+
+
+def user_identities(spark: SparkSession, base: str) -> DataFrame:
+    """Which user ids belong to one person, as they share e-mail addresses."""
+    t = Tables(spark, base)
+    return identities.user_identities(materialize(activity.user_addresses(_catalog(t), t.activity_docs), "addresses"))
+
+
+def sales_price_outliers(spark: SparkSession, base: str, factor: float = 10) -> DataFrame:
+    """Valid sales of supported CSV files whose price is far from the product's median."""
+    t = Tables(spark, base)
+    files = _catalog(t).filter((F.col("file_type") == "csv") & F.col("problem").isNull())
+    valid = sales.sales_valid(t.csv_lines).join(files, "file_id", "left_semi").select("file_id", "line_no", "product", "price")
+    return prices.price_outliers(materialize(valid, "prices"), factor)
+
+
 def duplicate_files(spark: SparkSession, base: str) -> DataFrame:
     """Files whose whole content was uploaded before."""
     t = Tables(spark, base)
@@ -186,6 +208,11 @@ def run_status(spark: SparkSession, base: str) -> DataFrame:
     return results.run_status(_graded(Tables(spark, base)))
 
 
+def run_parallelism(spark: SparkSession, base: str) -> DataFrame:
+    """What each run gained by processing its files side by side."""
+    return parallelism.run_parallelism(Tables(spark, base).file_progress)
+
+
 def compare_results(spark: SparkSession, base: str) -> DataFrame:
     return results.compare_results(results.run_summary(_graded(Tables(spark, base))))
 

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fileintake.operators import activity, catalog, history, ledger, logs, reports, results, sales, timings
+from fileintake.operators import activity, catalog, history, ledger, log_events, logs, overview, reports, results, sales, timings
 from fileintake.plans.batch import add_records, new_run_records, whole_history
 from fileintake.plans.store import add_new, publish, write_table
 from fileintake.session import fresh_dir, materialize
@@ -129,18 +129,30 @@ def finalize_runs(spark: SparkSession, base: str, history_root: str | None = Non
     return records.select("id", "timestamp", "files", "mode", "total_time", "status", "sequential_ms", "parallel_ms", "result")
 
 
+def _ledger_entries(t: Tables) -> DataFrame:
+    valid = materialize(sales.valid_sales(t.csv_lines), "valid_sales")
+    return ledger.ledger_entries(catalog.file_catalog(t.upload_files), valid)
+
+
 def sales_ledger(spark: SparkSession, base: str, ledger_root: str | None = None) -> DataFrame:
     """Add the valid sales of all files to the ledger; returns revenue by month and category.
 
     The ledger is a table with a partition for each month.  Sales that it holds already are not added again.
     """
-    t = Tables(spark, base)
-    valid = materialize(sales.valid_sales(t.csv_lines), "valid_sales")
-    entries = ledger.ledger_entries(catalog.file_catalog(t.upload_files), valid)
-    stored = add_new(entries, ledger_root or fresh_dir(spark, "ledger"), ledger.LEDGER_KEY, ["month"])
+    stored = add_new(_ledger_entries(Tables(spark, base)), ledger_root or fresh_dir(spark, "ledger"), ledger.LEDGER_KEY, ["month"])
     return ledger.revenue(stored, "month", "category")
 
 
+def daily_overview(spark: SparkSession, base: str) -> DataFrame:
+    """One row per UTC day: files and failures, sales and revenue, sessions and users, errors in the logs."""
+    t = Tables(spark, base)
+    cat = catalog.file_catalog(t.upload_files)
+    graded = results.graded_results(results.file_results(cat, t.csv_lines, t.log_lines, t.activity_docs))
+    uploads = catalog.distinct_files(t.upload_files, ["file_id", "uploaded_at"])
+    sessions = activity.user_rows(cat, t.activity_docs).filter("session").select("user_id", "start")
+    return overview.daily_overview(graded, uploads, _ledger_entries(t), sessions, log_events.timed_errors(cat, t.log_lines))
+
+
 def history_apply_edits(spark: SparkSession, base: str, history_root: str | None = None) -> DataFrame:
     """Apply all edits in order to the history, with the records in ``history_root``, and write it as a new table."""
     t = Tables(spark, base)
