@@ -24,7 +24,7 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fileintake.llm.counting import frequent_hashes, hash_filter, ids_of, in_filter
@@ -37,7 +37,7 @@ GRAM = 14
 TOGETHER = 20_000
 #: Parts that the documents with such a label are split into.
 SPREAD = 1024
-#: Suffixes that are sorted at once.
+#: Suffixes that are sorted at once, as a rule; never more than twice as many beside the distinct ones.
 CHUNK = 400_000
 
 
@@ -152,6 +152,34 @@ class Runs:
                                           names=["slice", "labels", "docs", "starts", "numbers", "bytes"])
 
 
+def _suffixes(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return np.lib.stride_tricks.sliding_window_view(text, LENGTH)[at]
+
+
+def _pieces(number: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts of runs, a bounded number at a time: run and place in it."""
+    ends = np.cumsum(number)
+    for low in range(0, int(ends[-1]), 2 * CHUNK):
+        at = np.arange(low, min(low + 2 * CHUNK, ends[-1]))
+        run = np.searchsorted(ends, at, side="right")
+        yield run, at - (ends - number)[run]
+
+
+def _firsts(text: np.ndarray, begins: np.ndarray, number: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs that are too many for one piece: each distinct string once, with its smallest document.
+
+    Texts that repeat themselves have very long runs of few strings.
+    """
+    strings, owners = np.zeros((0, LENGTH), np.uint8), np.zeros(0, np.int64)
+    if number.sum() > 2 * CHUNK:
+        for run, place in _pieces(number):
+            strings, owners = np.concatenate([strings, _suffixes(text, begins[run] + place)]), np.concatenate([owners, docs[run]])
+            order, kind = sort_suffixes(strings)
+            heads = np.flatnonzero(np.concatenate([[True], kind[1:] != kind[:-1]]))
+            strings, owners = strings[order[heads]], np.minimum.reduceat(owners[order], heads)
+    return strings, owners
+
+
 def _settle(rows: pa.Table, slices: int) -> pa.Table:
     """Sorts the suffixes of a slice: starts to remove, and for split labels the strings still open."""
     open_too = rows["slice"][0].as_py() >= slices
@@ -177,31 +205,26 @@ def _settle(rows: pa.Table, slices: int) -> pa.Table:
             end += 1
         runs = order[at:end]
         at = end
-        sizes = number[runs]
-        run = np.repeat(np.arange(len(runs)), sizes)
-        suffix = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[_ranges(begins[runs], sizes)]
-        sorted_at, kind = sort_suffixes(suffix)
-        owner = docs[runs][run]
-        heads = np.flatnonzero(np.concatenate([[True], kind[1:] != kind[:-1]]))
-        earliest = np.minimum.reduceat(owner[sorted_at], heads)[kind]
-        gone = np.zeros(len(run), dtype=bool)
-        gone[sorted_at] = owner[sorted_at] > earliest
-        start = _ranges(starts[runs], sizes)
-        # Neighbouring starts of a run are reported as one range.
-        new = gone.copy()
-        new[1:] &= ~gone[:-1] | (run[1:] != run[:-1])
-        last = gone.copy()
-        last[:-1] &= ~gone[1:] | (run[1:] != run[:-1])
-        out["doc_id"].append(owner[new])
-        out["start"].append(start[new])
-        out["stop"].append(start[last] + 1)
-        strings += [None] * int(new.sum())
-        if open_too:
-            left = np.flatnonzero(~gone)
-            out["doc_id"].append(owner[left])
-            out["start"].append(start[left])
-            out["stop"].append(start[left] + 1)
-            strings += [row.tobytes() for row in suffix[left]]
+        known = _firsts(text, begins[runs], number[runs], docs[runs])
+        for run, place in _pieces(number[runs]):
+            suffix = _suffixes(text, begins[runs][run] + place)
+            owner, start = docs[runs][run], starts[runs][run] + place
+            sorted_at, kind = sort_suffixes(np.concatenate([suffix, known[0]]))
+            heads = np.flatnonzero(np.concatenate([[True], kind[1:] != kind[:-1]]))
+            earliest = np.minimum.reduceat(np.concatenate([owner, known[1]])[sorted_at], heads)[kind]
+            class_of, first = np.empty_like(kind), np.empty_like(earliest)
+            class_of[sorted_at], first[sorted_at] = kind, earliest
+            gone = owner > first[: len(owner)]
+            # Neighbouring starts of a run are reported as one range.
+            for found, same in ((gone, run), (~gone & open_too, class_of[: len(run)])):
+                joined = found[1:] & found[:-1] & (run[1:] == run[:-1]) & (same[1:] == same[:-1])
+                new, last = found.copy(), found.copy()
+                new[1:] &= ~joined
+                last[:-1] &= ~joined
+                out["doc_id"].append(owner[new])
+                out["start"].append(start[new])
+                out["stop"].append(start[last] + 1)
+                strings += [None] * int(new.sum()) if found is gone else [row.tobytes() for row in suffix[new]]
     columns = {k: pa.array(np.concatenate([np.zeros(0, np.int64), *v])) for k, v in out.items()}
     return pa.table({**columns, "string": pa.array(strings, pa.binary())})
 
@@ -250,8 +273,8 @@ def repeated_starts(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
     found = docs.mapInArrow(send, _RUNS).groupBy("slice").applyInArrow(
         lambda rows: _settle(rows, slices), "doc_id long, start long, stop long, string binary")
     found = materialize(found, "repeats")
-    same = Window.partitionBy("string")
-    late = found.where("string is not null").withColumn("earliest", F.min("doc_id").over(same)).where("doc_id > earliest")
+    still_open = found.where("string is not null")
+    late = still_open.join(still_open.groupBy("string").agg(F.min("doc_id").alias("earliest")), "string").where("doc_id > earliest")
     return found.where("string is null").drop("string").union(late.select("doc_id", "start", "stop")).union(copies)
 
 

@@ -6,8 +6,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from fileintake.functions.components import connect
 from fileintake.llm import mixing, neighbours, repeats, sharding, similar_texts
-from fileintake.llm.components import connect
 
 
 def test_components(spark):
@@ -93,6 +93,17 @@ def test_repeated_strings(spark, documents, texts, together):
     assert {r["doc_id"]: (r["n_bytes"], sum(s["end"] - s["start"] for s in r["removed"]), bytes(r["kept"])) for r in rows} == expected
 
 
+@pytest.mark.parametrize("together", [repeats.TOGETHER, 2])
+def test_long_texts_of_few_strings(spark, together):
+    """Invented texts that repeat one letter or one short line a million times over."""
+    letters, lines = "a" * 1_000_000, "no data;" * 125_000
+    texts = [letters, "b" + letters, letters[:900_000] + "c", lines, "x" + lines[3:], letters + lines]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (bytes(r["kept"]), len(r["removed"])) for r in repeats.remove_repeats(docs, together).collect()}
+    # The last text keeps nothing either: strings over its seam are new, but neighbours cover each of their bytes.
+    assert found == {0: (letters.encode(), 0), 1: (b"b", 1), 2: (b"c", 1), 3: (lines.encode(), 0), 4: (b"x", 1), 5: (b"", 1)}
+
+
 def test_suffix_order():
     random = np.random.default_rng(1)
     rows = random.integers(97, 99, (500, 50)).astype(np.uint8)
