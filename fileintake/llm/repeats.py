@@ -13,7 +13,7 @@ as deep as 50 bytes:
 - Suffixes that agree in 50 bytes form a class; all but those of its smallest document go.
 
 Labels of very common passages are split by document.  What such a part cannot settle
-alone, the smallest document of each class, is compared across parts by the string itself.
+alone, the smallest document of each class, is compared across parts by a digest of the string.
 Whole copies of a text are settled by their digest.
 """
 
@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fileintake.llm.counting import frequent_hashes, hash_filter, ids_of, in_filter
@@ -181,7 +182,7 @@ def _firsts(text: np.ndarray, begins: np.ndarray, number: np.ndarray, docs: np.n
 
 
 def _settle(rows: pa.Table, slices: int) -> pa.Table:
-    """Sorts the suffixes of a slice: starts to remove, and for split labels the strings still open."""
+    """Sorts the suffixes of a slice: starts to remove, and for split labels those still open with digests of their strings."""
     open_too = rows["slice"][0].as_py() >= slices
     label, docs, starts, number = (np.frombuffer(b"".join(rows[name].to_pylist()), dtype=kind) for name, kind in (
         ("labels", np.uint64), ("docs", np.int64), ("starts", np.int64), ("numbers", np.int64)))
@@ -209,14 +210,14 @@ def _settle(rows: pa.Table, slices: int) -> pa.Table:
         for run, place in _pieces(number[runs]):
             suffix = _suffixes(text, begins[runs][run] + place)
             owner, start = docs[runs][run], starts[runs][run] + place
-            sorted_at, kind = sort_suffixes(np.concatenate([suffix, known[0]]))
+            sorted_at, kind = sort_suffixes(np.concatenate([suffix, known[0]]) if len(known[0]) else suffix)
             heads = np.flatnonzero(np.concatenate([[True], kind[1:] != kind[:-1]]))
             earliest = np.minimum.reduceat(np.concatenate([owner, known[1]])[sorted_at], heads)[kind]
             class_of, first = np.empty_like(kind), np.empty_like(earliest)
             class_of[sorted_at], first[sorted_at] = kind, earliest
             gone = owner > first[: len(owner)]
             # Neighbouring starts of a run are reported as one range.
-            for found, same in ((gone, run), (~gone & open_too, class_of[: len(run)])):
+            for found, same in ((gone, run), (~gone, class_of[: len(run)]))[: 1 + open_too]:
                 joined = found[1:] & found[:-1] & (run[1:] == run[:-1]) & (same[1:] == same[:-1])
                 new, last = found.copy(), found.copy()
                 new[1:] &= ~joined
@@ -224,7 +225,7 @@ def _settle(rows: pa.Table, slices: int) -> pa.Table:
                 out["doc_id"].append(owner[new])
                 out["start"].append(start[new])
                 out["stop"].append(start[last] + 1)
-                strings += [None] * int(new.sum()) if found is gone else [row.tobytes() for row in suffix[new]]
+                strings += [None] * int(new.sum()) if found is gone else [blake2b(row, digest_size=16).digest() for row in suffix[new]]
     columns = {k: pa.array(np.concatenate([np.zeros(0, np.int64), *v])) for k, v in out.items()}
     return pa.table({**columns, "string": pa.array(strings, pa.binary())})
 
@@ -273,8 +274,9 @@ def repeated_starts(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
     found = docs.mapInArrow(send, _RUNS).groupBy("slice").applyInArrow(
         lambda rows: _settle(rows, slices), "doc_id long, start long, stop long, string binary")
     found = materialize(found, "repeats")
-    still_open = found.where("string is not null")
-    late = still_open.join(still_open.groupBy("string").agg(F.min("doc_id").alias("earliest")), "string").where("doc_id > earliest")
+    # Each part sends a string for its smallest document alone, so at most SPREAD documents meet here.
+    same = Window.partitionBy("string")
+    late = found.where("string is not null").withColumn("earliest", F.min("doc_id").over(same)).where("doc_id > earliest")
     return found.where("string is null").drop("string").union(late.select("doc_id", "start", "stop")).union(copies)
 
 
