@@ -41,3 +41,10 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "uploaded_at" not in plan
     plan = _plan(batch.sales_summary(spark, f"{data_dir}/sf0.001"))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(line_no,1\)", plan), plan
+
+
+@pytest.mark.parametrize("name", ["sales_net"])
+def test_lines_are_dealt_out_before_copies_are_removed(spark, data_dir, name):
+    plan = _plan(getattr(batch, name)(spark, f"{data_dir}/sf0.001"))
+    scan = plan[plan.rindex("Exchange hashpartitioning(file_id"):]
+    assert "HashAggregate" in plan and "HashAggregate" not in scan, plan
