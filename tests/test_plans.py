@@ -43,7 +43,7 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(line_no,1\)", plan), plan
 
 
-@pytest.mark.parametrize("name", ["sales_net", "sales_scan"])
+@pytest.mark.parametrize("name", ["sales_net", "sales_scan", "sales_valid"])
 def test_lines_are_dealt_out_before_copies_are_removed(spark, data_dir, name):
     plan = _plan(getattr(batch, name)(spark, f"{data_dir}/sf0.001"))
     scan = plan[plan.rindex("Exchange hashpartitioning(file_id"):]
