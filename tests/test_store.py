@@ -56,3 +56,11 @@ def test_export_reports(spark, data_dir):
     expected = {r.run_id: r.report for r in reports.run_reports(batch._graded(Tables(spark, f"{data_dir}/sf0.01")), "stored").collect()}
     assert texts.keys() == expected.keys()
     assert all(texts[k].rstrip("\n") == expected[k].rstrip("\n") for k in expected)
+
+
+def test_many_tasks_share_the_writing_of_short_reports(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id AS run_id", "concat('report ', id) AS report")
+    reports.export_reports(rows, "run_id", f"{tmp_path}/out")
+    files = [f.name for f in tmp_path.rglob("part-*.txt")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 4
+    assert {(r.run_id, r.report.strip()) for r in reports.read_exported(spark, f"{tmp_path}/out").collect()} == {(i, f"report {i}") for i in range(40)}
