@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from fileintake.operators import lines
 from fileintake.plans import batch
 
 SKIP = {"latest_run_time", "new_run_records", "audit_texts", "whole_history", "add_records"}
@@ -48,3 +49,15 @@ def test_lines_are_dealt_out_before_copies_are_removed(spark, data_dir, name):
     plan = _plan(getattr(batch, name)(spark, f"{data_dir}/sf0.001"))
     scan = plan[plan.rindex("Exchange hashpartitioning(file_id"):]
     assert "HashAggregate" in plan and "HashAggregate" not in scan, plan
+
+
+@pytest.mark.parametrize("name", ["sales_scan"])
+def test_more_lines_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch, name):
+    # Made-up sales, enough for more tasks than the session uses otherwise.
+    sales = spark.range(20_000).selectExpr("id % 7 file_id", "id + 2 line_no", "concat('2025-01-01,p', id, ',c,', id + 1, ',2,3') line")
+    sales.union(sales.limit(50)).coalesce(1).write.parquet(f"{tmp_path}/csv_lines.parquet")
+    [stored] = (tmp_path / "csv_lines.parquet").glob("*.parquet")
+    monkeypatch.setattr(lines, "TASK_BYTES", stored.stat().st_size // 40)
+    found = getattr(batch, name)(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 40
+    assert found.count() == 20_000
