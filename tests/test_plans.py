@@ -51,7 +51,7 @@ def test_lines_are_dealt_out_before_copies_are_removed(spark, data_dir, name):
     assert "HashAggregate" in plan and "HashAggregate" not in scan, plan
 
 
-@pytest.mark.parametrize("name", ["sales_scan"])
+@pytest.mark.parametrize("name", ["sales_scan", "sales_valid"])
 def test_more_lines_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch, name):
     # Made-up sales, enough for more tasks than the session uses otherwise.
     sales = spark.range(20_000).selectExpr("id % 7 file_id", "id + 2 line_no", "concat('2025-01-01,p', id, ',c,', id + 1, ',2,3') line")
