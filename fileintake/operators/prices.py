@@ -26,11 +26,9 @@ def usual_prices(sales: DataFrame) -> DataFrame:
     that hold the middle are single prices ranked, so a product with most of the sales is no burden.
     """
     prices = sales.groupBy("product", "price").agg(F.count(F.lit(1)).alias("n")).withColumn("range", F.floor(F.log2("price") * _RANGES))
-    upwards = Window.partitionBy("product").orderBy("range")
-    of_product = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranges = prices.groupBy("product", "range").agg(F.sum("n").alias("_n")).select(
-        "product", "range", "_n", F.sum("_n").over(of_product).alias("sales"),
-        (F.sum("_n").over(upwards) - F.col("_n")).alias("_before"))
+    ranges = prices.groupBy("product", "range").agg(F.sum("n").alias("_n"))
+    upto, onwards = (F.sum("_n").over(Window.partitionBy("product").orderBy(order)) for order in (F.asc("range"), F.desc("range")))
+    ranges = ranges.select("product", "range", "_n", (upto + onwards - F.col("_n")).alias("sales"), (upto - F.col("_n")).alias("_before"))
     middles = {"low": F.floor((F.col("sales") + 1) / 2), "high": F.floor(F.col("sales") / 2) + 1}
     middle = ranges.filter((F.col("_before") < middles["high"]) & (F.col("_before") + F.col("_n") >= middles["low"])).drop("_n")
     upto = F.col("_before") + F.sum("n").over(Window.partitionBy("product", "range").orderBy("price"))
