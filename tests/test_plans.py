@@ -61,3 +61,14 @@ def test_more_lines_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch, name):
     found = getattr(batch, name)(spark, str(tmp_path))
     assert found.rdd.getNumPartitions() == 40
     assert found.count() == 20_000
+
+
+@pytest.mark.parametrize("shares, tasks", [(500, 200), (1200, 300)])
+def test_reading_tasks_hold_no_lines_while_few_tasks_suffice(spark, tmp_path, monkeypatch, shares, tasks):
+    monkeypatch.setattr(lines, "stored_bytes", lambda df: shares * lines.TASK_BYTES)
+    # Made-up sales, one of them stored twice.
+    sales = spark.range(100).selectExpr("1L file_id", "id + 2 line_no", "concat('2025-01-01,p', id, ',c,', id + 1, ',2,3') line")
+    sales.union(sales.limit(1)).write.parquet(f"{tmp_path}/csv_lines.parquet")
+    found = batch.sales_valid(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == tasks
+    assert found.count() == 100
