@@ -1,11 +1,11 @@
 """Byte-level byte-pair encoding and decoding of texts by a public rank file.
 
-A text is cut by the split pattern and every piece is merged on its own.  The
-merges of a piece are driven by a rank queue: one bucket per merge rank holds
+A text is cut by the split pattern and no merge crosses a cut.  The merges are
+driven by a rank queue, which many pieces share: one bucket per merge rank holds
 the positions of the pairs of that rank in the linked list of parts, and a
 two-level bitmap over the ranks finds the lowest rank with a find-first-set.
-Entries whose parts have merged meanwhile are skipped when they come up.  A
-piece of n bytes takes O(n log n) steps, so one piece of a megabyte is no
+Entries whose parts have merged meanwhile are skipped when they come up.
+Pieces of n bytes take O(n log n) steps, so one piece of a megabyte is no
 problem.
 
 A null or empty text has no ids.  Repeated texts give equal ids.
@@ -17,7 +17,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +31,25 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Distinct pieces whose ids a worker process remembers, also from task to task; beyond it the memory starts anew.
 REMEMBERED_PIECES = 400_000
 
+#: Characters of texts whose new pieces are looked up together, and of new pieces that share a queue: few enough for the processor's cache.
+LOOKED_UP, MERGED = 1 << 19, 1 << 12
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece: always merge the pair of lowest rank, the leftmost first.
 
-    ``rank_at`` holds the rank of the pair that now starts at a position, so an entry of the
-    queue is stale when its rank differs.
+def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
+    """The ids of every piece: in each, always merge the pair of lowest rank, the leftmost first.
+
+    All pieces lie in one list of parts and share one queue.  ``rank_at`` holds the rank of the pair
+    that now starts at a position, so an entry of the queue is stale when its rank differs.
     """
     rank_of = ranks.get
-    whole = rank_of(piece)
-    if whole is not None:
-        return [whole]
-    n = len(piece)
+    data = b"".join(pieces)
+    n = len(data)
     after, before = list(range(1, n + 2)), list(range(-1, n))
-    rank_at = [rank_of(piece[i: i + 2]) for i in range(n - 1)]
-    rank_at.append(None)
+    rank_at = [rank_of(data[i: i + 2]) for i in range(n + 1)]
+    bounds = [0, *accumulate(map(len, pieces))]
+    for bound in bounds:
+        # No pair reaches into the next piece.
+        before[bound], rank_at[bound - 1] = -1, None
     # Positions by rank; bit r & 255 of words[r >> 8] is set while rank r has any, bit w of summary while word w has.
     buckets: dict[int, list[int]] = {}
     words: dict[int, int] = {}
@@ -64,43 +68,68 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         bits = words[word]
         low = bits & -bits
         rank = word << 8 | low.bit_length() - 1
-        bucket = buckets[rank]
-        if len(bucket) > 1:
-            start = heappop(bucket)
-        else:
-            start = bucket[0]
-            del buckets[rank]
-            words[word] = bits = bits ^ low
-            if not bits:
-                summary &= summary - 1
-        if rank_at[start] != rank:
-            continue
-        middle = after[start]
-        end = after[start] = after[middle]
-        rank_at[middle] = rank_at[start] = None
-        # The new part opens one pair and closes another.
-        left = before[start]
-        if end < n:
-            before[end] = start
-            rank_at[start] = rank_of(piece[start: after[end]])
-        if left >= 0:
-            rank_at[left] = rank_of(piece[left:end])
-        for at in (start, left) if left >= 0 else (start,):
-            rank = rank_at[at]
-            if rank is None:
+        words[word] = bits = bits ^ low
+        if not bits:
+            summary &= summary - 1
+        bucket = buckets.pop(rank)
+        bucket.sort()
+        for done, start in enumerate(bucket, 1):
+            if rank_at[start] != rank:
                 continue
-            if rank in buckets:
-                heappush(buckets[rank], at)
-            else:
-                buckets[rank] = [at]
+            middle = after[start]
+            end = after[start] = after[middle]
+            rank_at[middle] = rank_at[start] = None
+            lowest = rank
+            # The new part opens one pair and closes another.
+            left = before[start]
+            if before[end] >= 0:
+                before[end] = start
+                opened = rank_at[start] = rank_of(data[start: after[end]])
+                if opened is not None:
+                    if opened in buckets:
+                        buckets[opened].append(start)
+                    else:
+                        buckets[opened] = [start]
+                        word = opened >> 8
+                        words[word] = words.get(word, 0) | 1 << (opened & 255)
+                        summary |= 1 << word
+                    if opened < lowest:
+                        lowest = opened
+            if left >= 0:
+                closed = rank_at[left] = rank_of(data[left:end])
+                if closed is not None:
+                    if closed in buckets:
+                        buckets[closed].append(left)
+                    else:
+                        buckets[closed] = [left]
+                        word = closed >> 8
+                        words[word] = words.get(word, 0) | 1 << (closed & 255)
+                        summary |= 1 << word
+                    if closed < lowest:
+                        lowest = closed
+            if lowest < rank and done < len(bucket):
+                # A lower rank comes first; the rest of this one waits.
+                buckets[rank] = bucket[done:]
                 word = rank >> 8
                 words[word] = words.get(word, 0) | 1 << (rank & 255)
                 summary |= 1 << word
-    ids, i = [], 0
-    while i < n:
-        ids.append(ranks[piece[i: after[i]]])
-        i = after[i]
-    return ids
+                break
+    found = []
+    for piece, i, end in zip(pieces, bounds, bounds[1:]):
+        if piece in ranks:
+            found.append([ranks[piece]])
+            continue
+        ids = []
+        while i < end:
+            ids.append(ranks[data[i: after[i]]])
+            i = after[i]
+        found.append(ids)
+    return found
+
+
+def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one piece."""
+    return merge_pieces([piece], ranks)[0]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -109,31 +138,49 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
-class KnownPieces(dict):
-    """The packed ids of pieces, merged at first sight; only pieces of up to 64 characters are remembered."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", merge_piece(piece.encode("utf-8"), self.ranks)).tobytes()
-        if len(piece) <= 64:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 class Encoder:
-    """Encodes texts with a memory of the ids of frequent pieces."""
+    """Encodes texts with a memory of the packed ids of pieces; only pieces of up to 64 characters are remembered."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
         self.find = regex.compile(pattern).findall
-        self.known = KnownPieces(ranks)
+        self.ranks = ranks
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of every text.  New pieces of neighbouring texts are merged together."""
+        out, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(text or "")
+            size += len(waiting[-1])
+            if size >= LOOKED_UP:
+                out += self._encode(waiting)
+                waiting, size = [], 0
+        return out + self._encode(waiting)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = [self.find(text) for text in texts]
+        pieces = set().union(*found)
+        new = pieces.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED_PIECES:
+            self.known.clear()
+            new = pieces
+        known, some, size = self.known, [], 0
+        for piece in new:
+            some.append(piece)
+            size += len(piece)
+            if size >= MERGED:
+                self._learn(some)
+                some, size = [], 0
+        self._learn(some)
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, own)), dtype=np.int32) for own in found]
+        for piece in new:
+            if len(piece) > 64:
+                del known[piece]
+        return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.known.__getitem__, self.find(text))), dtype=np.int32)
+    def _learn(self, pieces: list[str]) -> None:
+        merged = merge_pieces([piece.encode("utf-8") for piece in pieces], self.ranks)
+        self.known.update((piece, array("i", ids).tobytes()) for piece, ids in zip(pieces, merged))
 
 
 _encoders: dict[int, Encoder] = {}
@@ -167,7 +214,7 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [encoder.encode(t) if t else np.zeros(0, dtype=np.int32) for t in part.column(1).to_pylist()]
+                ids = encoder.encode(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), _lists(ids)], names=["doc_id", "ids"])
 
     narrow = docs.selectExpr(f"cast(`{id_col}` as bigint) doc_id", f"`{text_col}` text")
